@@ -76,3 +76,23 @@ def _constraint_sql() -> str:
 
 
 CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
+
+
+def _load_sql() -> str:
+    from ledgerlens.sources.schemas import DATE_COLUMNS, LEDGER_AND_PARTY_TABLES
+    parts = []
+    for t in LEDGER_AND_PARTY_TABLES:
+        cols = []
+        for f in RAW_SCHEMAS[t].fields:
+            if f.name in DATE_COLUMNS.get(t, ()):
+                cols.append(_DATE.format(c=f.name))
+            elif f.dataType.simpleString() == "string":
+                cols.append(f"nullif({f.name}, '')")
+            else:
+                cols.append(f.name)
+        parts.append(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {t})) AS rows_written")
+    return "\nUNION ALL ".join(parts)
+
+
+LOAD_RAW_TABLES_SQL = _load_sql()

@@ -164,3 +164,18 @@ SELECT component_id FROM comp GROUP BY component_id ORDER BY count(*) DESC, comp
 """
 
 CLUSTER_REVIEW_PACK_SQL = member_selection_sql(LARGEST_COMPONENT_SQL)
+
+
+def _riskiest_component_sql() -> str:
+    from ledgerlens.operators.repayment_sql import RISKIEST_MERCHANT_SQL
+    return (f"SELECT component_id FROM comp WHERE node_type = 'merchant' "
+            f"AND node_id = ({RISKIEST_MERCHANT_SQL})")
+
+
+COMPONENT_MEMBERS_SQL = member_selection_sql(_riskiest_component_sql())
+COMPONENT_EDGES_SQL = edge_selection_sql(_riskiest_component_sql())
+
+NIGHTLY_COMPONENT_REFRESH_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE}, {components_sql(10)}
+SELECT node_type, node_id, node_uid, component_id FROM comp
+"""

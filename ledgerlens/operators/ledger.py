@@ -29,17 +29,25 @@ def typed_installments(installments: DataFrame, as_of: str = AS_OF) -> DataFrame
             .withColumn("is_matured", is_matured("due_date", as_of)))
 
 
-def distinct_installments(typed: DataFrame) -> DataFrame:
-    """One row per ``installment_id``, partitioned by ``plan_id``."""
-    return typed.repartition("plan_id").dropDuplicates(["plan_id", "installment_id"])
+def distinct_installments(typed: DataFrame, clustered: bool = False) -> DataFrame:
+    """One row per ``installment_id``, partitioned by ``plan_id``.
+
+    ``clustered`` says the input is already hash-partitioned (bucketed) by
+    ``plan_id``, as written by the layout job; the de-duplication then runs
+    without any shuffle.
+    """
+    if not clustered:
+        typed = typed.repartition("plan_id")
+    return typed.dropDuplicates(["plan_id", "installment_id"])
 
 
-def ledger(installments: DataFrame, as_of: str = AS_OF, where: Column | None = None) -> DataFrame:
+def ledger(installments: DataFrame, as_of: str = AS_OF, where: Column | None = None,
+           clustered: bool = False) -> DataFrame:
     """Typed installments, optionally filtered, each ``installment_id`` once."""
     typed = typed_installments(installments, as_of)
     if where is not None:
         typed = typed.where(where)
-    return distinct_installments(typed)
+    return distinct_installments(typed, clustered)
 
 
 def typed_plans(plans: DataFrame) -> DataFrame:
@@ -47,13 +55,13 @@ def typed_plans(plans: DataFrame) -> DataFrame:
     return plans.withColumn("created_at", parse_date("created_at"))
 
 
-def plan_counts(installments: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def plan_counts(installments: DataFrame, as_of: str = AS_OF, clustered: bool = False) -> DataFrame:
     """Per plan: all, defaulted, matured and matured-defaulted installment counts.
 
     Aggregating the ledger to one row per plan before any join keeps the joins
     that follow at plan grain rather than installment grain.
     """
-    return (ledger(installments, as_of)
+    return (ledger(installments, as_of, clustered=clustered)
             .groupBy("plan_id")
             .agg(F.count(F.lit(1)).alias("installments"),
                  F.count_if("is_defaulted").alias("defaulted"),

@@ -37,3 +37,9 @@ SELECT instrument_id, customer_id, instrument_type, {_hash('card_fingerprint')}
        {_hash('bank_account_fingerprint')} AS bank_account_fingerprint_hashed, added_at
 FROM payment_instruments
 """
+
+PRIVACY_VIEWS_JOB_SQL = """
+SELECT 'masked_customers' AS table_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'masked_merchants', count(*) FROM merchants
+UNION ALL SELECT 'masked_payment_instruments', count(*) FROM payment_instruments
+"""

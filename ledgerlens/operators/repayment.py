@@ -231,13 +231,16 @@ def plan_maturity(installments: DataFrame, as_of: str = AS_OF) -> DataFrame:
         F.col("matured_defaulted").alias("defaulted_count"))
 
 
-def cohort_delinquency(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def cohort_delinquency(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF,
+                       clustered: bool = False) -> DataFrame:
     """Plan count and seasoned default rate per origination month.
 
     Only plans with installments count.  ``cohort_month`` is the first day of
-    the month; the rate is NULL when nothing in the cohort has matured.
+    the month; the rate is NULL when nothing in the cohort has matured.  With
+    ``clustered`` both tables are bucketed alike on ``plan_id`` and the
+    plan-level join needs no exchange.
     """
-    per_plan = (plan_counts(installments, as_of)
+    per_plan = (plan_counts(installments, as_of, clustered)
                 .join(typed_plans(plans).select("plan_id", "created_at"), "plan_id")
                 .where(F.col("created_at").isNotNull()))
     return (per_plan

@@ -225,3 +225,41 @@ SELECT o.customer_id, coalesce(c.n, 0)::BIGINT AS matured_installments,
             WHEN c.clean >= 3 THEN 'bust_out' ELSE 'other' END AS timing
 FROM (SELECT DISTINCT customer_id FROM plans) o LEFT JOIN c USING (customer_id)
 """
+
+# The merchant examined by default: highest seasoned rate, ties to the smallest id.
+RISKIEST_MERCHANT_SQL = f"""
+SELECT merchant_id FROM ({MERCHANT_DELINQUENCY_SQL}) ORDER BY seasoned_rate DESC, merchant_id LIMIT 1
+"""
+
+MERCHANT_VINTAGE_CURVE_SQL = f"""
+WITH {LEDGER_CTE},
+m AS (
+  SELECT strftime(p.created, '%Y-%m') AS cohort_month,
+         (12 * (year(l.due_date) - year(p.created)) + month(l.due_date) - month(p.created))::INT AS months_on_book,
+         count(*) AS due, count(*) FILTER (WHERE l.dflt) AS defaults
+  FROM ledger l JOIN typed_plans p USING (plan_id)
+  WHERE l.matured AND p.created IS NOT NULL AND p.merchant_id = ({RISKIEST_MERCHANT_SQL})
+  GROUP BY 1, 2
+),
+c AS (
+  SELECT cohort_month, months_on_book, sum(due) OVER w AS cd, sum(defaults) OVER w AS cdef
+  FROM m
+  WINDOW w AS (PARTITION BY cohort_month ORDER BY months_on_book
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT cohort_month, months_on_book, cd::BIGINT AS installments_due,
+       {half_up('cdef', 'cd')} AS cumulative_default_rate
+FROM c
+"""
+
+REPAYMENT_REPORT_SQL = f"""
+SELECT 'vintage_curve' AS result_name, count(*) AS row_count FROM ({VINTAGE_CURVE_SQL})
+UNION ALL SELECT 'longest_missed_streak', count(*) FROM ({LONGEST_MISSED_STREAK_SQL})
+UNION ALL SELECT 'rolling_collections', count(*) FROM ({ROLLING_COLLECTIONS_SQL})
+UNION ALL SELECT 'merchant_delinquency_ranking', count(*) FROM ({MERCHANT_DELINQUENCY_RANKING_SQL})
+"""
+
+WRITE_LAYOUT_SQL = """
+SELECT 'plans' AS table_name, count(*) AS row_count FROM plans
+UNION ALL SELECT 'installments', count(*) FROM installments
+"""
