@@ -11,9 +11,9 @@ round takes the smallest label per identifier, then the smallest per node, so
 after ``k`` rounds a node carries the smallest ``node_uid`` within ``k`` links.
 An identifier shared by very many nodes (a placeholder email, say) is split
 into salted chunks of at most ``chunk`` members, so no task ever receives a
-whole hot identifier.  Each round is checkpointed to the reliable checkpoint
-folder, which keeps the plan small and lets a lost executor recompute only one
-round.
+whole hot identifier.  Labels are checkpointed to the reliable checkpoint
+folder every few rounds, which keeps the plan small and lets a lost executor
+recompute only the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SALT_CHUNK = 10_000
 
 MAX_HOPS = 10
 
+# Label-propagation rounds between reliable checkpoints.
+CHECKPOINT_EVERY = 2
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and checkpoint it to the reliable checkpoint folder."""
@@ -141,15 +144,21 @@ def _explode_salts(df: DataFrame) -> DataFrame:
     return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)))
 
 
-def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
+def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
+                         checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """Smallest ``node_uid`` within ``max_hops`` links of each linked node.
 
     ``members`` comes from :func:`linked_memberships`.  With ``max_hops=None``
     the rounds run until no label changes, giving true connected components.
-    Returns ``node_uid, label`` for nodes holding a linking identifier.
+    Each round is one Spark job: the new labels are cached while the changed
+    ones are counted; every ``checkpoint_every`` rounds the labels are
+    checkpointed to the reliable folder, so lineage stays short and a lost
+    executor recomputes at most that many rounds.  Returns ``node_uid, label``
+    for nodes holding a linking identifier.
     """
     labels = cut_lineage(members.select("node_uid").distinct()
                          .withColumn("label", F.col("node_uid")))
+    cached = []
     rounds = 0
     while max_hops is None or rounds < max_hops:
         rounds += 1
@@ -159,14 +168,22 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS) ->
         back = (with_label.select("node_uid", "ident", "salt", "label")
                 .join(_explode_salts(per_ident).select("ident", "salt", "ident_label"), ["ident", "salt"]))
         step = (back.groupBy("node_uid")
-                .agg(F.min("ident_label").alias("new_label"), F.min("label").alias("old_label")))
-        labels = cut_lineage(step.select(
-            "node_uid", F.col("new_label").alias("label"),
-            (F.col("new_label") < F.col("old_label")).alias("changed")))
-        if labels.where(F.col("changed")).isEmpty():
+                .agg(F.min("ident_label").alias("label"), F.min("label").alias("old_label")))
+        step = step.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = step.where(F.col("label") < F.col("old_label")).count()
+        labels = step.select("node_uid", "label")
+        if rounds % checkpoint_every == 0 and changed:
+            labels = labels.checkpoint(eager=True)
+            for old in cached:
+                old.unpersist()
+            cached = []
+        cached.append(step)
+        if changed == 0:
             break
-        labels = labels.select("node_uid", "label")
-    return labels.select("node_uid", "label")
+    labels = cut_lineage(labels)
+    for old in cached:
+        old.unpersist()
+    return labels
 
 
 def components_from_identifiers(nodes: DataFrame, identifiers: DataFrame, max_hops: int | None = MAX_HOPS,
