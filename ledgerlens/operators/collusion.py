@@ -10,10 +10,11 @@ case file an analyst works through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import AS_OF, ratio_half_up
+from ledgerlens.functions.ranking import distributed_rank
 from ledgerlens.operators.identity import component_sizes
 from ledgerlens.operators.ledger import ledger, plan_counts
 from ledgerlens.operators.repayment import default_timing, merchant_delinquency
@@ -216,13 +217,12 @@ CASE_FILE_COLUMNS = ["component_id", "cluster_size", "concentration_metric", "se
 
 
 def _case_file_rows(metrics: DataFrame) -> DataFrame:
-    return metrics.select(
+    return distributed_rank(metrics, "score_cents").select(
         "component_id", "cluster_size",
         ratio_half_up("a1", "b1").alias("concentration_metric"),
         ratio_half_up("a2", "b2").alias("seasoned_delinquency_rate"),
         (F.col("score_cents") / F.lit(100.0)).alias("severity_score"),
-        F.rank().over(Window.orderBy(F.desc("score_cents"))).alias("rank"),
-        "concentration", "delinquency")
+        "rank", "concentration", "delinquency")
 
 
 def cluster_case_file(components: DataFrame, plans: DataFrame, installments: DataFrame,
@@ -230,7 +230,8 @@ def cluster_case_file(components: DataFrame, plans: DataFrame, installments: Dat
     """Multi-node clusters (merchant-only ones included) ranked by severity score.
 
     Displayed rates have 4 places; the rank is on the rounded score, descending
-    with gaps.  The rank window is global over one row per multi-node cluster.
+    with gaps.  The number of clusters grows with the data, so the rank is
+    computed over range partitions of the scores rather than in one task.
     """
     return _case_file_rows(case_metrics(components, plans, installments, as_of)).select(*CASE_FILE_COLUMNS)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import blank_to_null, node_uid, sha256_hex
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.functions.lineage import cut_lineage
 
 # Identifier types that link nodes.
 ID_TYPES = ("email", "tax_id", "card", "bank")
@@ -37,15 +37,6 @@ MAX_HOPS = 10
 CHECKPOINT_EVERY = 2
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and checkpoint it to the reliable checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def identity_nodes(customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every customer and every merchant as a node, linked or not."""
     c = customers.select(F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"))
