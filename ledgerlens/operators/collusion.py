@@ -245,7 +245,7 @@ def cluster_loss_exposure(components: DataFrame, customers: DataFrame, plans: Da
               .groupBy("component_id")
               .agg(F.count(F.lit(1)).alias("num_customers"),
                    F.coalesce(F.sum("credit_limit_usd"), F.lit(0.0)).alias("total_credit_limit")))
-    unpaid = (ledger(installments, as_of, where=F.col("is_matured") & F.col("is_defaulted"))
+    unpaid = (ledger(installments, as_of, where=F.col("is_matured") & F.col("is_defaulted"), matured_only=True)
               .groupBy("plan_id")
               .agg(F.sum(F.col("amount_due_usd") - F.coalesce("paid_amount_usd", F.lit(0.0))).alias("unpaid"),
                    F.count(F.lit(1)).alias("n"))

@@ -141,38 +141,47 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
 
     ``members`` comes from :func:`linked_memberships`.  With ``max_hops=None``
     the rounds run until no label changes, giving true connected components.
-    Each round is one Spark job: the new labels are cached while the changed
-    ones are counted; every ``checkpoint_every`` rounds the labels are
-    checkpointed to the reliable folder, so lineage stays short and a lost
-    executor recomputes at most that many rounds.  Returns ``node_uid, label``
-    for nodes holding a linking identifier.
+
+    Rounds are evaluated semi-naively.  Labels only decrease, and after a
+    round every node already carries the minimum over its neighbours' previous
+    labels, so the next round only has to push the labels of nodes that just
+    changed: through each identifier they hold (its smallest changed label)
+    to every holder of that identifier.  A second copy of the memberships,
+    partitioned by ``(ident, salt)``, is joined without reshuffling it, so a
+    round's shuffles are proportional to the changed nodes and their fan-out,
+    not to the whole graph.  Labels are checkpointed every
+    ``checkpoint_every`` rounds.  Returns ``node_uid, label`` for nodes holding
+    a linking identifier.
     """
-    labels = cut_lineage(members.select("node_uid").distinct()
-                         .withColumn("label", F.col("node_uid")))
-    cached = []
+    by_ident = cut_lineage(members.select("ident", "salt", "node_uid").repartition("ident", "salt"))
+    labels = cut_lineage(members.select("node_uid").distinct().withColumn("label", F.col("node_uid")))
+    changed = labels
+    held = []
     rounds = 0
     while max_hops is None or rounds < max_hops:
         rounds += 1
-        with_label = members.join(labels, "node_uid")
-        per_ident = (with_label.groupBy("ident")
-                     .agg(F.min("label").alias("ident_label"), F.max("nsalt").alias("nsalt")))
-        back = (with_label.select("node_uid", "ident", "salt", "label")
-                .join(_explode_salts(per_ident).select("ident", "salt", "ident_label"), ["ident", "salt"]))
-        step = (back.groupBy("node_uid")
-                .agg(F.min("ident_label").alias("label"), F.min("label").alias("old_label")))
+        pushed = (members.join(changed, "node_uid")
+                  .groupBy("ident").agg(F.min("label").alias("offer"), F.max("nsalt").alias("nsalt")))
+        offers = (_explode_salts(pushed).select("ident", "salt", "offer")
+                  .join(by_ident, ["ident", "salt"])
+                  .groupBy("node_uid").agg(F.min("offer").alias("offer")))
+        step = (labels.join(offers, "node_uid", "left")
+                .select("node_uid",
+                        F.least("label", F.coalesce("offer", "label")).alias("label"),
+                        (F.col("offer") < F.col("label")).alias("changed")))
         step = step.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = step.where(F.col("label") < F.col("old_label")).count()
-        labels = step.select("node_uid", "label")
-        if rounds % checkpoint_every == 0 and changed:
-            labels = labels.checkpoint(eager=True)
-            for old in cached:
+        if rounds % checkpoint_every == 0:
+            step = step.checkpoint(eager=True)
+            for old in held:
                 old.unpersist()
-            cached = []
-        cached.append(step)
-        if changed == 0:
+            held = []
+        held.append(step)
+        labels = step.select("node_uid", "label")
+        changed = step.where(F.col("changed")).select("node_uid", "label")
+        if changed.isEmpty():
             break
     labels = cut_lineage(labels)
-    for old in cached:
+    for old in held:
         old.unpersist()
     return labels
 

@@ -42,8 +42,19 @@ def distinct_installments(typed: DataFrame, clustered: bool = False) -> DataFram
 
 
 def ledger(installments: DataFrame, as_of: str = AS_OF, where: Column | None = None,
-           clustered: bool = False) -> DataFrame:
-    """Typed installments, optionally filtered, each ``installment_id`` once."""
+           clustered: bool = False, matured_only: bool = False, paid_only: bool = False) -> DataFrame:
+    """Typed installments, optionally filtered, each ``installment_id`` once.
+
+    ``matured_only`` and ``paid_only`` add filters on the raw text columns that
+    the Parquet reader can evaluate against row-group statistics.  Strict
+    ``yyyy-MM-dd`` text orders like the date it spells, so a matured
+    installment always has ``due_date <= as_of`` as text; the typed filter in
+    ``where`` still decides.
+    """
+    if matured_only:
+        installments = installments.where(F.col("due_date") <= F.lit(as_of))
+    if paid_only:
+        installments = installments.where(F.col("paid_date").isNotNull() & (F.col("paid_date") != ""))
     typed = typed_installments(installments, as_of)
     if where is not None:
         typed = typed.where(where)

@@ -27,7 +27,7 @@ def _months_on_book(due: str, created: str):
 
 
 def _vintage(plans: DataFrame, installments: DataFrame, as_of: str, by: list[str]) -> DataFrame:
-    matured = (ledger(installments, as_of, where=F.col("is_matured"))
+    matured = (ledger(installments, as_of, where=F.col("is_matured"), matured_only=True)
                .select("plan_id", "due_date", "is_defaulted"))
     cohorts = (typed_plans(plans)
                .where(F.col("created_at").isNotNull())
@@ -127,7 +127,7 @@ def daily_collections(plans: DataFrame, installments: DataFrame) -> DataFrame:
     missing amount counts as 0.  The map-side partial aggregate absorbs a
     merchant that carries a large share of the plans.
     """
-    paid = (ledger(installments, where=F.col("paid_date").isNotNull())
+    paid = (ledger(installments, where=F.col("paid_date").isNotNull(), paid_only=True)
             .select("plan_id", "paid_date", "paid_amount_usd"))
     return (paid.join(plans.select("plan_id", "merchant_id"), "plan_id")
             .groupBy("merchant_id", "paid_date")
@@ -263,7 +263,7 @@ def default_timing(plans: DataFrame, installments: DataFrame, min_clean: int = 3
     Every customer with plans appears.
     """
     owners = plans.select("plan_id", "customer_id")
-    rows = (ledger(installments, as_of, where=F.col("is_matured"))
+    rows = (ledger(installments, as_of, where=F.col("is_matured"), matured_only=True)
             .select("plan_id", "installment_id", "due_date", "is_defaulted")
             .join(owners, "plan_id")
             .repartition("customer_id"))
