@@ -98,12 +98,14 @@ def unticketed_writes(audit: DataFrame, tickets: DataFrame) -> DataFrame:
     """Audit rows covered by no approved ticket of the same actor and table at that time.
 
     Coverage is ``valid_from <= t < valid_to``; tickets whose window is empty
-    cover nothing, and the default actor matches no ticket.  Each approved
+    cover nothing, and the default actor of writes without one matches no
+    ticket.  Each approved
     ticket is listed under every UTC day it spans, so the range check runs
     per (actor, table, day) and a busy actor's writes are never compared with
     all of that actor's tickets at once.
     """
-    approved = (tickets.where((F.col("status") == "approved") & (F.col("valid_to") > F.col("valid_from")))
+    approved = (tickets.where((F.col("status") == "approved") & (F.col("valid_to") > F.col("valid_from"))
+                              & (F.col("actor") != F.lit(DEFAULT_ACTOR)))
                 .select(F.col("actor").alias("t_actor"), F.col("target_table").alias("t_table"),
                         "valid_from", "valid_to",
                         F.explode(F.sequence(_day_numbers(F.col("valid_from")),

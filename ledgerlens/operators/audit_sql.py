@@ -40,6 +40,7 @@ SELECT a.* FROM audit a
 WHERE NOT EXISTS (
   SELECT 1 FROM access_tickets t
   WHERE t.status = 'approved' AND t.actor = a.actor AND t.target_table = a.target_table
+    AND t.actor <> 'sqlite_session_user'
     AND t.valid_from <= a.action_timestamp AND a.action_timestamp < t.valid_to
 )"""
 

@@ -33,6 +33,9 @@ SALT_CHUNK = 10_000
 
 MAX_HOPS = 10
 
+# Most hot identifiers (more than one chunk of holders) joined through a broadcast.
+HOT_IDENTIFIER_ROWS = 1_000_000
+
 # Label-propagation rounds between reliable checkpoints.
 CHECKPOINT_EVERY = 2
 
@@ -107,6 +110,29 @@ def hub_identifiers(identifiers: DataFrame, min_nodes: int = 25) -> DataFrame:
                     "node_count", "num_customers", "num_merchants"))
 
 
+def attach_identifier_keys(identifiers: DataFrame, keyed: DataFrame,
+                           hot_rows: int = HOT_IDENTIFIER_ROWS) -> DataFrame:
+    """Join identifier rows to their per-identifier keys, splitting hot identifiers off.
+
+    ``keyed`` has one row per identifier with ``nsalt``; identifiers with
+    ``nsalt > 1`` hold more than one chunk of nodes.  There are at most
+    (memberships / chunk) of them, so when their count is within ``hot_rows``
+    their rows are joined map-side against a broadcast copy and kept out of
+    the shuffle join that handles the rest; no partition then receives a whole
+    hub.  Past that bound the plain join remains, and adaptive execution
+    splits skewed partitions.
+    """
+    keys = ["id_type", "id_value"]
+    hot = keyed.where(F.col("nsalt") > 1)
+    if hot.limit(hot_rows + 1).count() > hot_rows:
+        return identifiers.join(keyed, keys)
+    hot_b = F.broadcast(hot)
+    hot_part = identifiers.join(hot_b, keys)
+    cold_part = (identifiers.join(hot_b.select(*keys), keys, "left_anti")
+                 .join(keyed.where(F.col("nsalt") == 1), keys))
+    return hot_part.unionByName(cold_part)
+
+
 def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None = None,
                        chunk: int = SALT_CHUNK) -> DataFrame:
     """Node-to-identifier rows of identifiers that link at least two nodes.
@@ -124,8 +150,7 @@ def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None
                         .withColumn("ident", F.monotonically_increasing_id())
                         .withColumn("nsalt", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int"))
                         .select("id_type", "id_value", "ident", "nsalt"))
-    members = (identifiers.select("node_uid", "id_type", "id_value")
-               .join(keyed, ["id_type", "id_value"])
+    members = (attach_identifier_keys(identifiers.select("node_uid", "id_type", "id_value"), keyed)
                .select("node_uid", "ident", "nsalt",
                        F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int").alias("salt")))
     return cut_lineage(members.repartition("node_uid"))
@@ -215,10 +240,10 @@ def identity_components(customers: DataFrame, merchants: DataFrame, instruments:
 
 def _salted_members(identifiers: DataFrame, chunk: int) -> DataFrame:
     """Identifier rows with ``nsalt`` and ``salt`` for pair-producing self-joins."""
-    degrees = (identifiers.groupBy("id_type", "id_value").agg(F.count(F.lit(1)).alias("node_count"))
-               .where(F.col("node_count") >= 2)
-               .withColumn("nsalt", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int")))
-    return (identifiers.join(degrees, ["id_type", "id_value"])
+    keyed = (identifiers.groupBy("id_type", "id_value").agg(F.count(F.lit(1)).alias("node_count"))
+             .where(F.col("node_count") >= 2)
+             .select("id_type", "id_value", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int").alias("nsalt")))
+    return (attach_identifier_keys(identifiers, keyed)
             .withColumn("salt", F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int")))
 
 
