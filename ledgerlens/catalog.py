@@ -42,8 +42,10 @@ def _components(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str):
+    """Nodes and the identifier table, materialised once because several joins read it."""
     customers, merchants, instruments = _t(spark, data_dir, "customers", "merchants", "payment_instruments")
-    return identity.identity_nodes(customers, merchants), identity.raw_identifiers(customers, merchants, instruments)
+    ids = identity.cut_lineage(identity.raw_identifiers(customers, merchants, instruments))
+    return identity.identity_nodes(customers, merchants), ids
 
 
 # ---- repayment -------------------------------------------------------------
@@ -112,7 +114,8 @@ def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def node_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.node_identifiers(_graph(spark, data_dir)[1])
+    return identity.node_identifiers(
+        identity.raw_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments")))
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +141,8 @@ def true_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.hub_identifiers(_graph(spark, data_dir)[1])
+    return identity.hub_identifiers(
+        identity.raw_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments")))
 
 
 def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerlens.session import checkpoint_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and checkpoint it to the reliable checkpoint folder.
+    """Checkpoint ``df`` to the reliable checkpoint folder and read it from there.
 
-    The frame is cached while the checkpoint is written, so it is computed
-    once; the result reads from the checkpoint files, which survive the loss
-    of the executors that computed them.
+    The checkpoint is written by a second pass over the frame's last stage
+    (earlier stages' shuffle output is reused), and every later use reads the
+    written files, so all readers see one materialised copy that survives the
+    loss of the executors that computed it.
     """
     checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)

@@ -194,13 +194,14 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
                 .select("node_uid",
                         F.least("label", F.coalesce("offer", "label")).alias("label"),
                         (F.col("offer") < F.col("label")).alias("changed")))
-        step = step.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = step.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(cached)
+        step = cached
         if rounds % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
+            step = cached.checkpoint(eager=True)
             for old in held:
                 old.unpersist()
             held = []
-        held.append(step)
         labels = step.select("node_uid", "label")
         changed = step.where(F.col("changed")).select("node_uid", "label")
         if changed.isEmpty():
@@ -234,7 +235,7 @@ def identity_components(customers: DataFrame, merchants: DataFrame, instruments:
     cap of 10, a chain longer than 10 links can carry several labels.
     """
     nodes = identity_nodes(customers, merchants)
-    ids = raw_identifiers(customers, merchants, instruments)
+    ids = cut_lineage(raw_identifiers(customers, merchants, instruments))
     return components_from_identifiers(nodes, ids, max_hops, max_identifier_degree, chunk)
 
 
