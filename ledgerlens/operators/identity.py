@@ -53,13 +53,16 @@ def _pairs(*pairs: tuple[str, str]):
 
 
 def raw_identifiers(customers: DataFrame, merchants: DataFrame, instruments: DataFrame,
-                    id_types: tuple[str, ...] = ID_TYPES) -> DataFrame:
+                    id_types: tuple[str, ...] = ID_TYPES, extra: DataFrame | None = None) -> DataFrame:
     """One row per node and distinct non-blank identifier it holds, with the raw value.
 
     Returns ``node_type, node_id, node_uid, id_type, id_value``.  Instruments of
     customers missing from ``customers`` are ignored, so they cannot add a
-    phantom node.  The raw values are personal data: keep this frame inside a
-    job and publish :func:`node_identifiers` instead.
+    phantom node.  ``extra`` adds identifier types kept elsewhere (a phone, a
+    device or an IP address): rows of ``node_type, node_id, id_type, id_value``
+    for known customers or merchants; name their types in ``id_types`` too.
+    The raw values are personal data: keep this frame inside a job and publish
+    :func:`node_identifiers` instead.
     """
     cust = customers.select(
         F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"),
@@ -78,8 +81,13 @@ def raw_identifiers(customers: DataFrame, merchants: DataFrame, instruments: Dat
             .when(F.col("instrument_type") == "bank", F.col("bank_account_fingerprint")).alias("id_value"),
         ).alias("i"))
     ids = (cust.unionByName(merch).unionByName(inst)
-           .select("node_type", "node_id", "i.id_type", blank_to_null("i.id_value").alias("id_value"))
-           .where(F.col("id_value").isNotNull() & F.col("id_type").isin(*id_types)))
+           .select("node_type", "node_id", "i.id_type", blank_to_null("i.id_value").alias("id_value")))
+    if extra is not None:
+        known = (identity_nodes(customers, merchants).select("node_type", "node_id"))
+        ids = ids.unionByName(extra.select("node_type", F.col("node_id").cast("bigint"), "id_type",
+                                           blank_to_null("id_value").alias("id_value"))
+                              .join(known, ["node_type", "node_id"], "left_semi"))
+    ids = ids.where(F.col("id_value").isNotNull() & F.col("id_type").isin(*id_types))
     return (ids.dropDuplicates(["node_type", "node_id", "id_type", "id_value"])
             .withColumn("node_uid", node_uid("node_type", "node_id"))
             .select("node_type", "node_id", "node_uid", "id_type", "id_value"))

@@ -35,13 +35,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export with a header row under the declared schema.
 
-    Blank cells stay ``''`` in text columns (``emptyValue``) so that the same
-    normalisation applies to CSV and Parquet input, and ``NA`` is never a null.
+    Blank cells read as NULL (CSV cannot tell ``''`` from a missing value;
+    both normalise to NULL in the stored tables).  Surrounding spaces are
+    kept, and ``NA`` is a value, never a null.
     """
     schema = RAW_SCHEMAS[name]
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("emptyValue", "")
-            .option("nullValue", None)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))

@@ -168,3 +168,16 @@ def test_reachable_depths_and_unknown_roots(spark):
     ids = G.raw_identifiers(customers, merchants, instruments)
     got = sorted(tuple(r) for r in G.reachable_nodes(nodes, ids, ["c_1", "c_404"], max_hops=2).collect())
     assert got == [("c_1", "c_1", 0), ("c_1", "c_2", 1), ("c_1", "c_3", 2)]
+
+
+def test_extra_identifier_types_link_nodes(spark):
+    customers = _customers(spark, [(1, "a@x.test", "t1"), (2, "b@x.test", "t2"), (3, "c@x.test", "t3")])
+    merchants = _merchants(spark, [])
+    instruments = _instruments(spark, [])
+    # made-up phone numbers; customer 99 is unknown and must not bridge anything
+    phones = spark.createDataFrame([("customer", 1, "phone", "+1-555-0100"), ("customer", 2, "phone", "+1-555-0100"),
+                                    ("customer", 99, "phone", "+1-555-0199"), ("customer", 3, "phone", "+1-555-0199")],
+                                   "node_type string, node_id long, id_type string, id_value string")
+    ids = G.raw_identifiers(customers, merchants, instruments, id_types=G.ID_TYPES + ("phone",), extra=phones)
+    comp = G.components_from_identifiers(G.identity_nodes(customers, merchants), ids)
+    assert {r.node_uid: r.component_id for r in comp.collect()} == {"c_1": "c_1", "c_2": "c_1", "c_3": "c_3"}

@@ -166,3 +166,19 @@ def test_quarantine_keeps_bad_rows_apart(spark, odd_dir, scratch):
     accepted = storage.read_current(spark, f"{scratch}/accepted")
     assert accepted.join(bad.select("change_id"), "change_id", "left_semi").isEmpty()
     assert accepted.count() + bad.select("change_id").distinct().count() == feed.select("change_id").distinct().count()
+
+
+def test_load_from_csv_round_trips(spark, sf_dir, scratch):
+    """Export the raw tables to CSV with a header and load them back under the declared schemas."""
+    from ledgerlens.sources.schemas import LEDGER_AND_PARTY_TABLES
+    from ledgerlens.sources.tables import read_csv_table
+    for name in LEDGER_AND_PARTY_TABLES:
+        raw = read_table(spark, sf_dir, name)
+        (raw.write.option("header", True).option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{scratch}/{name}.csv"))
+        back = read_csv_table(spark, f"{scratch}/{name}.csv", name)
+        assert back.schema == raw.schema
+        assert _same(CH.normalize_table(back, name), CH.normalize_table(raw, name)), name
+    summary = {r.table_name: r.rows_read for r in jobs.load_raw_tables(spark, scratch, f"{scratch}/out", "csv").collect()}
+    assert summary["installments"] == read_table(spark, sf_dir, "installments").count()
