@@ -107,6 +107,10 @@ def default_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.default_timing(*_t(spark, data_dir, "plans", "installments"))
 
 
+def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.roll_rates(*_t(spark, data_dir, "plans", "installments"))
+
+
 # ---- identity graph --------------------------------------------------------
 
 def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -289,3 +289,34 @@ def default_timing(plans: DataFrame, installments: DataFrame, min_clean: int = 3
         .when(F.col("clean_before_first_default") == 0, F.lit("early"))
         .when(F.col("clean_before_first_default") >= F.lit(min_clean), F.lit("bust_out"))
         .otherwise(F.lit("other")))
+
+
+def roll_rates(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Month-by-month roll and cure rates between consecutive matured installments.
+
+    For each plan, consecutive matured installment numbers ``n`` and ``n + 1``
+    form a pair dated by the month of ``n + 1``'s due date (a missing number
+    breaks the pair; two rows with one number count once, defaulted if either
+    is).  Per merchant and month: ``current_pairs`` start from a paid or
+    pending installment and ``rolled_to_default`` of them move into default;
+    ``defaulted_pairs`` start from a default and ``cured`` of them do not stay
+    in default.  Rates are rounded half up to 4 places, NULL without pairs.
+    The lag window runs per plan on the ledger's plan partitioning.
+    """
+    per_no = (ledger(installments, as_of, where=F.col("is_matured"), matured_only=True)
+              .groupBy("plan_id", "installment_no")
+              .agg(F.max(F.col("is_defaulted").cast("int")).alias("d"), F.min("due_date").alias("due_date")))
+    in_plan = Window.partitionBy("plan_id").orderBy("installment_no")
+    pairs = (per_no
+             .withColumn("prev_no", F.lag("installment_no").over(in_plan))
+             .withColumn("prev_d", F.lag("d").over(in_plan))
+             .where(F.col("prev_no") == F.col("installment_no") - 1))
+    counts = (pairs.join(plans.select("plan_id", "merchant_id"), "plan_id")
+              .groupBy("merchant_id", F.date_format("due_date", "yyyy-MM").alias("month"))
+              .agg(F.count_if(F.col("prev_d") == 0).alias("current_pairs"),
+                   F.count_if((F.col("prev_d") == 0) & (F.col("d") == 1)).alias("rolled_to_default"),
+                   F.count_if(F.col("prev_d") == 1).alias("defaulted_pairs"),
+                   F.count_if((F.col("prev_d") == 1) & (F.col("d") == 0)).alias("cured")))
+    return counts.select("merchant_id", "month", "current_pairs", "rolled_to_default",
+                         ratio_half_up("rolled_to_default", "current_pairs").alias("roll_rate"),
+                         "defaulted_pairs", "cured", ratio_half_up("cured", "defaulted_pairs").alias("cure_rate"))

@@ -263,3 +263,24 @@ WRITE_LAYOUT_SQL = """
 SELECT 'plans' AS table_name, count(*) AS row_count FROM plans
 UNION ALL SELECT 'installments', count(*) FROM installments
 """
+
+ROLL_RATES_SQL = f"""
+WITH {LEDGER_CTE},
+per_no AS (
+  SELECT plan_id, installment_no, max(dflt::INT) AS d, min(due_date) AS due_date
+  FROM ledger WHERE matured GROUP BY 1, 2
+),
+pairs AS (
+  SELECT b.plan_id, b.due_date, a.d AS prev_d, b.d
+  FROM per_no a JOIN per_no b ON a.plan_id = b.plan_id AND b.installment_no = a.installment_no + 1
+),
+c AS (
+  SELECT p.merchant_id, strftime(x.due_date, '%Y-%m') AS month,
+         count(*) FILTER (WHERE prev_d = 0) AS cp, count(*) FILTER (WHERE prev_d = 0 AND d = 1) AS r,
+         count(*) FILTER (WHERE prev_d = 1) AS dp, count(*) FILTER (WHERE prev_d = 1 AND d = 0) AS cu
+  FROM pairs x JOIN plans p USING (plan_id) GROUP BY 1, 2
+)
+SELECT merchant_id, month, cp AS current_pairs, r AS rolled_to_default, {half_up('r', 'cp')} AS roll_rate,
+       dp AS defaulted_pairs, cu AS cured, {half_up('cu', 'dp')} AS cure_rate
+FROM c
+"""

@@ -8,7 +8,7 @@ PURE = [
     "vintage_curve", "merchant_vintage_curve", "all_merchant_vintage_curves", "missed_streaks",
     "longest_missed_streak", "daily_collections", "rolling_collections", "merchant_delinquency",
     "merchant_delinquency_ranking", "material_rank_changes", "matured_merchant_delinquency", "plan_maturity",
-    "cohort_delinquency", "default_timing", "identity_nodes", "node_identifiers", "identity_edges",
+    "cohort_delinquency", "default_timing", "roll_rates", "identity_nodes", "node_identifiers", "identity_edges",
     "link_evidence", "identity_components", "hub_identifiers", "component_sizes", "component_members",
     "component_edges", "customer_concentration", "customer_delinquency", "merchant_collusion",
     "all_merchant_collusion", "cluster_concentration", "cluster_spend_concentration", "cluster_delinquency",

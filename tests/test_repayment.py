@@ -39,6 +39,8 @@ CASES = [
      S.COHORT_DELINQUENCY_SQL, ["cohort_month"]),
     ("default_timing", lambda t: R.default_timing(t["plans"], t["installments"]),
      S.DEFAULT_TIMING_SQL, ["customer_id"]),
+    ("roll_rates", lambda t: R.roll_rates(t["plans"], t["installments"]), S.ROLL_RATES_SQL,
+     ["merchant_id", "month"]),
 ]
 
 
@@ -181,3 +183,33 @@ def test_merchant_curve_filters_before_aggregating(spark):
     assert [(r.installments_due, r.cumulative_default_rate) for r in everything] == [(2, 0.5)]
     by_frame = R.merchant_vintage_curve(plans, inst, spark.range(5, 6).select(F.col("id").alias("merchant_id")))
     assert [(r.installments_due, r.cumulative_default_rate) for r in by_frame.collect()] == [(1, 0.0)]
+
+
+def test_roll_rates_by_brute_force(spark):
+    plans = _plans(spark, [(1, 1, 7, "2025-01-01"), (2, 1, 7, "2025-01-01")])
+    rows = [(1, 1, "2025-02-01", "paid"), (1, 2, "2025-03-01", "missed"), (1, 3, "2025-04-01", "late"),
+            (1, 4, "2025-05-01", "paid"), (1, 6, "2025-07-01", "missed"),
+            # a repeated number counts once, defaulted because one copy is
+            (2, 1, "2025-02-01", "paid"), (2, 2, "2025-03-01", "paid"), (2, 2, "2025-03-01", "written_off"),
+            # not yet due, so no pair
+            (2, 3, "2026-08-01", "missed")]
+    inst = _ledger(spark, rows)
+    per_no = {}
+    for plan, no, due, status in rows:
+        if due <= "2026-07-01":
+            d, first_due = per_no.get((plan, no), (0, due))
+            per_no[(plan, no)] = (max(d, int(status in ("late", "missed", "written_off"))), min(first_due, due))
+    expected = {}
+    for (plan, no), (d, due) in per_no.items():
+        if (plan, no - 1) in per_no:
+            prev = per_no[(plan, no - 1)][0]
+            c = expected.setdefault(due[:7], [0, 0, 0, 0])
+            c[0] += prev == 0
+            c[1] += prev == 0 and d == 1
+            c[2] += prev == 1
+            c[3] += prev == 1 and d == 0
+    got = {r.month: [r.current_pairs, r.rolled_to_default, r.defaulted_pairs, r.cured]
+           for r in R.roll_rates(plans, inst).collect()}
+    assert got == expected
+    april = [r for r in R.roll_rates(plans, inst).collect() if r.month == "2025-04"][0]
+    assert (april.roll_rate, april.cure_rate) == (None, 0.0)
