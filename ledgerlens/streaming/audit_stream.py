@@ -57,7 +57,8 @@ def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, re
     """Actors with more than ``threshold`` writes in sliding one-minute windows every 10 s.
 
     Each batch stores its new audit rows, then recounts the windows it
-    touched from the stored rows of the surrounding days, so late rows raise
+    touched from the stored rows of its actors on the surrounding days (day
+    partitions are pruned, other actors filtered out), so late rows raise
     the count of the window they belong to.  Counts only grow, so the result
     keeps the largest count seen per window and actor; a replayed batch adds
     nothing new.  Fixed windows can miss a burst that straddles their edges;
@@ -73,7 +74,8 @@ def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, re
                   .distinct())
         touched = (rows.select("actor", F.window("action_timestamp", "60 seconds", "10 seconds").alias("w"))
                    .select("actor", F.col("w.start").alias("window_start")).distinct())
-        stored = spark.read.parquet(store_path).join(around, DAY, "left_semi")
+        stored = (spark.read.parquet(store_path).join(around, DAY, "left_semi")
+                  .join(touched.select("actor").distinct(), "actor", "left_semi"))
         counts = (stored.select("actor", F.window("action_timestamp", "60 seconds", "10 seconds").alias("w"))
                   .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "actor")
                   .agg(F.count(F.lit(1)).alias("writes"))
