@@ -375,4 +375,6 @@ def unticketed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.security_alerts(_audit(spark, data_dir), read_table(spark, data_dir, "access_tickets"))
+    """Night-time, burst and unticketed writes; the audit rows are de-duplicated once for all three."""
+    rows = identity.cut_lineage(_audit(spark, data_dir))
+    return audit.security_alerts(rows, read_table(spark, data_dir, "access_tickets"))

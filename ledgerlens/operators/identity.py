@@ -191,6 +191,7 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
     changed = labels
     held = []
     rounds = 0
+    checkpointed = True
     while max_hops is None or rounds < max_hops:
         rounds += 1
         pushed = (members.join(changed, "node_uid")
@@ -205,7 +206,8 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
         cached = step.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(cached)
         step = cached
-        if rounds % checkpoint_every == 0:
+        checkpointed = rounds % checkpoint_every == 0
+        if checkpointed:
             step = cached.checkpoint(eager=True)
             for old in held:
                 old.unpersist()
@@ -214,7 +216,8 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
         changed = step.where(F.col("changed")).select("node_uid", "label")
         if changed.isEmpty():
             break
-    labels = cut_lineage(labels)
+    if not checkpointed:
+        labels = cut_lineage(labels)
     for old in held:
         old.unpersist()
     return labels
