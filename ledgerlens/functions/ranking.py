@@ -22,11 +22,12 @@ from ledgerlens.functions.lineage import cut_lineage
 
 def distributed_rank(df: DataFrame, score: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """``df`` with ``rank_col`` = 1 + number of rows with a strictly higher ``score``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = cut_lineage(counts.repartitionByRange(n, F.desc(score))
-                         .withColumn("_pid", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps the partition ids in score order.
+    by_range = (counts.repartitionByRange(partitions, F.desc(score)) if partitions
+                else counts.repartitionByRange(F.desc(score)))
+    ranged = cut_lineage(by_range.withColumn("_pid", F.spark_partition_id()))
     before = (Window.partitionBy("_pid").orderBy(F.desc(score))
               .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_better_here", F.coalesce(F.sum("_n").over(before), F.lit(0)))
