@@ -83,6 +83,11 @@ class Measures:
         np.add.at(cover, start + WINDOW, -1)
         return int((np.cumsum(cover[:-1]) > 0).sum())
 
+    @cached_property
+    def n_stutters(self) -> int:
+        """Words equal to the word before."""
+        return sum(map(str.__eq__, self.words, self.words[1:]))
+
     @cached_property
     def n_shouted(self) -> int:
         """Words of two or more letters without a small one."""
@@ -95,7 +100,8 @@ RULES: dict[str, Callable[[Measures], bool]] = {
     "repeated_words": lambda m: 100 * m.n_repeat_words > 30 * m.n_words,
     "symbols": lambda m: 10 * m.n_symbols > 3 * m.n_words,
     "shouting": lambda m: 2 * m.n_shouted > m.n_words,
-    "repeated_lines": lambda m: 10 * m.n_dup_lines > 3 * (m.text.count("\n") + 1),
+    "stutter": lambda m: 10 * m.n_stutters > 3 * m.n_words,
+    "repeated_lines": lambda m: 2 * m.n_dup_lines > m.text.count("\n") + 1,
     "word_length": lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words,
 }
 BASE_RULES = ("few_words", "repeated_words")

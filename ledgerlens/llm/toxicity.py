@@ -1,6 +1,8 @@
 """Toxicity scores from a small convolutional text classifier.
 
-Words are hashed into a table of embeddings.  Filters over one, two and three
+Words and their first four and five letters are hashed into a table of
+embeddings and added up, so that unseen forms of a known stem are recognised.
+Filters over one, two and three
 words slide along the whole text, and each keeps its strongest response; a
 logistic layer turns these into a score.  The network is trained in numpy on a
 bounded random sample of labelled texts.  Part of the sample is held back to
@@ -31,21 +33,23 @@ FUNCTION_WORDS = {
     "fr": "le les et des un une du est pour que dans qui sur pas",
     "es": "el los las y en por con una para es del se lo su",
 }
-_ids: dict[str, int] = {}
+PARTS = 3
+_ids: dict[str, bytes] = {}
 
 
 def word_ids(text: str) -> np.ndarray:
-    """Embedding rows of the words of a text, ignoring case."""
+    """Embedding rows of each word of a text: for the word and two stems, ignoring case."""
     if len(_ids) > 500_000:
         _ids.clear()
     words = WORD.findall(text.lower())
     for w in words:
         if w not in _ids:
-            _ids[w] = xxhash.xxh3_64_intdigest(w) % BUCKETS
-    return np.fromiter(map(_ids.__getitem__, words), np.int32, len(words))
+            _ids[w] = np.array([xxhash.xxh3_64_intdigest(x) % BUCKETS for x in (w, w[:4] + "*", w[:5] + "**")],
+                               np.int32).tobytes()
+    return np.frombuffer(b"".join(map(_ids.__getitem__, words)), np.int32).reshape(-1, PARTS)
 
 
-_LANGUAGES = [np.unique(word_ids(words)) for words in FUNCTION_WORDS.values()]
+_LANGUAGES = [word_ids(words)[:, 0] for words in FUNCTION_WORDS.values()]
 _LANGUAGE_OF = np.zeros(BUCKETS, np.int8)
 for _n, _rows in enumerate(_LANGUAGES):
     _LANGUAGE_OF[_rows] = _n + 1
@@ -53,7 +57,7 @@ for _n, _rows in enumerate(_LANGUAGES):
 
 def language(ids: np.ndarray) -> int:
     """Index of the language most function words belong to; 0 if there are none."""
-    counts = np.bincount(_LANGUAGE_OF[ids], minlength=len(_LANGUAGES) + 1)[1:]
+    counts = np.bincount(_LANGUAGE_OF[ids[:, 0]], minlength=len(_LANGUAGES) + 1)[1:]
     return int(counts.argmax()) + 1 if counts.any() else 0
 
 
@@ -75,7 +79,7 @@ class Classifier:
         """Strongest response of every filter and the word at which it begins."""
         best = np.zeros(self.out.shape, np.float32)
         where = np.full(self.out.shape, -1)
-        rows = self.table[ids]
+        rows = self.table[ids].sum(1)
         for n, (w, f) in enumerate(zip(WIDTHS, self.filters)):
             if len(ids) >= w:
                 reply = rows[:len(ids) - w + 1] @ f[0]
@@ -130,9 +134,9 @@ class Classifier:
                     for k in range(w):
                         rows = ids[where[n] + k]
                         to_words = self.filters[n][k][:, columns].T * back[n][:, None]
-                        step(self.filters[n], memory[1 + n], self.table[rows].T * back[n], k)
-                        for r, g in zip(rows[back[n] != 0], to_words[back[n] != 0]):
-                            step(self.table, memory[0], g, r)
+                        step(self.filters[n], memory[1 + n], self.table[rows].sum(1).T * back[n], k)
+                        for own, grad in zip(rows[back[n] != 0], to_words[back[n] != 0]):
+                            step(self.table, memory[0], grad, own)
         self.table[~seen] = 0  # words never met say nothing
         self._calibrate([texts[i] for i in np.flatnonzero(held)], labels[held])
         return self
@@ -175,7 +179,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", ident:
                      F.xxhash64(F.col(ident)).alias("draw"))
              .orderBy("draw", "text").limit(rows).select("label", "text"))
     sample = drawn.mapInArrow(hashed, "label double, ids binary").toArrow()
-    return Classifier().fit([np.frombuffer(x, np.int32) for x in sample.column("ids").to_pylist()],
+    return Classifier().fit([np.frombuffer(x, np.int32).reshape(-1, PARTS) for x in sample.column("ids").to_pylist()],
                             sample.column("label").to_numpy())
 
 
