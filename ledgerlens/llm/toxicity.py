@@ -97,7 +97,7 @@ class Classifier:
         ids = word_ids(text)
         return float(1 / (1 + np.exp(-np.clip(self.logit(ids) - self.thresholds[language(ids)], -30, 30))))
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.05) -> Classifier:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 20_000, rate: float = 0.05) -> Classifier:
         """Adagrad over single texts; only the words that won a filter learn."""
         held = np.arange(len(texts)) % 5 == 4
         order, rng = np.flatnonzero(~held), np.random.default_rng(3)
@@ -110,13 +110,13 @@ class Classifier:
         self.base = float(np.log(share / (1 - share)))
         seen = np.zeros(BUCKETS, bool)
         memory = [np.full_like(x, 1e-2) for x in (self.table, *self.filters, self.bias, self.out)]
-        base_memory, columns = 1e-2, np.arange(FILTERS)
+        base_memory = 1e-2
 
         def step(value, past, grad, at=...):
             past[at] += grad * grad
             value[at] -= rate * grad / np.sqrt(past[at])
 
-        for _ in range(epochs):
+        for _ in range(max(4, steps // len(order))):
             for i in rng.permutation(order):
                 ids = texts[i]
                 seen[ids] = True
@@ -128,15 +128,17 @@ class Classifier:
                 step(self.bias, memory[-2], back)
                 base_memory += error * error
                 self.base -= rate * error / np.sqrt(base_memory)
+                if not back.any():
+                    continue
+                # Gradients of the winning words, gathered over all filters.
+                words = {}
                 for n, w in enumerate(WIDTHS):
-                    if len(ids) < w or not back[n].any():
-                        continue
-                    for k in range(w):
-                        rows = ids[where[n] + k]
-                        to_words = self.filters[n][k][:, columns].T * back[n][:, None]
-                        step(self.filters[n], memory[1 + n], self.table[rows].sum(1).T * back[n], k)
-                        for own, grad in zip(rows[back[n] != 0], to_words[back[n] != 0]):
-                            step(self.table, memory[0], grad, own)
+                    for k in range(w if back[n].any() else 0):
+                        to_words = self.filters[n][k].T * back[n][:, None]
+                        step(self.filters[n], memory[1 + n], self.table[ids[where[n] + k]].sum(1).T * back[n], k)
+                        for at, grad in zip((where[n] + k).tolist(), to_words):
+                            words[at] = words[at] + grad if at in words else grad
+                step(self.table, memory[0], np.stack(list(words.values()))[:, None], ids[list(words)])
         self.table[~seen] = 0  # words never met say nothing
         self._calibrate([texts[i] for i in np.flatnonzero(held)], labels[held])
         return self
