@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,8 @@ from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, me
 # A space whose neighbours are both other than white space.
 BORDER = re.compile(r"(?<=\S) (?=\S)")
 UNSURE = re.compile(r"\s |\s$| \s|^ ")
-CACHED_WORDS = 400_000
+# How byte-level tokenizers split text before merging.
+BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def split_words(text: str) -> list[str]:
@@ -43,20 +45,21 @@ def split_words(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts word by word, remembering the ids of a bounded number of words."""
+    """Encodes strings as the tokenizers library does, without added special tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merge = _merger(path)
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each string as little-endian unsigned 32-bit integers."""
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [self.merge(w).astype("<u4").tobytes() if self.merge and not self.whole(w) else
+                np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
 
     def whole(self, text: str) -> bool:
         """Whether ``text`` must be encoded in one piece."""
@@ -64,15 +67,13 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         for text in texts:
-            if self.whole(text):
-                yield np.frombuffer(self.words([text])[0], "<u4")
-                continue
-            first, *rest = split_words(text)
-            new = list({w for w in rest if w not in self.known})
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(rest))
-            self.known.update(zip(new, self.words([" " + w for w in new])))
-            yield np.frombuffer(b"".join([self.words([first])[0], *map(self.known.__getitem__, rest)]), "<u4")
+            yield np.frombuffer(self.words([text])[0], "<u4")
+
+
+@lru_cache(2)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(path)
 
 
 def tokenizer_file(spark, path: str) -> str:
@@ -118,7 +119,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
                                      for s in range(shards) if ends[s] < ends[s + 1]]).to_batches()
 
     def reply(shard: int, asked: list) -> list[dict]:
-        encoder = Encoder(SparkFiles.get(name))
+        encoder = shared_encoder(SparkFiles.get(name))
         distinct = pa.chunked_array([c for _, t in asked for c in t.column("word").chunks]).unique()
         ids = []
         for start in range(0, len(distinct), 50_000):
@@ -142,6 +143,26 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     return with_answers(blocks, answer(asked, reply), finish, extended(docs.schema, "ids binary"))
 
 
+def _merger(path: str):
+    """A faster encoder of ordinary text for vocabularies that number their pieces in merging order.
+
+    Returns None for any other vocabulary.
+    """
+    import tiktoken
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    vocabulary, split = model["model"]["vocab"], model["pre_tokenizer"] or {}
+    merges = (m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"])
+    plain = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+             and not model["normalizer"] and not model["post_processor"])
+    if not plain or any(vocabulary[a + b] != 256 + n for n, (a, b) in enumerate(merges)):
+        return None
+    special = {t["id"] for t in model["added_tokens"]}
+    ranks = {p: i for i, p in enumerate(piece_table(path)) if i not in special}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={}).encode_to_numpy
+
+
 def _special_tokens(path: str) -> list[str]:
     with open(path, encoding="utf-8") as f:
         return [t["content"] for t in json.load(f)["added_tokens"]]
@@ -184,4 +205,4 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 def encoder(spark, path: str):
     """What tasks call for a function from texts to arrays of token ids."""
     name = tokenizer_file(spark, path)
-    return lambda: Encoder(SparkFiles.get(name))
+    return lambda: shared_encoder(SparkFiles.get(name))

@@ -27,7 +27,10 @@ def test_word_borders_never_change_ids(vocabulary):
     texts = ["".join(rng.choice(["a", "it's", "'s", " ", "  ", "\n", "\t", "é", "7", "...", " ", "　", "\x1c"])
                      for _ in range(rng.randrange(30))) for _ in range(2000)]
     for t, got in zip(texts, encoder(texts)):
-        assert got.tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids, repr(t)
+        first, *rest = bpe.split_words(t)
+        want = encoder.tokenizer.encode(t, add_special_tokens=False).ids
+        assert got.tolist() == want, repr(t)
+        assert b"".join(encoder.words([first, *[" " + w for w in rest]])) == np.array(want, "<u4").tobytes(), repr(t)
 
 
 def test_closest_fill_is_optimal():
