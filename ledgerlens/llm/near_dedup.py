@@ -9,10 +9,12 @@ collisions, discards hopeless pairs of large sets; every other pair is
 confirmed on the full shingle sets.
 
 A band shared by many sets never yields all its pairs.  Its members are first
-compared with one pivot; what that links is one component, and only members of
-different components meet further pivots.  A member that served as a pivot is
-done.  The number of pivots grows from round to round until no band joins two
-components any more, so no pair that could add a link is left out.
+compared with one pivot, the one that shares most bands with others and so lies
+in the middle of its group.  What that links is one component, and only members
+outside the band's largest component become further pivots, which only meet
+members of other components.  A member that served as a pivot is done.  The
+number of pivots grows from round to round until no band joins two components
+any more, so no pair that could add a link is left out.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import stored, utf8_texts
 from ledgerlens.llm.components import connected
 
-REGISTERS, BAND = 192, 6
+REGISTERS, BANDS = 384, 56
+# Chance that a pair right at the asked similarity agrees on one band.
+BAND_CHANCE = 0.2
 MANTISSA_BITS = 10
 # Expected share of unequal minima that fall on the same register.
 COLLISIONS = 0.17 / 2 ** MANTISSA_BITS
@@ -79,6 +83,13 @@ def _donors() -> np.ndarray:
 DONORS = _donors()
 
 
+def band_rows(similarity: int) -> np.ndarray:
+    """Registers of every band; the less similar the pairs to find, the shorter the bands."""
+    length = max(1, round(np.log(BAND_CHANCE) / np.log(min(similarity, 99) / 100)))
+    rng = np.random.default_rng(11)
+    return np.array([rng.permutation(REGISTERS)[:min(length, 40)] for _ in range(BANDS)])
+
+
 def registers(hashes: np.ndarray) -> np.ndarray:
     """HyperMinHash registers of a non-empty sorted set of hashes."""
     high = (hashes >> np.uint64(32)) * np.uint64(REGISTERS)
@@ -113,6 +124,7 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
     nulls.
     """
     rows = docs.select(F.col(ident).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    chosen = band_rows(similarity)
     schema = pa.schema([("doc_id", pa.int64()), ("key", pa.binary()), ("n_shingles", pa.int64()),
                         ("registers", pa.binary()), ("sha", pa.binary())])
 
@@ -135,10 +147,10 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
-            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS // BAND, BAND)
-            band = np.broadcast_to(np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64), values.shape[:2])
-            for k in range(BAND):
-                band = _mix(band * _ODD + values[:, :, k])
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(values), BANDS))
+            for column in chosen.T:
+                band = _mix(band * _ODD + values[:, column])
             yield pa.RecordBatch.from_arrays([pa.array(band.ravel().view(np.int64)),
                                               keys.take(pa.array(np.repeat(np.arange(len(keys)), band.shape[1])))],
                                              ["band", "key"])
@@ -163,8 +175,10 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
                    "sketches")
     sets = marks.where("key is not null").groupBy("key").agg(F.min(F.struct("doc_id", "sha", "registers")).alias("own"))
     member = stored(sets.select("key", "own.registers").mapInArrow(bands, "band long, key binary"), "bands")
-    open_bands = member.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    member = stored(member.join(open_bands, "band", "left_semi"), "bands")
+    open_bands = member.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    member = member.join(open_bands, "band")
+    company = member.groupBy("key").agg(F.sum("n").alias("company"))
+    member = stored(member.drop("n").join(company, "key").select("band", "key", "company"), "bands")
     wanted = sets.join(member.select("key").distinct(), "key", "left_semi").select("key", "own.*")
     texts = stored(rows.mapInArrow(with_digest, "doc_id long, text string, sha binary").alias("t")
                    .join(wanted.alias("w"), F.col("t.sha").eqNullSafe(F.col("w.sha"))
@@ -175,13 +189,16 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
         if roots is None:
             return member.withColumn("root", F.col("key"))
         return (member.join(roots.select(F.col("a").alias("key"), "b"), "key", "left")
-                .select("band", "key", F.coalesce("b", "key").alias("root")))
+                .select("band", "key", "company", F.coalesce("b", "key").alias("root")))
 
     links, roots, slots = None, None, 1
     member = labelled(member, roots)
     while not member.isEmpty():
-        pivots = (member.groupBy("band", F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)).alias("slot"))
-                  .agg(F.min(F.struct("key", "root")).alias("p")).select("band", "p.*"))
+        largest = (member.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest")))
+        outside = member.join(largest, "band").where("root != largest.root") if roots is not None else member
+        pivots = (outside.groupBy("band", F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)).alias("slot"))
+                  .agg(F.max(F.struct("company", "key", "root")).alias("p")).select("band", "p.key", "p.root"))
         pivots = stored(pivots, "pivots")
         pairs = (member.alias("m").join(pivots.alias("p"), "band").where("m.root != p.root")
                  .select(F.least("m.key", "p.key").alias("a"), F.greatest("m.key", "p.key").alias("b")).distinct())
@@ -189,9 +206,10 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
         right = texts.select(F.col("key").alias("b"), F.col("registers").alias("rb"), F.col("text").alias("tb"))
         found = (pairs.join(left, "a").join(right, "b").select("a", "b", "ra", "rb", "ta", "tb")
                  .mapInArrow(confirm, "a binary, b binary"))
+        found = stored(found, "links")
         links = found if roots is None else found.unionByName(roots)
         roots = connected(links)
-        rest = member.select("band", "key").join(pivots.select("band", "key"), ["band", "key"], "left_anti")
+        rest = member.select("band", "key", "company").join(pivots.select("band", "key"), ["band", "key"], "left_anti")
         rest = stored(labelled(rest, roots), "bands")
         still = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
         member, slots = stored(rest.join(still.select("band"), "band", "left_semi"), "bands"), slots * 4
