@@ -5,8 +5,9 @@ Each function takes a ``SparkSession`` and a folder holding the raw tables as
 that need a merchant examine the one with the highest seasoned default rate
 (ties to the smallest id); graph traversals start from every merchant.  Jobs
 that store tables write them under the session's output folder (see
-:func:`ledgerlens.session.output_root`), in a folder keyed by the data folder
-and the Spark application, and return what they stored.
+:func:`ledgerlens.session.output_root`), in a folder keyed by the data folder, and
+return what they stored.  A later application finds the same folder, so streams
+go on where they stopped.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
     checkpoint_dir(spark)
-    return dataset_output_dir(spark, data_dir, f"{spark.sparkContext.applicationId}/{job}")
+    return dataset_output_dir(spark, data_dir, job)
 
 
 def _riskiest(spark: SparkSession, data_dir: str) -> int | None:
@@ -111,6 +112,14 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.roll_rates(*_t(spark, data_dir, "plans", "installments"))
 
 
+def overdue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.overdue_aging(*_t(spark, data_dir, "plans", "installments"))
+
+
+def merchant_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.merchant_profitability(*_t(spark, data_dir, "merchants", "plans", "installments"))
+
+
 # ---- identity graph --------------------------------------------------------
 
 def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +383,10 @@ def unticketed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unticketed_writes(_audit(spark, data_dir), read_table(spark, data_dir, "access_tickets"))
 
 
+def ticket_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.ticket_usage(*_t(spark, data_dir, "pii_changes", "access_tickets"))
+
+
 def security_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night-time, burst and unticketed writes; the audit rows are de-duplicated once for all three."""
     rows = identity.cut_lineage(_audit(spark, data_dir))

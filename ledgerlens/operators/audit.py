@@ -94,6 +94,35 @@ def _day_numbers(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
 
 
+def ticket_usage(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Personal-data writes made under each approved ticket, also tickets nobody used.
+
+    Writes and tickets meet by actor, table and day.  The writes a ticket
+    covers are summed up per record first, so a busy ticket is counted by many
+    tasks.
+    """
+    approved = tickets.where(F.col("status") == "approved").select(
+        "ticket_id", "ticket_ref", "actor", "target_table", "valid_from", "valid_to")
+    days = (approved.where(F.col("valid_to") > F.col("valid_from"))
+            .withColumn("day", F.explode(F.sequence(
+                _day_numbers(F.col("valid_from")),
+                _day_numbers(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))))
+    dated = (changes.where(F.col("target_table").isin(*AUDITED_TABLES) & F.col("operation").isin("INSERT", "UPDATE", "DELETE"))
+             .dropDuplicates(["change_id"])
+             .select("actor", "target_table", "record_id", F.col("changed_at").alias("action_timestamp"))
+             .withColumn("day", _day_numbers(F.col("action_timestamp"))))
+    used = (dated.join(days.drop("ticket_ref"), ["actor", "target_table", "day"])
+            .where((F.col("action_timestamp") >= F.col("valid_from")) & (F.col("action_timestamp") < F.col("valid_to")))
+            .groupBy("ticket_id", "record_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("action_timestamp").alias("a"), F.max("action_timestamp").alias("b"))
+            .groupBy("ticket_id")
+            .agg(F.sum("n").alias("writes"), F.count("record_id").alias("records"), F.min("a").alias("first_write_at"),
+                 F.max("b").alias("last_write_at")))
+    return (approved.join(used, "ticket_id", "left")
+            .select("ticket_id", "ticket_ref", "actor", "target_table", F.coalesce("writes", F.lit(0)).alias("writes"),
+                    F.coalesce("records", F.lit(0)).alias("records"), "first_write_at", "last_write_at"))
+
+
 def unticketed_writes(audit: DataFrame, tickets: DataFrame) -> DataFrame:
     """Audit rows covered by no approved ticket of the same actor and table at that time.
 
@@ -112,14 +141,13 @@ def unticketed_writes(audit: DataFrame, tickets: DataFrame) -> DataFrame:
                                              _day_numbers(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))
                         .alias("t_day")))
     dated = audit.withColumn("day", _day_numbers(F.col("action_timestamp")))
-    covered = dated.join(
+    return dated.join(
         approved,
         (dated["actor"] == approved["t_actor"]) & (dated["target_table"] == approved["t_table"])
         & (dated["day"] == approved["t_day"])
         & (dated["action_timestamp"] >= approved["valid_from"])
         & (dated["action_timestamp"] < approved["valid_to"]),
-        "left_semi")
-    return audit.join(covered.select("id"), "id", "left_anti").select(*AUDIT_COLUMNS)
+        "left_anti").select(*AUDIT_COLUMNS)
 
 
 def security_alerts(audit: DataFrame, tickets: DataFrame, threshold: int = 50, seconds: int = 60,

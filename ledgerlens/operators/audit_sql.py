@@ -91,3 +91,16 @@ SELECT change_id, target_table, 'missing_image' FROM f WHERE operation IN ('INSE
 UNION ALL
 SELECT change_id, target_table, 'key_mismatch' FROM f WHERE has_image AND image_key IS DISTINCT FROM record_id
 """
+
+TICKET_USAGE_SQL = """
+SELECT ticket_id, any_value(ticket_ref) AS ticket_ref, any_value(t.actor) AS actor,
+       any_value(t.target_table) AS target_table, count(change_id) AS writes, count(DISTINCT record_id) AS records,
+       min(changed_at) AS first_write_at, max(changed_at) AS last_write_at
+FROM access_tickets t LEFT JOIN (
+  SELECT DISTINCT change_id, actor, target_table, record_id, changed_at FROM pii_changes
+  WHERE target_table IN ('customers', 'merchants', 'payment_instruments')
+    AND operation IN ('INSERT', 'UPDATE', 'DELETE')) c
+  ON c.actor = t.actor AND c.target_table = t.target_table AND changed_at >= valid_from AND changed_at < valid_to
+WHERE status = 'approved'
+GROUP BY ticket_id
+"""

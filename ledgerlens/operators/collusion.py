@@ -19,18 +19,9 @@ from ledgerlens.operators.identity import component_sizes
 from ledgerlens.operators.ledger import ledger, plan_counts
 from ledgerlens.operators.repayment import default_timing, merchant_delinquency
 
-# Largest merchant dimension that is broadcast to the plan-side joins.  The
-# merchant table is a fixed dimension; past this size the joins shuffle.
-MERCHANT_BROADCAST_ROWS = 1_000_000
-
 SEVERITY_WEIGHTS = {"size": 10, "concentration": 100, "delinquency": 100}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MERCHANT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def customer_components(components: DataFrame) -> DataFrame:
     return (components.where(F.col("node_type") == "customer")
             .select(F.col("node_id").alias("customer_id"), "component_id"))
@@ -38,7 +29,7 @@ def customer_components(components: DataFrame) -> DataFrame:
 
 def merchant_components(components: DataFrame) -> DataFrame:
     return (components.where(F.col("node_type") == "merchant")
-            .select(F.col("node_id").alias("merchant_id"), F.col("component_id").alias("merchant_component")))
+            .select(F.col("node_id").alias("merchant_id"), "component_id"))
 
 
 def multi_node_components(components: DataFrame) -> DataFrame:
@@ -121,28 +112,31 @@ def all_merchant_collusion(components: DataFrame, plans: DataFrame, installments
     candidates = (per_pair.join(totals, "customer_id")
                   .where(F.col("plans_at_merchant") >= F.col("total_plans") * F.lit(float(min_concentration)))
                   .join(customer_components(components), "customer_id")
-                  .join(merchant_components(components), "merchant_id")
-                  .where(F.col("merchant_component") == F.col("component_id"))
+                  .join(merchant_components(components), ["component_id", "merchant_id"], "left_semi")
                   .withColumn("order_concentration", ratio_half_up("plans_at_merchant", "total_plans")))
     owners = plans.join(candidates.select("customer_id"), "customer_id", "left_semi")
     return _with_delinquency(candidates, owners, installments, as_of).select("merchant_id", *_EVIDENCE)
 
 
-def _member_plans(components: DataFrame, plans: DataFrame) -> DataFrame:
-    """Plans of multi-node clusters' customers, flagged when the merchant is in the same cluster."""
+def _plans_by_merchant(components: DataFrame, plans: DataFrame) -> DataFrame:
+    """Plans and order value per multi-node cluster and merchant, flagged when the merchant is in the cluster.
+
+    Plans are summed up before merchants are looked up, so a merchant with a
+    large share of all plans is one row per cluster in that join.
+    """
     multi = multi_node_components(components).select("component_id")
     cust = customer_components(components).join(multi, "component_id", "left_semi")
-    merch = broadcast_if_small(merchant_components(components))
-    return (plans.select("plan_id", "customer_id", "merchant_id", "order_amount_usd")
-            .join(cust, "customer_id")
-            .join(merch, "merchant_id", "left")
-            .withColumn("internal", F.coalesce(F.col("merchant_component") == F.col("component_id"),
-                                               F.lit(False))))
+    return (plans.select("customer_id", "merchant_id", "order_amount_usd").join(cust, "customer_id")
+            .groupBy("component_id", "merchant_id")
+            .agg(F.count(F.lit(1)).alias("plans"), F.sum("order_amount_usd").alias("amount"))
+            .join(merchant_components(components).withColumn("own", F.lit(True)), ["component_id", "merchant_id"], "left")
+            .withColumn("internal", F.coalesce("own", F.lit(False))))
 
 
 def _concentration_counts(components: DataFrame, plans: DataFrame) -> DataFrame:
-    return (_member_plans(components, plans).groupBy("component_id")
-            .agg(F.count(F.lit(1)).alias("cluster_plans"), F.count_if("internal").alias("internal_plans")))
+    return (_plans_by_merchant(components, plans).groupBy("component_id")
+            .agg(F.sum("plans").alias("cluster_plans"),
+                 F.sum(F.when(F.col("internal"), F.col("plans")).otherwise(0)).alias("internal_plans")))
 
 
 def cluster_concentration(components: DataFrame, plans: DataFrame) -> DataFrame:
@@ -154,10 +148,9 @@ def cluster_concentration(components: DataFrame, plans: DataFrame) -> DataFrame:
 
 def cluster_spend_concentration(components: DataFrame, plans: DataFrame) -> DataFrame:
     """Share of a cluster's order value spent at merchants in the same cluster (unrounded)."""
-    amounts = (_member_plans(components, plans).groupBy("component_id")
-               .agg(F.sum(F.when(F.col("internal"), F.col("order_amount_usd")).otherwise(F.lit(0.0)))
-                    .alias("internal_amount"),
-                    F.sum("order_amount_usd").alias("total_amount")))
+    amounts = (_plans_by_merchant(components, plans).groupBy("component_id")
+               .agg(F.sum(F.when(F.col("internal"), F.col("amount")).otherwise(F.lit(0.0))).alias("internal_amount"),
+                    F.sum("amount").alias("total_amount")))
     return (amounts.where(F.col("total_amount") > 0)
             .withColumn("spend_concentration", F.col("internal_amount") / F.col("total_amount")))
 

@@ -320,3 +320,36 @@ def roll_rates(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF) ->
     return counts.select("merchant_id", "month", "current_pairs", "rolled_to_default",
                          ratio_half_up("rolled_to_default", "current_pairs").alias("roll_rate"),
                          "defaulted_pairs", "cured", ratio_half_up("cured", "defaulted_pairs").alias("cure_rate"))
+
+
+def overdue_aging(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Unpaid overdue balance per merchant and bucket of days past due, without late fees."""
+    unpaid = F.coalesce(F.col("paid_date"), F.lit("")) == ""
+    due = ledger(installments.where(unpaid & ~F.col("status").eqNullSafe("paid")), as_of, where=F.col("is_matured"),
+                 matured_only=True)
+    days = F.date_diff(F.lit(as_of).cast("date"), F.col("due_date"))
+    bucket = (F.when(days <= 30, "0-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("over 90"))
+    return (due.select("plan_id", "amount_due_usd", bucket.alias("bucket"))
+            .join(plans.select("plan_id", "merchant_id", "customer_id"), "plan_id")
+            .groupBy("merchant_id", "bucket", "customer_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount_due_usd").alias("amount"))
+            .groupBy("merchant_id", "bucket")
+            .agg(F.sum("n").alias("overdue_installments"), F.count("customer_id").alias("customers"),
+                 F.sum("amount").alias("overdue_amount")))
+
+
+def merchant_profitability(merchants: DataFrame, plans: DataFrame, installments: DataFrame,
+                           as_of: str = AS_OF) -> DataFrame:
+    """Discount fees each merchant earns against what matured defaults of its customers leave unpaid."""
+    lost = (ledger(installments, as_of, where=F.col("is_matured") & F.col("is_defaulted"), matured_only=True)
+            .groupBy("plan_id")
+            .agg(F.sum(F.coalesce("amount_due_usd", F.lit(0.0)) - F.coalesce("paid_amount_usd", F.lit(0.0)))
+                 .alias("lost")))
+    sums = (plans.select("plan_id", "merchant_id", "order_amount_usd").join(lost, "plan_id", "left")
+            .groupBy("merchant_id").agg(F.sum("order_amount_usd").alias("ordered"), F.sum("lost").alias("lost")))
+    return (merchants.join(sums, "merchant_id", "left")
+            .withColumn("order_amount", F.coalesce("ordered", F.lit(0.0)))
+            .withColumn("discount_fees", F.col("order_amount") * F.col("mdr_bps") / 10000)
+            .withColumn("unpaid_default_amount", F.round(F.coalesce("lost", F.lit(0.0)), 2))
+            .select("merchant_id", "name", "order_amount", "discount_fees", "unpaid_default_amount",
+                    F.try_divide("unpaid_default_amount", "discount_fees").alias("loss_to_fee_ratio")))

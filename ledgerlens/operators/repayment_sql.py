@@ -284,3 +284,32 @@ SELECT merchant_id, month, cp AS current_pairs, r AS rolled_to_default, {half_up
        dp AS defaulted_pairs, cu AS cured, {half_up('cu', 'dp')} AS cure_rate
 FROM c
 """
+
+OVERDUE_AGING_SQL = """
+SELECT merchant_id,
+       CASE WHEN days <= 30 THEN '0-30' WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90'
+            ELSE 'over 90' END AS bucket,
+       count(*) AS overdue_installments, count(DISTINCT customer_id) AS customers,
+       sum(amount_due_usd) AS overdue_amount
+FROM (SELECT DISTINCT installment_id, plan_id, amount_due_usd,
+             date_diff('day', try_cast(due_date AS DATE), DATE '2026-07-01') AS days
+      FROM installments
+      WHERE coalesce(paid_date, '') = '' AND status <> 'paid') i JOIN plans USING (plan_id)
+WHERE days >= 0
+GROUP BY 1, 2
+"""
+
+MERCHANT_PROFITABILITY_SQL = """
+WITH lost AS (
+  SELECT plan_id, sum(amount_due_usd - coalesce(paid_amount_usd, 0)) AS lost
+  FROM (SELECT DISTINCT installment_id, plan_id, amount_due_usd, paid_amount_usd FROM installments
+        WHERE status IN ('late', 'missed', 'written_off') AND try_cast(due_date AS DATE) <= DATE '2026-07-01')
+  GROUP BY 1),
+sums AS (
+  SELECT m.merchant_id, any_value(m.name) AS name, coalesce(sum(order_amount_usd), 0) AS order_amount,
+         coalesce(sum(order_amount_usd), 0) * any_value(mdr_bps) / 10000 AS discount_fees,
+         round(coalesce(sum(lost), 0), 2) AS unpaid_default_amount
+  FROM merchants m LEFT JOIN plans p USING (merchant_id) LEFT JOIN lost USING (plan_id)
+  GROUP BY 1)
+SELECT *, unpaid_default_amount / nullif(discount_fees, 0) AS loss_to_fee_ratio FROM sums
+"""

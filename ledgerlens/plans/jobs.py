@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import collusion, identity, privacy, repayment
-from ledgerlens.operators.audit import AUDIT_COLUMNS, accepted_changes, audit_log, quarantine_reasons
+from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
 from ledgerlens.operators.changes import constraint_violations, normalize_table
 from ledgerlens.plans.storage import (append_new_ids, initial_state, merge_changes, read_current, visible,
                                       write_version)
 from ledgerlens.sources.schemas import AUDITED_TABLES, LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_csv_table, read_table
-from ledgerlens.streaming.audit_stream import DAY, with_action_date
+from ledgerlens.streaming.audit_stream import DAY, read_audit_table, with_action_date
 
 
 def _counts(spark: SparkSession, label: str, rows: list[tuple[str, int]]) -> DataFrame:
@@ -55,14 +55,15 @@ def write_layout(spark: SparkSession, plans: DataFrame, installments: DataFrame,
     """Store plans and installments bucketed and sorted by ``plan_id`` into the same buckets.
 
     Content is unchanged, repeated rows included.  Joins and plan-level
-    aggregates over the two stored tables then need no exchange.  Returns the
+    aggregates over the two stored tables then need no exchange.  Rows are dealt
+    by bucket first, so each bucket is one file.  Returns the
     catalog names of the two tables.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = {}
     for table, df in (("plans", plans), ("installments", installments)):
         name = _table_name(out_dir, table)
-        (df.write.mode("overwrite").bucketBy(n, "plan_id").sortBy("plan_id")
+        (df.repartition(n, "plan_id").write.mode("overwrite").bucketBy(n, "plan_id").sortBy("plan_id")
          .option("path", f"{out_dir}/{table}").saveAsTable(name))
         names[table] = name
     return names
@@ -165,7 +166,7 @@ def audit_capture_job(spark: SparkSession, changes: DataFrame, snapshots: dict[s
         if state is None:
             state = initial_state(snapshots[table])
         write_version(merge_changes(state, changes, table), base)
-    return spark.read.parquet(log_path).select(*AUDIT_COLUMNS)
+    return read_audit_table(spark, log_path)
 
 
 def current_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:

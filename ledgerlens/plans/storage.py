@@ -38,9 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def new_version() -> int:
-    """A version number that increases with wall-clock time."""
-    return time.time_ns()
+def new_version(spark: SparkSession, base: str) -> int:
+    """A version number above every logged one, whichever application wrote it."""
+    log = f"{base.rstrip('/')}/{VERSION_LOG}"
+    newest = spark.read.parquet(log).agg(F.max("version")).first()[0] if path_exists(spark, log) else 0
+    return max(time.time_ns(), (newest or 0) + 1)
 
 
 def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
@@ -50,7 +52,7 @@ def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
     the new version happens only once the new data is complete.
     """
     spark = df.sparkSession
-    version = new_version() if version is None else version
+    version = new_version(spark, base) if version is None else version
     path = f"{base.rstrip('/')}/v={version}_{time.time_ns()}"
     df.write.mode("overwrite").parquet(path)
     (spark.createDataFrame([(version, path)], "version long, path string")

@@ -65,10 +65,14 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not base and spark.sparkContext.getCheckpointDir():
+        # The context appends a folder of its own to the one that was set.
+        base = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not base:
         if not _is_local(spark):
             raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="ledgerlens-out-")
+        spark.conf.set(OUTPUT_DIR_CONF, f"{base}/ledgerlens-tables")
     return f"{base.rstrip('/')}/ledgerlens-tables"
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.audit import AUDIT_COLUMNS, audit_projection, off_hours_condition
-from ledgerlens.plans.storage import path_exists, append_new_ids
+from ledgerlens.plans.storage import append_new_ids, path_exists
+from ledgerlens.sources.schemas import PII_CHANGES
 from ledgerlens.streaming.feed import read_change_stream
 
 DAY = "action_date"
@@ -48,6 +49,9 @@ def audit_log_stream(spark: SparkSession, feed_path: str, sink_path: str, checkp
 
 
 def read_audit_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The stored audit rows; none if nothing has qualified yet."""
+    if not path_exists(spark, sink_path):
+        return audit_projection(spark.createDataFrame([], PII_CHANGES)).select(*AUDIT_COLUMNS)
     return spark.read.parquet(sink_path).select(*AUDIT_COLUMNS)
 
 
@@ -69,6 +73,8 @@ def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, re
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = with_action_date(batch)
         append_new_ids(rows, store_path, DAY)
+        if not path_exists(spark, store_path):
+            return  # no write to personal data so far
         days = rows.select(DAY).distinct()
         around = (days.select(F.explode(F.array(F.date_sub(DAY, 1), F.col(DAY), F.date_add(DAY, 1))).alias(DAY))
                   .distinct())

@@ -26,7 +26,7 @@ def snapshot_upsert_stream(spark: SparkSession, feed_path: str, snapshot: DataFr
         state = read_current(spark, state_base)
         if state is None:
             state = initial_state(snapshot)
-        write_version(merge_changes(state, batch, table), state_base, version=batch_id + 1)
+        write_version(merge_changes(state, batch, table), state_base)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -182,3 +182,39 @@ def test_load_from_csv_round_trips(spark, sf_dir, scratch):
         assert _same(CH.normalize_table(back, name), CH.normalize_table(raw, name)), name
     summary = {r.table_name: r.rows_read for r in jobs.load_raw_tables(spark, scratch, f"{scratch}/out", "csv").collect()}
     assert summary["installments"] == read_table(spark, sf_dir, "installments").count()
+
+
+def _feed(spark, folder, start, rows):
+    """Made-up changes of customer 1: ``(target_table, hour, email)`` with rising ids."""
+    image = {f.name: None for f in CUSTOMERS.fields}
+    data = [(start + i, dt.datetime(2026, 1, 5, hour), "ann", table, "UPDATE", 1,
+             {**image, "customer_id": 1, "email": email} if table == "customers" else None, None, None)
+            for i, (table, hour, email) in enumerate(rows)]
+    spark.createDataFrame(data, PII_CHANGES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_streams_without_qualifying_rows_return_none(spark, scratch):
+    feed = f"{scratch}/feed"
+    _feed(spark, feed, 1, [("plans", 12, None)])
+    audit_stream.audit_log_stream(spark, feed, f"{scratch}/a", f"{scratch}/ca", night_only=True).awaitTermination()
+    assert audit_stream.read_audit_table(spark, f"{scratch}/a").columns == A.AUDIT_COLUMNS
+    assert audit_stream.read_audit_table(spark, f"{scratch}/a").count() == 0
+    audit_stream.write_bursts_stream(spark, feed, f"{scratch}/b", f"{scratch}/r", f"{scratch}/cb").awaitTermination()
+    assert audit_stream.read_burst_windows(spark, f"{scratch}/r").count() == 0
+
+
+def test_snapshot_under_a_new_checkpoint_keeps_newer_changes(spark, scratch):
+    feed, base = f"{scratch}/feed", f"{scratch}/state"
+    customers = spark.createDataFrame([], CUSTOMERS)
+    for n, email in enumerate(["a@x", "b@x", "c@x"]):
+        _feed(spark, feed, n + 1, [("customers", 12, email)])
+        snapshot_stream.snapshot_upsert_stream(spark, feed, customers, base, f"{scratch}/c1").awaitTermination()
+    _feed(spark, feed, 9, [("customers", 13, "new@x")])
+    snapshot_stream.snapshot_upsert_stream(spark, feed, customers, base, f"{scratch}/c2").awaitTermination()
+    assert [r.email for r in snapshot_stream.read_snapshot(spark, base).collect()] == ["new@x"]
+
+
+def test_layout_writes_one_file_per_bucket(spark, sf_dir, scratch):
+    plans, installments = (read_table(spark, sf_dir, n).repartition(6) for n in ("plans", "installments"))
+    jobs.write_layout(spark, plans, installments, scratch, buckets=4)
+    assert len([f for f in os.listdir(f"{scratch}/plans") if f.endswith(".parquet")]) <= 4

@@ -190,3 +190,8 @@ def test_ticket_coverage(spark):
     ], ACCESS_TICKETS)
     got = sorted(r.id for r in A.unticketed_writes(A.audit_log(feed), tickets).collect())
     assert got == [2, 3, 4]
+
+
+def test_ticket_usage(world):
+    folder, t = world
+    assert_matches_sql(A.ticket_usage(t["pii_changes"], t["access_tickets"]), folder, AS.TICKET_USAGE_SQL, ["ticket_id"])

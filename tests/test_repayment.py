@@ -34,6 +34,10 @@ CASES = [
     ("matured_merchant_delinquency",
      lambda t: R.matured_merchant_delinquency(t["merchants"], t["plans"], t["installments"]),
      S.MATURED_MERCHANT_DELINQUENCY_SQL, ["merchant_id"]),
+    ("overdue_aging", lambda t: R.overdue_aging(t["plans"], t["installments"]), S.OVERDUE_AGING_SQL,
+     ["merchant_id", "bucket"]),
+    ("merchant_profitability", lambda t: R.merchant_profitability(t["merchants"], t["plans"], t["installments"]),
+     S.MERCHANT_PROFITABILITY_SQL, ["merchant_id"]),
     ("plan_maturity", lambda t: R.plan_maturity(t["installments"]), S.PLAN_MATURITY_SQL, ["plan_id"]),
     ("cohort_delinquency", lambda t: R.cohort_delinquency(t["plans"], t["installments"]),
      S.COHORT_DELINQUENCY_SQL, ["cohort_month"]),
