@@ -107,7 +107,7 @@ def ticket_usage(changes: DataFrame, tickets: DataFrame) -> DataFrame:
             .withColumn("day", F.explode(F.sequence(
                 _day_numbers(F.col("valid_from")),
                 _day_numbers(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))))
-    dated = (changes.where(F.col("target_table").isin(*AUDITED_TABLES) & F.col("operation").isin("INSERT", "UPDATE", "DELETE"))
+    dated = (changes.where(audited_changes(changes))
              .dropDuplicates(["change_id"])
              .select("actor", "target_table", "record_id", F.col("changed_at").alias("action_timestamp"))
              .withColumn("day", _day_numbers(F.col("action_timestamp"))))
