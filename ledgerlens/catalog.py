@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, changes, collusion, identity, privacy, repayment
+from ledgerlens.operators import audit, cases, changes, collusion, identity, privacy, repayment
 from ledgerlens.plans import jobs
 from ledgerlens.session import checkpoint_dir, dataset_output_dir
 from ledgerlens.sources.schemas import LEDGER_AND_PARTY_TABLES
@@ -45,7 +45,7 @@ def _components(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def _graph(spark: SparkSession, data_dir: str):
     """Nodes and the identifier table, materialised once because several joins read it."""
     customers, merchants, instruments = _t(spark, data_dir, "customers", "merchants", "payment_instruments")
-    ids = identity.cut_lineage(identity.raw_identifiers(customers, merchants, instruments))
+    ids = identity.cut_lineage(identity.node_identifiers(customers, merchants, instruments))
     return identity.identity_nodes(customers, merchants), ids
 
 
@@ -127,8 +127,7 @@ def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def node_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.node_identifiers(
-        identity.raw_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments")))
+    return identity.node_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments"))
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,7 @@ def true_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.hub_identifiers(
-        identity.raw_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments")))
+        identity.node_identifiers(*_t(spark, data_dir, "customers", "merchants", "payment_instruments")))
 
 
 def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +242,31 @@ def collusion_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.collusion_case_job(spark, tables, _out(spark, data_dir, "collusion_case_job"))
 
 
+def merchant_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cases.merchant_exposure(_components(spark, data_dir), *_t(spark, data_dir, "plans", "installments"))
+
+
+def case_file_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers, plans, installments = _t(spark, data_dir, "customers", "plans", "installments")
+    components = _components(spark, data_dir)
+    return cases.case_file_backtest(collusion.cluster_case_file(components, plans, installments), components, customers)
+
+
+def coordinated_bust_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cases.coordinated_bust_outs(_components(spark, data_dir), *_t(spark, data_dir, "plans", "installments"))
+
+
+def case_evidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = dict(zip(LEDGER_AND_PARTY_TABLES, _t(spark, data_dir, *LEDGER_AND_PARTY_TABLES)))
+    return jobs.case_evidence_job(spark, tables, _out(spark, data_dir, "case_evidence_job"))
+
+
+def case_file_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = dict(zip(LEDGER_AND_PARTY_TABLES, _t(spark, data_dir, *LEDGER_AND_PARTY_TABLES)))
+    return jobs.case_file_refresh_job(spark, tables, read_table(spark, data_dir, "pii_changes"),
+                                      _out(spark, data_dir, "case_file_refresh_job"))
+
+
 # ---- tables ----------------------------------------------------------------
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

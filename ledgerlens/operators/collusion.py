@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import AS_OF, ratio_half_up
+from ledgerlens.functions.lineage import cut_lineage
 from ledgerlens.functions.ranking import distributed_rank
 from ledgerlens.operators.identity import component_sizes
 from ledgerlens.operators.ledger import ledger, plan_counts
@@ -210,7 +211,8 @@ CASE_FILE_COLUMNS = ["component_id", "cluster_size", "concentration_metric", "se
 
 
 def _case_file_rows(metrics: DataFrame) -> DataFrame:
-    return distributed_rank(metrics, "score_cents").select(
+    # Ranking and the final rows both read the metrics; stored, the ledger is summed up once.
+    return distributed_rank(cut_lineage(metrics), "score_cents").select(
         "component_id", "cluster_size",
         ratio_half_up("a1", "b1").alias("concentration_metric"),
         ratio_half_up("a2", "b2").alias("seasoned_delinquency_rate"),

@@ -16,7 +16,7 @@ SELECT merchant_id FROM ({MERCHANT_DELINQUENCY_SQL}) ORDER BY seasoned_rate DESC
 """
 
 # Clusters, ledger counts per plan and the cluster split by node type.
-_BASE = f"""
+CASE_FILE_CTE = f"""
 WITH RECURSIVE {GRAPH_CTE}, {components_sql(10)}, {LEDGER_CTE},
 pc AS (
   SELECT plan_id, count(*) AS n, count(*) FILTER (WHERE matured) AS m,
@@ -90,7 +90,7 @@ FROM c
 """
 
 MERCHANT_COLLUSION_SQL = f"""
-{_BASE},
+{CASE_FILE_CTE},
 t AS ({RISKIEST_MERCHANT_SQL}),
 mem AS (SELECT customer_id, component_id FROM cc
         WHERE component_id IN (SELECT merchant_component FROM mc WHERE merchant_id = (SELECT merchant_id FROM t))),
@@ -106,7 +106,7 @@ WHERE cn.plans_at >= 0.5 * cn.total_plans
 """
 
 ALL_MERCHANT_COLLUSION_SQL = f"""
-{_BASE},
+{CASE_FILE_CTE},
 tot AS (SELECT customer_id, count(*) AS total_plans FROM plans GROUP BY 1),
 pm AS (SELECT customer_id, merchant_id, count(*) AS plans_at FROM plans GROUP BY 1, 2),
 pairs AS (
@@ -124,30 +124,30 @@ WHERE x.plans_at >= 0.5 * x.total_plans
 """
 
 CLUSTER_CONCENTRATION_SQL = f"""
-{_BASE}
+{CASE_FILE_CTE}
 SELECT component_id, {half_up('a1', 'b1')} AS intra_cluster_order_concentration FROM conc
 """
 
 CLUSTER_SPEND_CONCENTRATION_SQL = f"""
-{_BASE}
+{CASE_FILE_CTE}
 SELECT component_id, internal_amount::DOUBLE AS internal_amount, total_amount::DOUBLE AS total_amount,
        internal_amount::DOUBLE / total_amount AS spend_concentration
 FROM conc WHERE total_amount > 0
 """
 
 CLUSTER_DELINQUENCY_SQL = f"""
-{_BASE}
+{CASE_FILE_CTE}
 SELECT component_id, {half_up('a2', 'b2')} AS seasoned_default_rate FROM dl
 """
 
 CLUSTER_CASE_FILE_SQL = f"""
-{_BASE}
+{CASE_FILE_CTE}
 SELECT component_id, cluster_size, concentration_metric, seasoned_delinquency_rate, severity_score, rank
 FROM ranked
 """
 
 CLUSTER_LOSS_EXPOSURE_SQL = f"""
-{_BASE},
+{CASE_FILE_CTE},
 credit AS (
   SELECT cc.component_id, count(*) AS num_customers, coalesce(sum(c.credit_limit_usd), 0) AS total_credit_limit
   FROM cc LEFT JOIN customers c USING (customer_id)
@@ -166,7 +166,7 @@ FROM sizes s LEFT JOIN credit c USING (component_id) LEFT JOIN unpaid u USING (c
 """
 
 TRIAGE_QUEUE_SQL = f"""
-{_BASE},
+{CASE_FILE_CTE},
 cleared AS (
   SELECT DISTINCT comp.component_id FROM cleared_parties cp JOIN comp
     ON comp.node_type = cp.node_type AND comp.node_id = cp.node_id
@@ -179,7 +179,7 @@ ORDER BY rank, component_id LIMIT 20
 """
 
 CLUSTER_DEFAULT_TIMING_SQL = f"""
-{_BASE},
+{CASE_FILE_CTE},
 r AS (
   SELECT p.customer_id, l.due_date, l.installment_id, l.dflt,
          row_number() OVER (PARTITION BY p.customer_id ORDER BY l.due_date, l.installment_id) AS pos

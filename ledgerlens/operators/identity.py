@@ -33,8 +33,8 @@ SALT_CHUNK = 10_000
 
 MAX_HOPS = 10
 
-# Most hot identifiers (more than one chunk of holders) joined through a broadcast.
-HOT_IDENTIFIER_ROWS = 1_000_000
+# Parts that the holders of any identifier are dealt to before its keys are looked up.
+IDENTIFIER_PARTS = 256
 
 # Label-propagation rounds between reliable checkpoints.
 CHECKPOINT_EVERY = 2
@@ -52,17 +52,17 @@ def _pairs(*pairs: tuple[str, str]):
                                for t, c in pairs]))
 
 
-def raw_identifiers(customers: DataFrame, merchants: DataFrame, instruments: DataFrame,
-                    id_types: tuple[str, ...] = ID_TYPES, extra: DataFrame | None = None) -> DataFrame:
-    """One row per node and distinct non-blank identifier it holds, with the raw value.
+def node_identifiers(customers: DataFrame, merchants: DataFrame, instruments: DataFrame,
+                     id_types: tuple[str, ...] = ID_TYPES, extra: DataFrame | None = None) -> DataFrame:
+    """One row per node and distinct non-blank identifier it holds, as a SHA-256 hex digest.
 
-    Returns ``node_type, node_id, node_uid, id_type, id_value``.  Instruments of
+    Returns ``node_type, node_id, node_uid, id_type, id_value_hash``.  Instruments of
     customers missing from ``customers`` are ignored, so they cannot add a
     phantom node.  ``extra`` adds identifier types kept elsewhere (a phone, a
     device or an IP address): rows of ``node_type, node_id, id_type, id_value``
     for known customers or merchants; name their types in ``id_types`` too.
-    The raw values are personal data: keep this frame inside a job and publish
-    :func:`node_identifiers` instead.
+    Values are hashed here, before anything is shuffled or checkpointed, so no
+    stored intermediate holds personal data; equal digests stand for equal values.
     """
     cust = customers.select(
         F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"),
@@ -88,15 +88,9 @@ def raw_identifiers(customers: DataFrame, merchants: DataFrame, instruments: Dat
                                            blank_to_null("id_value").alias("id_value"))
                               .join(known, ["node_type", "node_id"], "left_semi"))
     ids = ids.where(F.col("id_value").isNotNull() & F.col("id_type").isin(*id_types))
-    return (ids.dropDuplicates(["node_type", "node_id", "id_type", "id_value"])
-            .withColumn("node_uid", node_uid("node_type", "node_id"))
-            .select("node_type", "node_id", "node_uid", "id_type", "id_value"))
-
-
-def node_identifiers(identifiers: DataFrame) -> DataFrame:
-    """The identifier table with each value replaced by its SHA-256 hex digest."""
-    return identifiers.select("node_type", "node_id", "node_uid", "id_type",
-                              sha256_hex("id_value").alias("id_value_hash"))
+    return (ids.select("node_type", "node_id", node_uid("node_type", "node_id").alias("node_uid"), "id_type",
+                       sha256_hex("id_value").alias("id_value_hash"))
+            .dropDuplicates(["node_type", "node_id", "id_type", "id_value_hash"]))
 
 
 def identifier_degrees(identifiers: DataFrame) -> DataFrame:
@@ -104,7 +98,7 @@ def identifier_degrees(identifiers: DataFrame) -> DataFrame:
 
     A plain aggregate: its map-side partial counts absorb a hot identifier.
     """
-    return (identifiers.groupBy("id_type", "id_value")
+    return (identifiers.groupBy("id_type", "id_value_hash")
             .agg(F.count(F.lit(1)).alias("node_count"),
                  F.count_if(F.col("node_type") == "customer").alias("num_customers"),
                  F.count_if(F.col("node_type") == "merchant").alias("num_merchants")))
@@ -114,31 +108,22 @@ def hub_identifiers(identifiers: DataFrame, min_nodes: int = 25) -> DataFrame:
     """Identifier values held by at least ``min_nodes`` distinct nodes, hashed."""
     return (identifier_degrees(identifiers)
             .where(F.col("node_count") >= F.lit(min_nodes))
-            .select("id_type", sha256_hex("id_value").alias("id_value_hash"),
+            .select("id_type", "id_value_hash",
                     "node_count", "num_customers", "num_merchants"))
 
 
-def attach_identifier_keys(identifiers: DataFrame, keyed: DataFrame,
-                           hot_rows: int = HOT_IDENTIFIER_ROWS) -> DataFrame:
-    """Join identifier rows to their per-identifier keys, splitting hot identifiers off.
+def attach_to_identifiers(identifiers: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Join identifier rows to ``keyed``, which has one row per identifier.
 
-    ``keyed`` has one row per identifier with ``nsalt``; identifiers with
-    ``nsalt > 1`` hold more than one chunk of nodes.  There are at most
-    (memberships / chunk) of them, so when their count is within ``hot_rows``
-    their rows are joined map-side against a broadcast copy and kept out of
-    the shuffle join that handles the rest; no partition then receives a whole
-    hub.  Past that bound the plain join remains, and adaptive execution
-    splits skewed partitions.
+    The holders of every identifier are dealt to ``IDENTIFIER_PARTS`` parts.
+    ``keyed`` is first joined to the parts that exist, at most that many rows
+    per identifier, and then to the holders by identifier and part, so no task
+    receives all holders of a hub.
     """
-    keys = ["id_type", "id_value"]
-    hot = keyed.where(F.col("nsalt") > 1)
-    if hot.limit(hot_rows + 1).count() > hot_rows:
-        return identifiers.join(keyed, keys)
-    hot_b = F.broadcast(hot)
-    hot_part = identifiers.join(hot_b, keys)
-    cold_part = (identifiers.join(hot_b.select(*keys), keys, "left_anti")
-                 .join(keyed.where(F.col("nsalt") == 1), keys))
-    return hot_part.unionByName(cold_part)
+    keys = ["id_type", "id_value_hash"]
+    dealt = identifiers.withColumn("part", F.pmod(F.xxhash64("node_uid"), F.lit(IDENTIFIER_PARTS)))
+    parts = dealt.select(*keys, "part").distinct().join(keyed, keys)
+    return dealt.join(parts, [*keys, "part"]).drop("part")
 
 
 def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None = None,
@@ -157,8 +142,8 @@ def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None
     keyed = cut_lineage(degrees
                         .withColumn("ident", F.monotonically_increasing_id())
                         .withColumn("nsalt", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int"))
-                        .select("id_type", "id_value", "ident", "nsalt"))
-    members = (attach_identifier_keys(identifiers.select("node_uid", "id_type", "id_value"), keyed)
+                        .select("id_type", "id_value_hash", "ident", "nsalt"))
+    members = (attach_to_identifiers(identifiers.select("node_uid", "id_type", "id_value_hash"), keyed)
                .select("node_uid", "ident", "nsalt",
                        F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int").alias("salt")))
     return cut_lineage(members.repartition("node_uid"))
@@ -180,9 +165,8 @@ def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
     labels, so the next round only has to push the labels of nodes that just
     changed: through each identifier they hold (its smallest changed label)
     to every holder of that identifier.  A second copy of the memberships,
-    partitioned by ``(ident, salt)``, is joined without reshuffling it, so a
-    round's shuffles are proportional to the changed nodes and their fan-out,
-    not to the whole graph.  Labels are checkpointed every
+    partitioned by ``(ident, salt)``, hands the offers on, so a round's
+    aggregates are proportional to the changed nodes and their fan-out.  Labels are checkpointed every
     ``checkpoint_every`` rounds.  Returns ``node_uid, label`` for nodes holding
     a linking identifier.
     """
@@ -246,16 +230,16 @@ def identity_components(customers: DataFrame, merchants: DataFrame, instruments:
     cap of 10, a chain longer than 10 links can carry several labels.
     """
     nodes = identity_nodes(customers, merchants)
-    ids = cut_lineage(raw_identifiers(customers, merchants, instruments))
+    ids = cut_lineage(node_identifiers(customers, merchants, instruments))
     return components_from_identifiers(nodes, ids, max_hops, max_identifier_degree, chunk)
 
 
 def _salted_members(identifiers: DataFrame, chunk: int) -> DataFrame:
     """Identifier rows with ``nsalt`` and ``salt`` for pair-producing self-joins."""
-    keyed = (identifiers.groupBy("id_type", "id_value").agg(F.count(F.lit(1)).alias("node_count"))
+    keyed = (identifiers.groupBy("id_type", "id_value_hash").agg(F.count(F.lit(1)).alias("node_count"))
              .where(F.col("node_count") >= 2)
-             .select("id_type", "id_value", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int").alias("nsalt")))
-    return (attach_identifier_keys(identifiers, keyed)
+             .select("id_type", "id_value_hash", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int").alias("nsalt")))
+    return (attach_to_identifiers(identifiers, keyed)
             .withColumn("salt", F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int")))
 
 
@@ -266,13 +250,13 @@ def linked_pairs(identifiers: DataFrame, chunk: int = SALT_CHUNK) -> DataFrame:
     salted self-join spreads it over ``nsalt`` tasks instead of one.
     """
     m = _salted_members(identifiers, chunk)
-    src = m.select("id_type", "id_value", "salt",
+    src = m.select("id_type", "id_value_hash", "salt",
                    F.col("node_type").alias("source_type"), F.col("node_id").alias("source_id"),
                    F.col("node_uid").alias("source_uid"))
-    dst = _explode_salts(m.select("id_type", "id_value", "nsalt",
+    dst = _explode_salts(m.select("id_type", "id_value_hash", "nsalt",
                                   F.col("node_type").alias("target_type"), F.col("node_id").alias("target_id"),
                                   F.col("node_uid").alias("target_uid")))
-    return (src.join(dst, ["id_type", "id_value", "salt"])
+    return (src.join(dst, ["id_type", "id_value_hash", "salt"])
             .where(F.col("source_uid") != F.col("target_uid"))
             .select("source_type", "source_id", "source_uid", "target_type", "target_id", "target_uid",
                     "id_type"))

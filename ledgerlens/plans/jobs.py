@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import collusion, identity, privacy, repayment
+from ledgerlens.operators import cases, collusion, identity, privacy, repayment
 from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
-from ledgerlens.operators.changes import constraint_violations, normalize_table
+from ledgerlens.operators.changes import apply_changes, constraint_violations, normalize_table
 from ledgerlens.plans.storage import (append_new_ids, initial_state, merge_changes, read_current, visible,
                                       write_version)
 from ledgerlens.sources.schemas import AUDITED_TABLES, LEDGER_AND_PARTY_TABLES
@@ -136,10 +136,43 @@ def collusion_case_job(spark: SparkSession, tables: dict[str, DataFrame], out_di
     return spark.read.parquet(write_version(case_file, f"{out_dir}/cluster_case_file"))
 
 
+def case_evidence_job(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Cases, their members with masked personal data, and the hashed identifiers members share, all stored.
+
+    Returns the stored members.
+    """
+    party = tables["customers"], tables["merchants"], tables["payment_instruments"]
+    ids = identity.cut_lineage(identity.node_identifiers(*party))
+    comp = identity.cut_lineage(identity.components_from_identifiers(identity.identity_nodes(*party[:2]), ids))
+    case_file = collusion.cluster_case_file(comp, tables["plans"], tables["installments"])
+    stored = spark.read.parquet(write_version(case_file, f"{out_dir}/cases"))
+    write_version(cases.shared_identifiers(ids, comp), f"{out_dir}/shared_identifiers")
+    members = cases.case_members(stored, comp, ids, *party[:2])
+    return spark.read.parquet(write_version(members, f"{out_dir}/members"))
+
+
+def case_file_refresh_job(spark: SparkSession, tables: dict[str, DataFrame], changes: DataFrame,
+                          out_dir: str) -> DataFrame:
+    """Apply the change feed, score all clusters anew and report which cases are new, gone or moved.
+
+    The changed party tables and the new case file are stored under
+    ``out_dir``; ``tables`` stay as they are, so a second run gives the same.
+    """
+    def case_file(party: dict[str, DataFrame]) -> DataFrame:
+        comp = identity.cut_lineage(identity.identity_components(*[party[n] for n in AUDITED_TABLES]))
+        return collusion.cluster_case_file(comp, tables["plans"], tables["installments"])
+
+    changed = {n: spark.read.parquet(write_version(apply_changes(tables[n], changes, n), f"{out_dir}/{n}"))
+               for n in AUDITED_TABLES}
+    new = spark.read.parquet(write_version(case_file(changed), f"{out_dir}/cluster_case_file"))
+    moved = cases.compare_case_files(case_file(tables), new)
+    return spark.read.parquet(write_version(moved, f"{out_dir}/case_changes"))
+
+
 def cluster_review_pack(spark: SparkSession, customers: DataFrame, merchants: DataFrame, instruments: DataFrame,
                         out_dir: str) -> DataFrame:
     """Members and links of the largest cluster, without personal data, stored for drawing."""
-    ids = identity.raw_identifiers(customers, merchants, instruments)
+    ids = identity.node_identifiers(customers, merchants, instruments)
     comp = identity.cut_lineage(identity.components_from_identifiers(identity.identity_nodes(customers, merchants),
                                                                      ids))
     members = identity.component_members(comp, component_id=identity.largest_component(comp))

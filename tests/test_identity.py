@@ -11,7 +11,7 @@ from compare import assert_matches_sql
 
 def _graph(spark, folder):
     c, m, i = (read_table(spark, folder, n) for n in ("customers", "merchants", "payment_instruments"))
-    return c, m, i, G.identity_nodes(c, m), G.raw_identifiers(c, m, i)
+    return c, m, i, G.identity_nodes(c, m), G.node_identifiers(c, m, i)
 
 
 @pytest.fixture(scope="module", params=["sf_dir", "odd_dir"])
@@ -27,7 +27,7 @@ def test_nodes(graph):
 
 def test_node_identifiers_are_hashed(graph):
     folder, (c, m, i, nodes, ids) = graph
-    assert_matches_sql(G.node_identifiers(ids), folder, S.NODE_IDENTIFIERS_SQL,
+    assert_matches_sql(ids, folder, S.NODE_IDENTIFIERS_SQL,
                        ["node_uid", "id_type", "id_value_hash"])
 
 
@@ -133,7 +133,7 @@ def test_hub_identifiers_and_exclusion(spark):
                            + [(100, "pair@x.test", "p1"), (101, "pair@x.test", "p2")])
     merchants = _merchants(spark, [])
     instruments = _instruments(spark, [])
-    ids = G.raw_identifiers(customers, merchants, instruments)
+    ids = G.node_identifiers(customers, merchants, instruments)
     hubs = G.hub_identifiers(ids, min_nodes=25).collect()
     assert [(h.id_type, h.node_count, h.num_customers, h.num_merchants) for h in hubs] == [("email", 30, 30, 0)]
     comp = _components(spark, customers, merchants, instruments, max_identifier_degree=25)
@@ -147,7 +147,7 @@ def test_members_edges_and_selection(spark):
     merchants = _merchants(spark, [(7, "m@x.test", "t2", "f7"), (8, "n@x.test", "t8", "f8")])
     instruments = _instruments(spark, [])
     comp = G.identity_components(customers, merchants, instruments)
-    ids = G.raw_identifiers(customers, merchants, instruments)
+    ids = G.node_identifiers(customers, merchants, instruments)
     members = G.component_members(comp, merchant_id=7)
     assert sorted((r.node_uid, r.label) for r in members.collect()) == [
         ("c_1", "Customer 1"), ("c_2", "Customer 2"), ("m_7", "Merchant 7")]
@@ -165,7 +165,7 @@ def test_reachable_depths_and_unknown_roots(spark):
     merchants = _merchants(spark, [])
     instruments = _instruments(spark, [])
     nodes = G.identity_nodes(customers, merchants)
-    ids = G.raw_identifiers(customers, merchants, instruments)
+    ids = G.node_identifiers(customers, merchants, instruments)
     got = sorted(tuple(r) for r in G.reachable_nodes(nodes, ids, ["c_1", "c_404"], max_hops=2).collect())
     assert got == [("c_1", "c_1", 0), ("c_1", "c_2", 1), ("c_1", "c_3", 2)]
 
@@ -178,6 +178,6 @@ def test_extra_identifier_types_link_nodes(spark):
     phones = spark.createDataFrame([("customer", 1, "phone", "+1-555-0100"), ("customer", 2, "phone", "+1-555-0100"),
                                     ("customer", 99, "phone", "+1-555-0199"), ("customer", 3, "phone", "+1-555-0199")],
                                    "node_type string, node_id long, id_type string, id_value string")
-    ids = G.raw_identifiers(customers, merchants, instruments, id_types=G.ID_TYPES + ("phone",), extra=phones)
+    ids = G.node_identifiers(customers, merchants, instruments, id_types=G.ID_TYPES + ("phone",), extra=phones)
     comp = G.components_from_identifiers(G.identity_nodes(customers, merchants), ids)
     assert {r.node_uid: r.component_id for r in comp.collect()} == {"c_1": "c_1", "c_2": "c_1", "c_3": "c_3"}
