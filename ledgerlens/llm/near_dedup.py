@@ -8,19 +8,21 @@ band are candidates.  The share of equal registers, corrected for chance
 collisions, discards hopeless pairs of large sets; every other pair is
 confirmed on the full shingle sets.
 
-A band shared by many sets never yields all its pairs.  Its members are first
-compared with one pivot, the one that shares most bands with others and so lies
-in the middle of its group.  What that links is one component, and only members
-outside the band's largest component become further pivots, which only meet
-members of other components.  A member that served as a pivot is done.  The
-number of pivots grows from round to round until no band joins two components
-any more, so no pair that could add a link is left out.
+A band shared by many sets never yields all its pairs.  Its members are compared
+with one pivot, the one that shares most bands with others and so lies in the
+middle of its group.  What the pivot links is one component.  For the rest, only
+the shingles in which a set differs from the pivot matter: if X isn't linked to
+the pivot, X and Y can only be similar enough when their differences overlap,
+and by how much follows from the sizes.  So the first few shingles of every
+difference, new ones before missing ones, lead to all pairs that could still add
+a link, and to hardly any others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ MANTISSA_BITS = 10
 # Expected share of unequal minima that fall on the same register.
 COLLISIONS = 0.17 / 2 ** MANTISSA_BITS
 KNOWN_WORDS = 500_000
+DIFFERENCE = "mark long, place int, short int, changed int, n int, key binary, root binary"
+ROUNDING = 1e-6
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,6 +117,49 @@ def estimated_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return max(0.0, ((a == b).mean() - COLLISIONS) / (1 - COLLISIONS))
 
 
+def _differences(batches: Iterator[pa.RecordBatch], size: int, similarity: int) -> Iterator[pa.RecordBatch]:
+    """Leading shingles of each set's difference from its pivot; rows are ``key, root, text, middle``.
+
+    Sets of m and n shingles are linked when they differ in at most c (m + n).
+    Let X differ from the pivot P in more than that.  If X and Y are linked,
+    their differences dX and dY from P then share more than
+    (dY - c Y + c P) / 2 shingles, and at least (dX - c X - c P) / (1 + c).
+    Two lists in one order that share k entries have one in common before
+    their last k - 1, so the others needn't be looked at.
+    """
+    c = (100 - similarity) / (100 + similarity)
+    full = lru_cache(64)(lambda t: shingles(t, size))
+    for batch in batches:
+        keys, roots, texts, middles = (x.to_pylist() for x in batch.columns)
+        for key, root, text, middle in zip(keys, roots, texts, middles):
+            own, other = shingles(text.encode(), size), full(middle.encode())
+            new = np.setdiff1d(own, other, assume_unique=True)
+            changed = np.concatenate([new, np.setdiff1d(other, own, assume_unique=True)])
+            n = len(changed)
+            short = n + 1 - max(1, math.ceil((n - c * len(own) + c * len(other)) / 2 - ROUNDING))
+            excess = n - c * (len(own) + len(other))
+            take = short if excess <= ROUNDING else max(short, n + 1 - max(1, math.ceil(excess / (1 + c) - ROUNDING)))
+            # The pivot goes into the hash, as only differences from the same one compare.
+            mark = _mix(changed[:take] + np.uint64(xxhash.xxh3_64_intdigest(middle)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mark.view(np.int64)), pa.array(np.arange(1, take + 1, dtype=np.int32)),
+                 *(pa.array(np.full(take, x, np.int32)) for x in (short, n, len(own))),
+                 pa.array([key] * take, pa.binary()), pa.array([root] * take, pa.binary())],
+                ["mark", "place", "short", "changed", "n", "key", "root"])
+
+
+def _overlapping(differences: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``a, b`` of separate components whose differences may overlap enough for a link."""
+    c = (100 - similarity) / (100 + similarity)
+    x, y = differences.alias("x"), differences.alias("y")
+    needed = (F.col("x.changed") + F.col("y.changed") - c * (F.col("x.n") + F.col("y.n"))) / 2 - ROUNDING
+    left = 1 + F.least(F.col("x.changed") - F.col("x.place"), F.col("y.changed") - F.col("y.place"))
+    return (x.join(y, (F.col("x.mark") == F.col("y.mark")) & (F.col("x.key") < F.col("y.key"))
+                   & (F.col("x.root") != F.col("y.root")) & (left >= needed)
+                   & ((F.col("x.place") <= F.col("x.short")) | (F.col("y.place") <= F.col("y.short"))))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+
+
 def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size: int = 5,
                 similarity: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
@@ -185,43 +232,34 @@ def near_copies(docs: DataFrame, text: str = "text", ident: str = "doc_id", size
                          & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
                    .select("key", "registers", "text"), "candidate-texts")
 
-    def labelled(member: DataFrame, roots: DataFrame | None) -> DataFrame:
-        if roots is None:
-            return member.withColumn("root", F.col("key"))
-        return (member.join(roots.select(F.col("a").alias("key"), "b"), "key", "left")
-                .select("band", "key", "company", F.coalesce("b", "key").alias("root")))
-
-    links, roots, slots = None, None, 1
-    member = labelled(member, roots)
-    while not member.isEmpty():
-        largest = (member.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-                   .groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest")))
-        outside = member.join(largest, "band").where("root != largest.root") if roots is not None else member
-        pivots = (outside.groupBy("band", F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)).alias("slot"))
-                  .agg(F.max(F.struct("company", "key", "root")).alias("p")).select("band", "p.key", "p.root"))
-        pivots = stored(pivots, "pivots")
-        pairs = (member.alias("m").join(pivots.alias("p"), "band").where("m.root != p.root")
-                 .select(F.least("m.key", "p.key").alias("a"), F.greatest("m.key", "p.key").alias("b")).distinct())
+    def confirmed(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("key").alias("a"), F.col("registers").alias("ra"), F.col("text").alias("ta"))
         right = texts.select(F.col("key").alias("b"), F.col("registers").alias("rb"), F.col("text").alias("tb"))
-        found = (pairs.join(left, "a").join(right, "b").select("a", "b", "ra", "rb", "ta", "tb")
-                 .mapInArrow(confirm, "a binary, b binary"))
-        found = stored(found, "links")
-        links = found if roots is None else found.unionByName(roots)
-        roots = connected(links)
-        rest = member.select("band", "key", "company").join(pivots.select("band", "key"), ["band", "key"], "left_anti")
-        rest = stored(labelled(rest, roots), "bands")
-        still = rest.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-        member, slots = stored(rest.join(still.select("band"), "band", "left_semi"), "bands"), slots * 4
+        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "ra", "rb", "ta", "tb")
+                      .mapInArrow(confirm, "a binary, b binary"), "links")
+
+    pivots = stored(member.groupBy("band").agg(F.max(F.struct("company", "key")).alias("p"))
+                    .select("band", F.col("p.key").alias("pivot")), "pivots")
+    member = member.join(pivots, "band").where("key != pivot").select("band", "pivot", "key")
+    links = confirmed(member.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct())
+    roots = connected(links)
+    member = stored(member.join(roots.select(F.col("a").alias("key"), "b"), "key", "left")
+                    .select("band", "pivot", "key", F.coalesce("b", "key").alias("root")), "bands")
+    still = member.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    apart = member.join(still.select("band"), "band", "left_semi").select("pivot", "key", "root").distinct()
+    differences = stored(
+        apart.join(texts.select("key", "text"), "key")
+        .join(texts.select(F.col("key").alias("pivot"), F.col("text").alias("middle")), "pivot")
+        .select("key", "root", "text", "middle")
+        .mapInArrow(partial(_differences, size=size, similarity=similarity), DIFFERENCE), "differences")
+    links = links.unionByName(confirmed(_overlapping(differences, similarity)))
+    roots = connected(links)
 
     owners = marks.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
-    if roots is not None:
-        owners = owners.join(roots.select(F.col("a").alias("key"), "b"), "key", "left").select(
-            "key", "least", F.coalesce("b", "key").alias("root"))
-        smallest = owners.groupBy("root").agg(F.min("least").alias("component_id"))
-        owners = owners.join(smallest, "root").select("key", "component_id")
-    else:
-        owners = owners.withColumnRenamed("least", "component_id")
+    owners = owners.join(roots.select(F.col("a").alias("key"), "b"), "key", "left").select(
+        "key", "least", F.coalesce("b", "key").alias("root"))
+    smallest = owners.groupBy("root").agg(F.min("least").alias("component_id"))
+    owners = owners.join(smallest, "root").select("key", "component_id")
     return (marks.select("doc_id", "n_shingles", "key").join(owners, "key", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

@@ -55,6 +55,21 @@ def test_near_copies_match_all_pairs(spark):
             i: (len(sets[i]), c, i == c) for i, c in want.items()}
 
 
+def test_near_copies_far_from_the_middle_of_their_group(spark):
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(25):
+        # Made-up edits of one text: enough to leave its group, but pairs of them share most.
+        edits = {rng.randrange(150): f"x{rng.random()}" for _ in range(rng.choice([2, 5, 7]))}
+        for _ in range(3):
+            own = edits | {rng.randrange(150): f"y{rng.random()}" for _ in range(rng.choice([0, 2, 4]))}
+            texts.append(" ".join(own.get(i, w) for i, w in enumerate(base)))
+    want = components({i: shingle_set(t, 3) for i, t in enumerate(texts)}, 85)
+    assert 3 < len(set(want.values())) < len(texts)
+    got = near_copies(_docs(spark, texts), size=3, similarity=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert near_copies(odd_docs).count() == odd_docs.count() and near_copies(no_docs).count() == 0
 
