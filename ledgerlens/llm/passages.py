@@ -81,7 +81,10 @@ def sampled_suffixes(data: np.ndarray, ends: np.ndarray, match: int) -> tuple[np
         new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         last = np.append(new[1:], len(at)) - 1
         found.append([at[new] + begin, windows[new] + begin, windows[last] + begin, _mix(h[at[new]])])
-    return tuple(np.concatenate(x) for x in zip(*found))
+    at, first, last, gram = (np.concatenate(x) for x in zip(*found))
+    # Windows on both sides of a slice's border may own the same gram: it is one suffix.
+    new, end = np.flatnonzero(np.diff(at, prepend=-1)), np.flatnonzero(np.diff(at, append=-1))
+    return at[new], first[new], last[end], gram[new]
 
 
 def _cuts(ordered: np.ndarray, shards: int) -> np.ndarray:

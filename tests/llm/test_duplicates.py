@@ -104,6 +104,16 @@ def test_repeated_passages_match_brute_force(spark):
                 assert r.kept_bytes == bytes(x for x, g in zip(data, gone) if not g)
 
 
+def test_long_unique_text_loses_only_its_repeats(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choices("abcdefgh", k=1_200_000))
+    text += text[5000:5300]  # made up, with one repeat
+    gone = repeats([text], 200)[0]
+    edges = [i for i, (a, b) in enumerate(zip([False, *gone], [*gone, False])) if a != b]
+    row = repeated_passages(_docs(spark, [text], 1)).first()
+    assert [x for span in row.removed for x in span] == edges and len(edges) == 4
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     got = repeated_passages(odd_docs)
     assert got.count() == odd_docs.count() and repeated_passages(no_docs).count() == 0
