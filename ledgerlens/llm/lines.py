@@ -1,10 +1,15 @@
 """Removing repeated runs of lines by winnowing.
 
-Every run of ``run`` lines selects the line with the least hash in it as its
-fingerprint.  Equal runs select the same line, so runs whose fingerprint occurs
-once can't repeat and are dropped before anything is shuffled for them.  The
-others are compared whole; runs that overlap join up, which extends a match in
-both directions as far as it goes.
+A run counts as text of its own if it has ``run`` lines or, with fewer lines,
+at least ``chars`` characters; shorter ones repeat by chance in any language.
+Every such run selects the line with the least hash in it as its fingerprint.
+Equal runs select the same line, so runs whose fingerprint occurs once can't
+repeat and are dropped before any place is sent for them.  The others are
+compared whole; runs that overlap join up, which extends a match in both
+directions as far as it goes.
+
+Blocks of documents merge equal fingerprints and equal runs before they ask for
+them, so the commonest line costs a shard one entry per block.
 """
 
 from __future__ import annotations
@@ -17,59 +22,135 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, messages, shard_count, stored,
+                                   text_blocks, unsqueeze, with_answers)
+from ledgerlens.llm.passages import _cuts
+
+CHARS = 20
+PLACE = ["last", "ident", "line"]
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * _ODD
+    return h ^ (h >> np.uint64(29))
+
+
+def _lines(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """``text, line, hash, characters`` of every line that holds text; space around it doesn't count."""
+    found = [(n, k, xxhash.xxh3_64_intdigest(x), len(x)) for n, t in enumerate(texts)
+             for k, x in enumerate(map(str.strip, t.split("\n"))) if x]
+    return tuple(np.array(c, kind) for c, kind in zip(zip(*found) if found else [()] * 4,
+                                                      (np.int64, np.int64, np.uint64, np.int64)))
+
+
+def _runs(lines: tuple[np.ndarray, ...], run: int, chars: int) -> tuple[np.ndarray, ...]:
+    """``first, size, selected, key`` of every run to compare; the first and the selected line are positions."""
+    text, _, h, length = lines
+    found = [[np.empty(0, np.int64)] * 3 + [np.empty(0, np.uint64)]]
+    for size in range(1, min(run, len(h)) + 1):
+        n = len(h) - size + 1
+        key, least, total = _mix(h[:n] + np.uint64(size)), np.arange(n), length[:n]
+        for k in range(1, size):
+            key, total = _mix(key + h[k:k + n]), total + length[k:k + n]
+            least = np.where(h[k:k + n] < h[least], np.arange(k, k + n), least)
+        first = np.flatnonzero((text[:n] == text[size - 1:]) & ((total >= chars) | (size == run)))
+        found.append([first, np.full(len(first), size), least[first], key[first]])
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _windows(text: str, run: int) -> Iterator[tuple[int, int, int]]:
-    """``first line, fingerprint, hash of the run`` for every run of lines that hold text."""
-    lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(x.strip()) for x in lines]
-    full = [i for i, x in enumerate(lines) if x.strip()]
-    for k in range(len(full) - run + 1):
-        own = [hashes[i] for i in full[k:k + run]]
-        yield full[k], min(own) - (1 << 63), xxhash.xxh3_64_intdigest(np.array(own, np.uint64).tobytes()) - (1 << 63)
+def _first_places(key: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys, each with the least of its places."""
+    order = np.lexsort([*place[::-1], key])
+    own = key[order]
+    first = order[np.concatenate([[True], own[1:] != own[:-1]])[:len(own)]]
+    return key[first], *(p[first] for p in place)
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", ident: str = "doc_id", run: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, text: str = "text", ident: str = "doc_id", run: int = 3,
+                   chars: int = CHARS) -> DataFrame:
     """Per row ``doc_id, n_lines, n_removed, text`` without later copies of repeated runs.
 
-    A run is ``run`` or more consecutive lines, not counting blank ones and
-    ignoring space around them.  The copy in the smallest id, and there the
-    first, stays.  A null text counts as empty; rows with null ids come after
-    all others; of rows that share an id, all count as one place.
+    A run is ``run`` or more consecutive lines, or fewer that have ``chars``
+    characters or more, not counting blank lines and ignoring space around
+    them.  The copy in the smallest id, and there the first, stays.  A null
+    text counts as empty; rows with null ids come after all others; of rows
+    that share an id, all count as one place.
     """
     rows = docs.select(F.col(ident).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("fingerprint", pa.int64()), ("run", pa.int64())])
+    blocks = text_blocks(rows, "text")
+    shards = shard_count(blocks)
 
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(i, *w) for i, t in zip(*(c.to_pylist() for c in batch.columns)) for w in _windows(t, run)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)],
-                                                 schema=schema)
-
-    runs = stored(rows.mapInArrow(winnow, "doc_id long, line int, fingerprint long, run long"), "line-runs")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line")
-    shared = runs.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    firsts = (runs.join(shared, "fingerprint", "left_semi").groupBy("run")
-              .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("run", "first"))
-    later = (runs.join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
-             .groupBy("doc_id").agg(F.collect_set("line").alias("starts")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_shard(block: int, key: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        cut = _cuts(key, shards)
+        return messages([message(s, block, key=key[cut[s]:cut[s + 1]],
+                                 **{name: c[cut[s]:cut[s + 1]] for name, c in columns.items()})
+                         for s in range(shards) if cut[s] < cut[s + 1]])
+
+    def places(own: pa.Table, lines: tuple[np.ndarray, ...], first: np.ndarray) -> list[np.ndarray]:
+        ids = own.column("doc_id")
+        at = lines[0][first]
+        return [ids.is_null().to_numpy()[at].astype(np.uint8), ids.fill_null(0).to_numpy()[at], lines[1][first]]
+
+    def ask_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for i, t, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                lines = t.split("\n")
-                full = [k for k, x in enumerate(lines) if x.strip()]
-                order = {k: n for n, k in enumerate(full)}
-                gone = {full[n] for s in starts or () if s in order
-                        for n in range(order[s], min(order[s] + run, len(full)))}
-                out.append({"doc_id": i, "n_lines": len(full), "n_removed": len(gone),
-                            "text": "\n".join(x for k, x in enumerate(lines) if k not in gone)})
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("doc_id", pa.int64()), ("n_lines", pa.int64()),
-                                                                    ("n_removed", pa.int64()), ("text", pa.string())]))
-
-    joined = rows.join(later.withColumnRenamed("doc_id", "at"), F.col("doc_id").eqNullSafe(F.col("at")), "left")
-    return (joined.select("doc_id", "text", "starts")
-            .mapInArrow(cut, "doc_id long, n_lines long, n_removed long, text string"))
+            for block, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                lines = _lines(unsqueeze(body.as_py()).column("text").to_pylist())
+                selected = np.unique(_runs(lines, run, chars)[2])
+                key, times = np.unique(lines[2][selected], return_counts=True)
+                yield from by_shard(block, key, times=times).to_batches()
+
+    def tell_fingerprints(shard: int, asked: list) -> list[dict]:
+        """Those a block asked for that occur more than once in the corpus."""
+        keys = [t.column("key").to_numpy() for _, t in asked]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        again = np.bincount(at, np.concatenate([t.column("times").to_numpy() for _, t in asked]))[at] > 1
+        return [message(shard, b, fingerprint=k[a])
+                for (b, _), k, a in zip(asked, keys, np.split(again, np.cumsum([len(k) for k in keys])[:-1]))]
+
+    def ask_runs(block: int, own: pa.Table, replies: list) -> pa.Table:
+        lines = _lines(own.column("text").to_pylist())
+        first, _, selected, key = _runs(lines, run, chars)
+        shared = np.concatenate([np.empty(0, np.uint64), *(r.column("fingerprint").to_numpy() for _, r in replies)])
+        keep = np.isin(lines[2][selected], shared)
+        key, *place = _first_places(key[keep], *places(own, lines, first[keep]))
+        return by_shard(block, key, **dict(zip(PLACE, place)))
+
+    def tell_runs(shard: int, asked: list) -> list[dict]:
+        """The first place in the corpus of every run a block asked for."""
+        distinct, *place = _first_places(*(np.concatenate([t.column(c).to_numpy() for _, t in asked])
+                                           for c in ("key", *PLACE)))
+        out = []
+        for b, t in asked:
+            at = np.searchsorted(distinct, t.column("key").to_numpy())
+            out.append(message(shard, b, key=distinct[at], **{name: p[at] for name, p in zip(PLACE, place)}))
+        return out
+
+    def cut(block: int, own: pa.Table, replies: list) -> pa.Table:
+        texts = own.column("text").to_pylist()
+        lines = _lines(texts)
+        first, size, _, key = _runs(lines, run, chars)
+        gone = np.zeros(len(lines[0]) + 1, np.int64)
+        if replies:
+            known, *place = (np.concatenate([r.column(c).to_numpy() for _, r in sorted(replies, key=lambda x: x[0])])
+                             for c in ("key", *PLACE))
+            at = np.searchsorted(known, key).clip(max=len(known) - 1)
+            elsewhere = np.any([p[at] != q for p, q in zip(place, places(own, lines, first))], axis=0)
+            later = np.flatnonzero((known[at] == key) & elsewhere)
+            np.add.at(gone, first[later], 1)
+            np.add.at(gone, first[later] + size[later], -1)
+        gone = np.cumsum(gone[:-1]) > 0
+        removed: dict[int, set[int]] = {}
+        for n, k in zip(lines[0][gone].tolist(), lines[1][gone].tolist()):
+            removed.setdefault(n, set()).add(k)
+        left = [t if n not in removed else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in removed[n])
+                for n, t in enumerate(texts)]
+        return pa.table({"doc_id": own.column("doc_id"), "text": pa.array(left, pa.string()),
+                         "n_lines": np.bincount(lines[0], minlength=len(texts)),
+                         "n_removed": np.bincount(lines[0][gone], minlength=len(texts))})
+
+    shared = stored(answer(blocks.select("block", "body").mapInArrow(ask_fingerprints, MESSAGE_SCHEMA),
+                           tell_fingerprints), "fingerprints")
+    firsts = answer(with_answers(blocks, shared, ask_runs, MESSAGE_SCHEMA), tell_runs)
+    return (with_answers(blocks, firsts, cut, extended(rows.schema, "n_lines long, n_removed long"))
+            .select("doc_id", "n_lines", "n_removed", "text"))

@@ -68,7 +68,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without runs of three or more lines that an earlier place has."""
+    """Documents without long lines, or runs of three or more lines, that an earlier place has."""
     return lines.repeated_lines(_texts(spark, data_dir))
 
 

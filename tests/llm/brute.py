@@ -44,13 +44,16 @@ def repeats(texts, match):
     return out
 
 
-def later_runs(docs, run):
-    """Lines that lie in a run of ``run`` lines which an earlier place has."""
+def later_runs(docs, run, chars=10 ** 9):
+    """Lines in a run of ``run`` lines, or of fewer with ``chars`` characters, which an earlier place has."""
     first, gone = {}, defaultdict(set)
     for i, t in sorted(docs):
         full = [(k, x.strip()) for k, x in enumerate((t or "").split("\n")) if x.strip()]
-        for n in range(len(full) - run + 1):
-            key = tuple(x for _, x in full[n:n + run])
-            if first.setdefault(key, (i, n)) != (i, n):
-                gone[i] |= {k for k, _ in full[n:n + run]}
+        for size in range(1, run + 1):
+            for n in range(len(full) - size + 1):
+                key = tuple(x for _, x in full[n:n + size])
+                if size < run and sum(map(len, key)) < chars:
+                    continue
+                if first.setdefault(key, (i, n)) != (i, n):
+                    gone[i] |= {k for k, _ in full[n:n + size]}
     return gone

@@ -128,3 +128,13 @@ def test_repeated_lines_match_brute_force(spark, odd_docs, no_docs):
         assert r.text == "\n".join(x for k, x in enumerate(texts[r.doc_id].split("\n")) if k not in want[r.doc_id])
         assert r.n_removed == len(want[r.doc_id])
     assert repeated_lines(odd_docs).count() == odd_docs.count() and repeated_lines(no_docs).count() == 0
+
+
+def test_long_lines_repeat_alone_or_in_pairs(spark):
+    rng = random.Random(5)
+    pool = ["a", "b c", "ten chars.", "eleven char", " a line of more than twenty characters", ""]
+    texts = ["\n".join(rng.choice([*pool, f"only {rng.random()}"]) for _ in range(rng.randrange(7))) for _ in range(60)]
+    want = later_runs(list(enumerate(texts)), 3, 20)
+    for r in repeated_lines(_docs(spark, texts)).collect():
+        assert r.text == "\n".join(x for k, x in enumerate(texts[r.doc_id].split("\n")) if k not in want[r.doc_id])
+        assert r.n_removed == len(want[r.doc_id])
