@@ -23,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of identical texts."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    """One document of each group of identical texts, also where rows share an id or have none."""
+    kept = exact_dedup.mark_copies(docs).where("kept")
+    # Grouped by the digest's bytes, not its text: the join's partitions stay free to be split when one is large.
+    return kept.withColumn("digest", F.unhex("text_sha256")).dropDuplicates(["digest"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
