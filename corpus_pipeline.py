@@ -30,9 +30,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    kept = near_dedup.near_copies(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    The smallest id stays.  Rows are told apart by a number of their own, as ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_dedup.near_copies(rows, ident="row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_number")
+    kept = (rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id")
+            .agg(F.min(place).alias("first")).select(F.col("first.row_number").alias("row_number")))
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == sorted(want, key=str)
     cut = corpus_pipeline.cut_repeated_passages(spark, once, "")
     assert sorted(r.text for r in cut.collect()) == sorted(t for _, t in want)
+
+
+def test_near_copies_keep_one_row_also_without_ids(spark):
+    a, b, c, d = map(_prose, range(4))
+    docs = _docs(spark, [(None, a), (None, b), (None, b + " end"), (7, c), (7, c + " end"), (7, d), (5, d + " end"),
+                         (None, d + " close"), (None, "")])
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(got) == 5 and {(None, a), (5, d + " end"), (None, "")} < set(got)
+    assert len({t for _, t in got} & {b, b + " end"}) == len({t for _, t in got} & {c, c + " end"}) == 1
