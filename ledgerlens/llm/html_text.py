@@ -1,10 +1,13 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block element gives one line.  What never is
-part of an article (menus, forms, adverts, comments of readers) gives empty
-lines instead, and so does the border of the page's main element.  The text
-lengths of a sliding window of lines then show where text surges and where it
-dives to nothing; the article is the stretch in between that has the most.
+part of an article (menus, forms, adverts, comments of readers) gives none, so
+the text around it joins up; an element that holds most of the page's text is
+no such furniture, whatever its class says.  The borders of an ``article`` or
+``main`` element part the lines into stretches.  In a stretch outside of them,
+the text lengths of a sliding window of lines show where text surges first and
+where it dives for good; short lines in between are lists or dialogue and stay.
+The article is the stretch that has the most text.
 """
 
 from __future__ import annotations
@@ -12,12 +15,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+# Characters in a window where text surges, and what share of the fullest window is enough on a page of short lines.
+SURGE, SURGE_SHARE = 60, 0.25
+# Share of the page's text from which an element is a wrapper and not furniture.
+WRAPPER_SHARE = 2 / 3
 # Elements whose content is never read as text, and those that hold page furniture.
 SILENT = {"head", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio",
           "video", "select", "textarea", "button"}
@@ -33,64 +41,117 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related",
          "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
          "complementary", "contentinfo", "search"}
+# Words that make a class describe the page around: "has-sidebar", "comment-status-open".
+STATES = {"has", "no", "with", "without", "status", "layout", "enabled", "disabled"}
+# Furniture that never wraps a page.
+PLAIN = {"nav", "footer", "aside", "menu", "dialog"}
 SPACE = re.compile(r"\s+")
 
 
+def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role says that the element is page furniture."""
+    for k, v in attrs:
+        if k in ("class", "id", "role") and v:
+            for name in v.split():
+                words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+                if words & MARKS and not words & STATES:
+                    return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects one line per block; ``None`` stands for an empty line."""
+    """Collects one line per block: the main element it is in, and its pieces with the furniture they are in.
+
+    Main elements and furniture are numbered from 1; 0 is the page itself.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[str | None] = []
-        self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.main = 0
+        self.lines: list[tuple[int, list[tuple[int, str]]]] = []
+        self.parts: list[tuple[int, str]] = []
+        self.open: list[tuple[str, int, int, bool]] = []
+        self.main = self.mains = self.inside = 0
+        self.silent = False
+        # Of every piece of furniture: its tag, the one around it, and whether it meets a main element.
+        self.tags, self.around, self.meets_main = [""], [0], [True]
 
     def end_line(self) -> None:
-        text = SPACE.sub(" ", "".join(self.parts)).strip()
-        self.parts.clear()
-        if text:
-            self.lines.append(text)
-
-    def gap(self) -> None:
-        self.end_line()
-        self.lines += [None] * WINDOW
+        if self.parts:
+            self.lines.append((self.main, self.parts))
+            self.parts = []
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_line()
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append((self.inside, " "))
         if tag in VOID:
             return
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v
-                 for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
-        hides = (tag in SILENT or tag in FURNITURE or tag == "header" and not self.main
-                 or tag not in ("html", "body") and bool(words & MARKS))
-        if hides and not self.hidden and not self.main or tag in MAIN and not self.hidden and not self.main:
-            self.gap()
-        self.open.append((tag, hides))
-        self.hidden += hides
-        self.main += tag in MAIN
+        self.open.append((tag, self.inside, self.main, self.silent))
+        if tag in SILENT:
+            self.silent = True
+        if self.silent:
+            return
+        if (tag in FURNITURE or tag == "header" and not self.main
+                or tag not in ("html", "body") and _marked(attrs)):
+            self.tags.append(tag)
+            self.around.append(self.inside)
+            self.meets_main.append(self.main > 0)
+            self.inside = len(self.tags) - 1
+        if tag in MAIN and not self.main:
+            self.mains += 1
+            self.main, at = self.mains, self.inside
+            while not self.meets_main[at]:
+                self.meets_main[at], at = True, self.around[at]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
         # An end tag closes what was left open inside; without a start tag it means nothing.
-        if not any(t == tag for t, _ in self.open):
+        if not any(t[0] == tag for t in self.open):
             return
         while True:
-            t, hides = self.open.pop()
-            self.hidden -= hides
-            self.main -= t in MAIN
-            if t in MAIN and not self.main and not self.hidden:
-                self.gap()
+            t, self.inside, main, self.silent = self.open.pop()
+            if main != self.main:
+                self.end_line()
+                self.main = main
             if t == tag:
                 return
 
     def handle_data(self, data):
-        if not self.hidden:
-            self.parts.append(data)
+        if not self.silent:
+            self.parts.append((self.inside, data))
+
+    def shown(self) -> list[bool]:
+        """Which furniture is none, because it holds most of the text that smaller furniture leaves."""
+        own = [0] * len(self.tags)
+        for _, parts in self.lines:
+            for inside, text in parts:
+                own[inside] += len(text.strip())
+        whole = list(own)
+        for i in range(len(own) - 1, 0, -1):
+            whole[self.around[i]] += whole[i]
+        left, shown = whole[0], [True] * len(own)
+        for i in sorted(range(1, len(own)), key=lambda i: (whole[i], -i)):
+            shown[i] = (self.tags[i] not in PLAIN and (self.meets_main[i] or not self.mains)
+                        and own[i] > WRAPPER_SHARE * left)
+            if shown[i]:
+                own[self.around[i]] += own[i]
+            else:
+                left -= own[i]
+        for i in range(1, len(own)):
+            shown[i] &= shown[self.around[i]]
+        return shown
+
+
+def _between_surge_and_dive(lines: list[str]) -> list[str]:
+    """``lines`` from the first window that is full of text to the last one."""
+    sums = [sum(map(len, lines[max(0, i):i + WINDOW])) for i in range(1 - WINDOW, len(lines))]
+    least = min(SURGE, SURGE_SHARE * max(sums))
+    ahead, behind = sums[WINDOW - 1:], sums[:len(lines)]
+    first = next(i for i, n in enumerate(ahead) if n >= least)
+    last = next(i for i in range(len(lines) - 1, -1, -1) if behind[i] >= least)
+    return lines[first:last + 1]
 
 
 def main_text(html: str) -> str:
@@ -99,22 +160,16 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    sums, size = [], 0
-    for i, line in enumerate(lines):
-        size += len(line or "") - (len(lines[i - WINDOW] or "") if i >= WINDOW else 0)
-        sums.append(size)
-    best, surge, total = (0, 0, 0), None, 0
-    for i, size in enumerate([*sums, 0]):
-        if size and surge is None:
-            surge, total = i, 0
-        elif not size and surge is not None:
-            if total > best[0]:
-                best = (total, surge, i)
-            surge = None
-        if surge is not None:
-            total += len(lines[i] or "")
-    return "\n".join(x for x in lines[best[1]:best[2]] if x)
+    shown = parser.shown()
+    lines = [(main, SPACE.sub(" ", "".join(text for inside, text in parts if shown[inside])).strip())
+             for main, parts in parser.lines]
+    best, most = [], 0
+    for main, stretch in groupby((x for x in lines if x[1]), key=lambda x: x[0]):
+        texts = [text for _, text in stretch]
+        texts = texts if main else _between_surge_and_dive(texts)
+        if (size := sum(map(len, texts))) > most:
+            best, most = texts, size
+    return "\n".join(best)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -81,6 +81,25 @@ def test_main_text(body):
     assert html_text.main_text(PAGE % body) == "Head & more\nOne bold word.\nEl.\nTwo"
 
 
+LONG = ["A made-up first paragraph of the story, long enough to count as text.",
+        "A second one goes on about the same matter for quite a while.",
+        "The third one comes after the advert and is as long as the others."]
+
+
+@pytest.mark.parametrize("body", [
+    "<div><p>%s</p><div class=ad>Buy now</div><p>%s</p><aside>Read on</aside><form>Mail</form><p>%s</p></div>",
+    "<div class='page has-sidebar'><div class='post comment-status-open'><p>%s<p>%s<p>%s</div></div>",
+    "<div class='widget'><p>%s</p><p>%s</p><p>%s</p></div>",
+    "<ul><li>Home<li>News<li>Sport<li>Help</ul><hr><p>%s<p>%s<p>%s<ul><li>Terms<li>Jobs<li>Press<li>Shop</ul>",
+])
+def test_article_without_its_own_element_stays_whole(body):
+    text = html_text.main_text("<body><nav>Menu</nav>" + body % tuple(LONG) + "<footer>End</footer></body>")
+    lines = text.split("\n")
+    assert [x for x in lines if x in LONG] == LONG
+    # At most two short lines on either side share a window with the text.
+    assert not {"Menu", "Buy now", "Read on", "Mail", "End", "Home", "News", "Press", "Shop"} & set(lines)
+
+
 def test_pages_of_odd_rows(odd_docs, no_docs):
     pages = odd_docs.withColumnRenamed("text", "html").withColumnRenamed("score", "text")
     assert html_text.extract_text(pages).count() == pages.count()
