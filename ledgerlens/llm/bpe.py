@@ -35,6 +35,9 @@ from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, me
 # A space whose neighbours are both other than white space.
 BORDER = re.compile(r"(?<=\S) (?=\S)")
 UNSURE = re.compile(r"\s |\s$| \s|^ ")
+SPACES = re.compile(r"\s+")
+# The faster encoder's split backtracks over every white-space character of a run, and fails at about a million.
+LONG_SPACES = 100_000
 # How byte-level tokenizers split text before merging.
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -44,6 +47,11 @@ def split_words(text: str) -> list[str]:
     return BORDER.split(text) if UNSURE.search(text) else text.split(" ")
 
 
+def long_spaces(text: str) -> bool:
+    """Whether ``text`` has a white-space run of ``LONG_SPACES`` characters or more."""
+    return len(text) >= LONG_SPACES and any(m.end() - m.start() >= LONG_SPACES for m in SPACES.finditer(text))
+
+
 class Encoder:
     """Encodes strings as the tokenizers library does, without added special tokens."""
 
@@ -58,7 +66,7 @@ class Encoder:
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each string as little-endian unsigned 32-bit integers."""
-        return [self.merge(w).astype("<u4").tobytes() if self.merge and not self.whole(w) else
+        return [self.merge(w).astype("<u4").tobytes() if self.merge and not self.whole(w) and not long_spaces(w) else
                 np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
 
     def whole(self, text: str) -> bool:

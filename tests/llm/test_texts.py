@@ -33,6 +33,12 @@ def test_word_borders_never_change_ids(vocabulary):
         assert b"".join(encoder.words([first, *[" " + w for w in rest]])) == np.array(want, "<u4").tobytes(), repr(t)
 
 
+def test_very_long_white_space_is_encoded(vocabulary):
+    encoder = bpe.Encoder(vocabulary)
+    for text in ("a" + " " * 1_100_000 + "b", "\n" * 1_100_000, "a \t" + " " * 99_990 + "b"):
+        assert next(encoder([text])).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_closest_fill_is_optimal():
     rng = random.Random(3)
     for _ in range(200):
