@@ -1,7 +1,7 @@
 """Snapshots of the personal-data tables under a change feed, and table checks.
 
 A table has no in-place UPDATE or DELETE here: a batch of changes produces the
-next snapshot.  Per key the change with the highest ``change_id`` wins,
+next snapshot.  Per key the applicable change with the highest ``change_id`` wins,
 whatever its timestamp; DELETE removes the key and INSERT or UPDATE sets the
 row to the feed's full row image (an UPDATE of an unknown key adds it).
 """
@@ -20,6 +20,20 @@ from ledgerlens.sources.schemas import (DATE_COLUMNS, OPTIONAL_COLUMNS, PRIMARY_
                                         ROW_IMAGE_COLUMN)
 
 
+# Tables whose inserts and updates count only with a row image under their own key.  In the others, a change
+# without an image leaves a row that holds nothing but its key.
+IMAGE_REQUIRED = ("customers",)
+
+
+def applicable_changes(changes: DataFrame, table: str) -> DataFrame:
+    """Feed rows that can be applied to ``table``; the rest count as never sent."""
+    rows = changes.where((F.col("target_table") == table) & F.col("operation").isin(*OPERATIONS))
+    if table not in IMAGE_REQUIRED:
+        return rows
+    image_key = F.col(f"{ROW_IMAGE_COLUMN[table]}.{PRIMARY_KEYS[table]}")
+    return rows.where((F.col("operation") == "DELETE") | (image_key == F.col("record_id")))
+
+
 def latest_changes(changes: DataFrame, table: str) -> DataFrame:
     """The winning change per key of ``table``: ``record_id, change_id, operation, image``.
 
@@ -27,8 +41,7 @@ def latest_changes(changes: DataFrame, table: str) -> DataFrame:
     map-side partial step absorbs a key that changes very often.
     """
     image_col = ROW_IMAGE_COLUMN[table]
-    rows = changes.where((F.col("target_table") == table) & F.col("operation").isin(*OPERATIONS))
-    return (rows.groupBy("record_id")
+    return (applicable_changes(changes, table).groupBy("record_id")
             .agg(F.max(F.struct("change_id", "operation", F.col(image_col).alias("image"))).alias("w"))
             .select("record_id", "w.change_id", "w.operation", "w.image"))
 
@@ -36,10 +49,9 @@ def latest_changes(changes: DataFrame, table: str) -> DataFrame:
 def apply_changes(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """The next snapshot of ``table`` after the feed's changes to it.
 
-    Repeated feed rows are harmless: the winner per key is the same row.  An
-    INSERT or UPDATE sets every column from its row image, so a winning change
-    that arrived without an image leaves only the key (see
-    :func:`ledgerlens.operators.audit.quarantine_reasons`, which reports it).
+    Repeated feed rows are harmless: the winner per key is the same row.
+    Changes that cannot be applied are ignored; see :func:`applicable_changes`,
+    and :func:`ledgerlens.operators.audit.quarantine_reasons`, which reports them.
     """
     key = PRIMARY_KEYS[table]
     columns = [f.name for f in RAW_SCHEMAS[table].fields]

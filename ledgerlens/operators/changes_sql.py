@@ -5,13 +5,14 @@ from __future__ import annotations
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 
 
-def apply_changes_sql(table: str, key: str, image: str) -> str:
-    """Next snapshot of ``table``: the highest change_id per key wins."""
+def apply_changes_sql(table: str, key: str, image: str, usable: str = "true") -> str:
+    """Next snapshot of ``table``: the highest change_id per key wins, among ``usable`` changes."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
     image_cols = ", ".join(f"record_id AS {c}" if c == key else f"{image}.{c} AS {c}" for c in cols)
     return f"""
 WITH ch AS (SELECT DISTINCT ON (change_id) change_id, record_id, operation, {image}
-            FROM pii_changes WHERE target_table = '{table}' AND operation IN ('INSERT', 'UPDATE', 'DELETE')),
+            FROM pii_changes WHERE target_table = '{table}' AND operation IN ('INSERT', 'UPDATE', 'DELETE')
+            AND ({usable})),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY change_id DESC) AS rn FROM ch)
       WHERE rn = 1)
 SELECT {", ".join(cols)} FROM {table} WHERE {key} NOT IN (SELECT record_id FROM w)
@@ -20,7 +21,8 @@ SELECT {image_cols} FROM w WHERE operation IN ('INSERT', 'UPDATE')
 """
 
 
-APPLY_CHANGES_SQL = apply_changes_sql("customers", "customer_id", "customer_row")
+APPLY_CHANGES_SQL = apply_changes_sql("customers", "customer_id", "customer_row",
+                                      "operation = 'DELETE' OR customer_row.customer_id = record_id")
 APPLY_MERCHANT_CHANGES_SQL = apply_changes_sql("merchants", "merchant_id", "merchant_row")
 APPLY_INSTRUMENT_CHANGES_SQL = apply_changes_sql("payment_instruments", "instrument_id", "instrument_row")
 

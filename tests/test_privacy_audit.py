@@ -195,3 +195,18 @@ def test_ticket_coverage(spark):
 def test_ticket_usage(world):
     folder, t = world
     assert_matches_sql(A.ticket_usage(t["pii_changes"], t["access_tickets"]), folder, AS.TICKET_USAGE_SQL, ["ticket_id"])
+
+
+def test_unusable_customer_changes_count_as_never_sent(spark):
+    before = [(1, "2024-01-01", "NA", "A", 100.0, "active", "t", "1990-01-01", "e@x.test", 0)]
+    customers = spark.createDataFrame(before, CUSTOMERS)
+    feed = _feed(spark, [(30, "09:00:00", "a", "customers", "UPDATE", 1, 5.0),
+                         (31, "09:00:01", "a", "customers", "UPDATE", 1, 6.0),
+                         (32, "09:00:02", "a", "customers", "INSERT", 2, 7.0),
+                         (33, "09:00:03", "a", "customers", "update", 1, 8.0)])
+    # The image of change 31 is lost; that of change 32 belongs to another customer.
+    image = F.when(F.col("change_id") != 31, F.col("customer_row"))
+    feed = feed.withColumn("customer_row", image).withColumn(
+        "record_id", F.when(F.col("change_id") == 32, F.lit(3)).otherwise(F.col("record_id")).cast("long"))
+    got = CH.apply_changes(customers, feed, "customers").collect()
+    assert [(r.customer_id, r.credit_limit_usd) for r in got] == [(1, 5.0)]
