@@ -35,7 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    copy.stored_at = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Delete the files of a copy made by :func:`stored`, once nothing reads it any more."""
+    jvm, session = copy.sparkSession._jvm, copy.sparkSession._jsparkSession
+    path = jvm.org.apache.hadoop.fs.Path(copy.stored_at)
+    path.getFileSystem(session.sessionState().newHadoopConf()).delete(path, True)
+
+
+def in_own_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """A short list of jobs, each row (told apart by ``keys``) in a task of its own."""
+    return rows.repartitionByRange(max(1, rows.count()), *keys)
 
 
 def utf8_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
@@ -135,5 +149,5 @@ def extended(schema: T.StructType, extra: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in added.names] + added.fields)
 
 
-__all__ = ["BLOCK_BYTES", "MESSAGE_SCHEMA", "answer", "extended", "message", "messages",
+__all__ = ["BLOCK_BYTES", "MESSAGE_SCHEMA", "answer", "discard", "extended", "in_own_tasks", "message", "messages",
            "shard_count", "squeeze", "stored", "text_blocks", "unsqueeze", "utf8_texts", "with_answers"]

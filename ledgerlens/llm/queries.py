@@ -1,18 +1,20 @@
 """Ready-to-run corpus jobs over a data folder.
 
 Each function takes a session and a folder with the tables ``documents``,
-``pages`` and ``labels`` as Parquet, applies one operator to a whole table and
+``pages``, ``labels`` and ``embeddings`` as Parquet, applies one operator to a whole table and
 returns a compact digest of its result.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (bpe, exact_dedup, html_text, lines, near_dedup, packing, passages, quality, toxicity, warc)
+from ledgerlens.llm import (bpe, exact_dedup, html_text, lines, near_dedup, packing, passages, quality, token_files,
+                            toxicity, vector_codes, warc, whitening)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -97,3 +99,32 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return quality.grade(_texts(spark, data_dir)).select(
         "doc_id", *quality.MEASURES, base_failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, its error, and the error summed over each label."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.compress_vectors(rows)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    # A label may be that of very many vectors: its rows are dealt to parts, each of which gets the label's total.
+    dealt = coded.withColumn("part", F.pmod(F.xxhash64("vec_id", "code"), F.lit(256)))
+    by_part = dealt.groupBy("label", "part").agg(F.sum("error").alias("error"))
+    totals = by_part.groupBy("label").agg(F.sum("error").alias("label_error"))
+    same = lambda a, b, *names: [F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in names]
+    spread = by_part.alias("p").join(totals.alias("t"), same("p", "t", "label")).select("p.label", "part", "label_error")
+    return dealt.alias("d").join(spread.alias("s"), same("d", "s", "label", "part")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents written to binary files of token ids and read back: where each lies, and a checksum of its ids."""
+    files = token_files.write_token_files(_texts(spark, data_dir), bpe.encoder(spark, vocabulary()),
+                                          token_files.token_folder(spark))
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, each scaled to unit variance."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(rows).select("vec_id", *whitening.ADDED)

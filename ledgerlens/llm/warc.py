@@ -30,7 +30,8 @@ RECORD = ("record_id string, record_type string, refers_to string, target_uri st
           "payload_bytes long, payload binary")
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
@@ -75,7 +76,7 @@ def write_archives(pages: DataFrame, folder: str, payload: str = "html", ident:
                                  "left").select("id", "uri", "body", "digest", "first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open(f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.gz")
+        store, path = open_store(f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.gz")
         size, out = 0, None
         for batch in batches:
             for i, u, body, digest, first in zip(*(c.to_pylist() for c in batch.columns)):
@@ -176,7 +177,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
         schema = pa.schema([(n, kinds.get(n, pa.string())) for n in names])
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = _open(path)
+                store, name = open_store(path)
                 with store.open_input_file(name) as f:
                     out, held = [], 0
                     for raw in records_from(lambda at, n: f.read_at(min(n, max(0, size - at)), at), start,
