@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, cases, changes, collusion, identity, privacy, repayment
+from ledgerlens.operators import audit, cases, changes, collusion, identity, privacy, refresh, repayment
 from ledgerlens.plans import jobs
+from ledgerlens.plans.storage import write_version
 from ledgerlens.session import checkpoint_dir, dataset_output_dir
 from ledgerlens.sources.schemas import LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_table, table_path
@@ -185,6 +186,15 @@ def nightly_component_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         _out(spark, data_dir, "nightly_component_refresh"))
 
 
+def incremental_component_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the components of the tables as they are, then bring them up to date from the change feed."""
+    out = _out(spark, data_dir, "incremental_component_refresh")
+    parties = dict(zip(refresh.PARTIES, _t(spark, data_dir, *refresh.PARTIES)))
+    given = write_version(refresh.clustered_components(*parties.values()), f"{out}/components")
+    return jobs.incremental_component_refresh(spark, spark.read.parquet(given), parties,
+                                              read_table(spark, data_dir, "pii_changes"), out)
+
+
 # ---- collusion -------------------------------------------------------------
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

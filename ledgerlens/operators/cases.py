@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import AS_OF, ratio_half_up
 from ledgerlens.functions.ranking import totals_by_score
 from ledgerlens.operators.collusion import customer_components, merchant_components, multi_node_components
-from ledgerlens.operators.identity import attach_to_identifiers, identifier_degrees
+from ledgerlens.operators.identity import attach_dealt, identifier_degrees
 from ledgerlens.operators.ledger import ledger
 from ledgerlens.operators.privacy import masked_customers, masked_merchants
 from ledgerlens.operators.repayment import default_timing
@@ -99,7 +99,7 @@ def case_members(case_file: DataFrame, components: DataFrame, identifiers: DataF
                  merchants: DataFrame) -> DataFrame:
     """Every member of every case with the score, the identifier types that link it and masked personal data."""
     linking = identifier_degrees(identifiers).where(F.col("node_count") >= 2).select("id_type", "id_value_hash")
-    links = (attach_to_identifiers(identifiers, linking).groupBy("node_uid")
+    links = (attach_dealt(identifiers, linking, "id_type", "id_value_hash").groupBy("node_uid")
              .agg(F.array_join(F.array_sort(F.collect_set("id_type")), ",").alias("linked_by")))
     people = (masked_customers(customers)
               .select(F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"),

@@ -9,19 +9,24 @@ The graph is never materialised as node pairs to find clusters.  Components
 are computed by min-label propagation over the node-to-identifier table: each
 round takes the smallest label per identifier, then the smallest per node, so
 after ``k`` rounds a node carries the smallest ``node_uid`` within ``k`` links.
-An identifier shared by very many nodes (a placeholder email, say) is split
-into salted chunks of at most ``chunk`` members, so no task ever receives a
-whole hot identifier.  Labels are checkpointed to the reliable checkpoint
-folder every few rounds, which keeps the plan small and lets a lost executor
-recompute only the rounds since the last checkpoint.
+The memberships are stored once, in buckets on the join keys, and stay there:
+a round shuffles only the labels that changed.  An identifier shared by very
+many nodes (a placeholder email, say) is split into salted chunks of at most
+``chunk`` members, so no task ever receives a whole hot identifier.  Every
+round's labels are stored in the shared checkpoint folder, so a lost executor
+costs no more than the round it was working on.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.buckets import BucketStore
 from ledgerlens.functions.columns import blank_to_null, node_uid, sha256_hex
 from ledgerlens.functions.lineage import cut_lineage
 
@@ -33,11 +38,8 @@ SALT_CHUNK = 10_000
 
 MAX_HOPS = 10
 
-# Parts that the holders of any identifier are dealt to before its keys are looked up.
-IDENTIFIER_PARTS = 256
-
-# Label-propagation rounds between reliable checkpoints.
-CHECKPOINT_EVERY = 2
+# Parts that the rows of any value are dealt to before the value is looked up.
+DEALT_PARTS = 256
 
 
 def identity_nodes(customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -112,29 +114,43 @@ def hub_identifiers(identifiers: DataFrame, min_nodes: int = 25) -> DataFrame:
                     "node_count", "num_customers", "num_merchants"))
 
 
-def attach_to_identifiers(identifiers: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Join identifier rows to ``keyed``, which has one row per identifier.
+def attach_dealt(rows: DataFrame, keyed: DataFrame, *keys: str) -> DataFrame:
+    """Join ``rows`` to ``keyed``, which has one row per value of ``keys``, however common a value is.
 
-    The holders of every identifier are dealt to ``IDENTIFIER_PARTS`` parts.
+    The rows of every value are dealt to ``DEALT_PARTS`` parts by their node.
     ``keyed`` is first joined to the parts that exist, at most that many rows
-    per identifier, and then to the holders by identifier and part, so no task
-    receives all holders of a hub.
+    per value, and then to the rows by value and part, so no task receives all
+    rows of a common value.
     """
-    keys = ["id_type", "id_value_hash"]
-    dealt = identifiers.withColumn("part", F.pmod(F.xxhash64("node_uid"), F.lit(IDENTIFIER_PARTS)))
-    parts = dealt.select(*keys, "part").distinct().join(keyed, keys)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("node_uid"), F.lit(DEALT_PARTS)))
+    parts = dealt.select(*keys, "part").distinct().join(keyed, [*keys])
     return dealt.join(parts, [*keys, "part"]).drop("part")
 
 
-def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None = None,
-                       chunk: int = SALT_CHUNK) -> DataFrame:
-    """Node-to-identifier rows of identifiers that link at least two nodes.
+def _explode_salts(df: DataFrame) -> DataFrame:
+    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)))
+
+
+@dataclass
+class Memberships:
+    """Which node holds which linking identifier, stored twice for joins from either side.
+
+    ``by_node`` is bucketed by ``node_uid``, ``by_identifier`` by ``ident, salt``.
+    Both have ``node_uid``, the identifier's number ``ident``, its salt count
+    ``nsalt = ceil(holders / chunk)`` and the node's own ``salt`` below that, so
+    the holders of a hot identifier lie in ``nsalt`` buckets.
+    """
+
+    by_node: DataFrame
+    by_identifier: DataFrame
+
+
+def store_memberships(store: BucketStore, identifiers: DataFrame, max_identifier_degree: int | None = None,
+                      chunk: int = SALT_CHUNK) -> Memberships:
+    """Store the memberships of identifiers that link at least two nodes.
 
-    Each identifier gets a dense surrogate key ``ident`` and a salt count
-    ``nsalt = ceil(degree / chunk)``; each membership a ``salt`` in
-    ``[0, nsalt)``.  Joins on ``(ident, salt)`` then spread a hot identifier
-    over ``nsalt`` tasks.  Identifiers held by more than
-    ``max_identifier_degree`` nodes link nothing when that limit is given.
+    Identifiers held by more than ``max_identifier_degree`` nodes link nothing
+    when that limit is given.
     """
     degrees = identifier_degrees(identifiers).where(F.col("node_count") >= 2)
     if max_identifier_degree is not None:
@@ -143,68 +159,78 @@ def linked_memberships(identifiers: DataFrame, max_identifier_degree: int | None
                         .withColumn("ident", F.monotonically_increasing_id())
                         .withColumn("nsalt", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int"))
                         .select("id_type", "id_value_hash", "ident", "nsalt"))
-    members = (attach_to_identifiers(identifiers.select("node_uid", "id_type", "id_value_hash"), keyed)
+    members = (attach_dealt(identifiers.select("node_uid", "id_type", "id_value_hash"), keyed, "id_type", "id_value_hash")
                .select("node_uid", "ident", "nsalt",
                        F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int").alias("salt")))
-    return cut_lineage(members.repartition("node_uid"))
+    by_node = store.put(members, "node_uid")
+    return Memberships(by_node, store.put(by_node, "ident", "salt"))
 
 
-def _explode_salts(df: DataFrame) -> DataFrame:
-    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)))
+def offers_over_links(members: Memberships, changed: DataFrame) -> DataFrame:
+    """The smallest ``label`` that ``changed`` nodes hold out to each node they share an identifier with.
+
+    Labels travel through identifiers: first the smallest per identifier, then
+    that to all its holders.  Only labels are shuffled; the memberships stay in
+    their buckets.
+    """
+    pushed = (members.by_node.join(changed.select("node_uid", "label"), "node_uid")
+              .groupBy("ident").agg(F.min("label").alias("offer"), F.max("nsalt").alias("nsalt")))
+    return (_explode_salts(pushed).select("ident", "salt", "offer")
+            .join(members.by_identifier.select("ident", "salt", "node_uid"), ["ident", "salt"])
+            .select("node_uid", "offer"))
 
 
-def propagate_min_labels(members: DataFrame, max_hops: int | None = MAX_HOPS,
-                         checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Smallest ``node_uid`` within ``max_hops`` links of each linked node.
+def offers_by_jumping(labels: DataFrame, changed: DataFrame) -> DataFrame:
+    """Offers that skip links: each label is the name of a node, and that node has a label too.
 
-    ``members`` comes from :func:`linked_memberships`.  With ``max_hops=None``
-    the rounds run until no label changes, giving true connected components.
+    * Every node is offered its label's own label.
+    * When a node leaves a label for a smaller one, the node it was named after
+      is offered the smaller one, and with it, a round later, all others named
+      after it.
 
-    Rounds are evaluated semi-naively.  Labels only decrease, and after a
-    round every node already carries the minimum over its neighbours' previous
-    labels, so the next round only has to push the labels of nodes that just
-    changed: through each identifier they hold (its smallest changed label)
-    to every holder of that identifier.  A second copy of the memberships,
-    partitioned by ``(ident, salt)``, hands the offers on, so a round's
-    aggregates are proportional to the changed nodes and their fan-out.  Labels are checkpointed every
-    ``checkpoint_every`` rounds.  Returns ``node_uid, label`` for nodes holding
-    a linking identifier.
+    Every round so doubles the distance labels have travelled.
     """
-    by_ident = cut_lineage(members.select("ident", "salt", "node_uid").repartition("ident", "salt"))
-    labels = cut_lineage(members.select("node_uid").distinct().withColumn("label", F.col("node_uid")))
-    changed = labels
-    held = []
-    rounds = 0
-    checkpointed = True
-    while max_hops is None or rounds < max_hops:
-        rounds += 1
-        pushed = (members.join(changed, "node_uid")
-                  .groupBy("ident").agg(F.min("label").alias("offer"), F.max("nsalt").alias("nsalt")))
-        offers = (_explode_salts(pushed).select("ident", "salt", "offer")
-                  .join(by_ident, ["ident", "salt"])
-                  .groupBy("node_uid").agg(F.min("offer").alias("offer")))
-        step = (labels.join(offers, "node_uid", "left")
-                .select("node_uid",
-                        F.least("label", F.coalesce("offer", "label")).alias("label"),
-                        (F.col("offer") < F.col("label")).alias("changed")))
-        cached = step.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(cached)
-        step = cached
-        checkpointed = rounds % checkpoint_every == 0
-        if checkpointed:
-            step = cached.checkpoint(eager=True)
-            for old in held:
-                old.unpersist()
-            held = []
-        labels = step.select("node_uid", "label")
-        changed = step.where(F.col("changed")).select("node_uid", "label")
-        if changed.isEmpty():
+    left = (changed.where(F.col("label") < F.col("previous"))
+            .select(F.col("previous").alias("node_uid"), F.col("label").alias("offer")))
+    # Nodes named after themselves have nothing further to offer.
+    named = labels.where(F.col("label") != F.col("node_uid"))
+    further = named.select(F.col("node_uid").alias("label"), F.col("label").alias("offer"))
+    return left.unionByName(attach_dealt(named.select("node_uid", "label"), further, "label").select("node_uid", "offer"))
+
+
+def next_labels(members: Memberships, labels: DataFrame, jump: bool) -> DataFrame:
+    """One round: ``node_uid, label, previous, changed`` from the stored labels of the round before.
+
+    Labels only decrease, and all earlier offers have been taken, so only nodes
+    that changed in the last round make new ones.
+    """
+    changed = labels.where("changed")
+    offers = offers_over_links(members, changed)
+    if jump:
+        offers = offers.unionByName(offers_by_jumping(labels, changed))
+    best = offers.groupBy("node_uid").agg(F.min("offer").alias("offer"))
+    return (labels.select("node_uid", F.col("label").alias("previous")).join(best, "node_uid", "left")
+            .select("node_uid", F.least("previous", "offer").alias("label"), "previous",
+                    F.coalesce(F.col("offer") < F.col("previous"), F.lit(False)).alias("changed")))
+
+
+def propagate_min_labels(store: BucketStore, members: Memberships, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    """Smallest ``node_uid`` within ``max_hops`` links of each linked node: ``node_uid, label``.
+
+    With ``max_hops=None`` labels also jump (see :func:`offers_by_jumping`) and
+    rounds run until none changes, which gives true connected components in a
+    number of rounds that grows with the logarithm of the longest chain.
+    """
+    labels = store.put(members.by_node.select("node_uid").distinct()
+                       .select("node_uid", F.col("node_uid").alias("label"), F.col("node_uid").alias("previous"),
+                               F.lit(True).alias("changed")), "node_uid")
+    for _ in count() if max_hops is None else range(max_hops):
+        moved = Observation()
+        labels = store.put(next_labels(members, labels, jump=max_hops is None)
+                           .observe(moved, F.count_if("changed").alias("nodes")), "node_uid")
+        if not moved.get["nodes"]:
             break
-    if not checkpointed:
-        labels = cut_lineage(labels)
-    for old in held:
-        old.unpersist()
-    return labels
+    return cut_lineage(labels.select("node_uid", "label"))
 
 
 def components_from_identifiers(nodes: DataFrame, identifiers: DataFrame, max_hops: int | None = MAX_HOPS,
@@ -214,8 +240,8 @@ def components_from_identifiers(nodes: DataFrame, identifiers: DataFrame, max_ho
 
     Returns ``node_type, node_id, node_uid, component_id``.
     """
-    members = linked_memberships(identifiers, max_identifier_degree, chunk)
-    labels = propagate_min_labels(members, max_hops)
+    with BucketStore(nodes.sparkSession) as store:
+        labels = propagate_min_labels(store, store_memberships(store, identifiers, max_identifier_degree, chunk), max_hops)
     return (nodes.join(labels, "node_uid", "left")
             .select("node_type", "node_id", "node_uid",
                     F.coalesce("label", "node_uid").alias("component_id")))
@@ -239,7 +265,7 @@ def _salted_members(identifiers: DataFrame, chunk: int) -> DataFrame:
     keyed = (identifiers.groupBy("id_type", "id_value_hash").agg(F.count(F.lit(1)).alias("node_count"))
              .where(F.col("node_count") >= 2)
              .select("id_type", "id_value_hash", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int").alias("nsalt")))
-    return (attach_to_identifiers(identifiers, keyed)
+    return (attach_dealt(identifiers, keyed, "id_type", "id_value_hash")
             .withColumn("salt", F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int")))
 
 
@@ -290,35 +316,41 @@ def reachable_nodes(nodes: DataFrame, identifiers: DataFrame, roots, max_hops: i
     """Nodes within ``max_hops`` links of each root, with the fewest links needed.
 
     ``roots`` is a list of ``node_uid`` values or a DataFrame with a
-    ``node_uid`` column.  Roots that are not nodes give nothing.  A
-    breadth-first search over identifiers: each (root, identifier) pair is
-    expanded once, and hot identifiers fan out through salted joins.
+    ``node_uid`` column.  Roots that are not nodes give nothing.
+
+    All searches run at once, breadth first.  Roots are numbered, and a row
+    carries 64 of them as the bits of one number, so where many roots reach the
+    same nodes a hop moves one row for all of them.
     """
-    spark = nodes.sparkSession
-    root_nodes = (_as_roots(spark, roots).distinct()
-                  .join(nodes.select(F.col("node_uid").alias("root_uid")), "root_uid", "left_semi"))
-    members = linked_memberships(identifiers, None, chunk)
-    visited = cut_lineage(root_nodes.select("root_uid", F.col("root_uid").alias("node_uid"),
-                                            F.lit(0).alias("depth")))
-    frontier = visited.select("root_uid", "node_uid")
-    seen_idents = None
-    for depth in range(1, max_hops + 1):
-        reached_idents = (frontier.join(members.select("node_uid", "ident", "nsalt"), "node_uid")
-                          .select("root_uid", "ident", "nsalt").distinct())
-        if seen_idents is not None:
-            reached_idents = reached_idents.join(seen_idents, ["root_uid", "ident"], "left_anti")
-        reached_idents = cut_lineage(reached_idents)
-        fresh = (_explode_salts(reached_idents)
-                 .join(members.select("ident", "salt", "node_uid"), ["ident", "salt"])
-                 .select("root_uid", "node_uid").distinct()
-                 .join(visited.select("root_uid", "node_uid"), ["root_uid", "node_uid"], "left_anti"))
-        frontier = cut_lineage(fresh)
-        if frontier.isEmpty():
-            break
-        visited = cut_lineage(visited.unionByName(frontier.withColumn("depth", F.lit(depth))))
-        idents = reached_idents.select("root_uid", "ident")
-        seen_idents = idents if seen_idents is None else cut_lineage(seen_idents.unionByName(idents))
-    return visited.select("root_uid", "node_uid", F.col("depth").cast("int").alias("depth"))
+    numbered = cut_lineage(_as_roots(nodes.sparkSession, roots).distinct()
+                           .join(nodes.select(F.col("node_uid").alias("root_uid")), "root_uid", "left_semi")
+                           .withColumn("number", F.monotonically_increasing_id())
+                           .select("root_uid", F.shiftright("number", 6).alias("word"),
+                                   F.pmod("number", F.lit(64)).cast("int").alias("bit")))
+    one_bit = F.expr("shiftleft(1L, bit)")
+    reached = cut_lineage(numbered.select(F.col("root_uid").alias("node_uid"), "word", one_bit.alias("bits"),
+                                          F.lit(0).alias("depth")))
+    fresh, hops = reached, [reached]
+    with BucketStore(nodes.sparkSession) as store:
+        members = store_memberships(store, identifiers, None, chunk)
+        for depth in range(1, max_hops + 1):
+            carried = (members.by_node.join(fresh, "node_uid").groupBy("ident", "word")
+                       .agg(F.bit_or("bits").alias("bits"), F.max("nsalt").alias("nsalt")))
+            offered = (_explode_salts(carried).select("ident", "salt", "word", "bits")
+                       .join(members.by_identifier.select("ident", "salt", "node_uid"), ["ident", "salt"])
+                       .select("node_uid", "word", "bits", F.lit(0).cast("long").alias("seen")))
+            known = reduce(DataFrame.unionByName, hops).select("node_uid", "word", F.lit(0).cast("long").alias("bits"),
+                                                               F.col("bits").alias("seen"))
+            fresh = cut_lineage(offered.unionByName(known).groupBy("node_uid", "word")
+                                .agg(F.bit_or("bits").alias("bits"), F.bit_or("seen").alias("seen"))
+                                .select("node_uid", "word", F.expr("bits & ~seen").alias("bits"), F.lit(depth).alias("depth"))
+                                .where(F.col("bits") != 0))
+            if fresh.isEmpty():
+                break
+            hops.append(fresh)
+    bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda b: F.getbit("bits", b) == 1))
+    found = reduce(DataFrame.unionByName, hops).select("node_uid", "word", bit.alias("bit"), "depth")
+    return attach_dealt(found, numbered, "word", "bit").select("root_uid", "node_uid", "depth")
 
 
 def component_sizes(components: DataFrame, min_size: int = 2) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cases, collusion, identity, privacy, repayment
+from ledgerlens.operators import cases, collusion, identity, privacy, refresh, repayment
 from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
 from ledgerlens.operators.changes import apply_changes, constraint_violations, normalize_table
 from ledgerlens.plans.storage import (append_new_ids, initial_state, merge_changes, read_current, visible,
@@ -117,6 +117,22 @@ def nightly_component_refresh(spark: SparkSession, customers: DataFrame, merchan
     return spark.read.parquet(path)
 
 
+def incremental_component_refresh(spark: SparkSession, stored: DataFrame, parties: dict[str, DataFrame],
+                                  changes: DataFrame, out_dir: str) -> DataFrame:
+    """Bring ``stored`` components up to date from the change feed; return the accounts that moved.
+
+    ``stored`` holds the components of ``parties`` as they are, from
+    :func:`ledgerlens.operators.refresh.clustered_components` or from the table
+    this job wrote the day before.  The changed party tables and the new
+    components are stored under ``out_dir``, each replaced only once complete.
+    """
+    after = {n: spark.read.parquet(write_version(apply_changes(parties[n], changes, n), f"{out_dir}/{n}"))
+             for n in AUDITED_TABLES}
+    result = refresh.refresh_components(stored, parties, after, changes)
+    write_version(result.components, f"{out_dir}/components")
+    return spark.read.parquet(write_version(result.moved, f"{out_dir}/moved"))
+
+
 def collusion_case_job(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                        merchant_id: int | None = None) -> DataFrame:
     """Components, one merchant's collusion evidence and the ranked case file, all stored.

@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.buckets import BucketStore
 from ledgerlens.operators import identity as G
 from ledgerlens.operators import identity_sql as S
 from ledgerlens.sources.schemas import CUSTOMERS, MERCHANTS, PAYMENT_INSTRUMENTS
@@ -114,6 +117,70 @@ def test_chain_is_split_by_the_hop_cap(spark):
     assert set(uncapped.values()) == {"c_10"}
 
 
+def _chain(spark, length):
+    """Customers 1000, 1001, ... each sharing a card with the one before."""
+    ids = range(1000, 1000 + length)
+    held = [(k, j) for k in ids for j in (k, k - 1)]
+    return (_customers(spark, [(k, f"e{k}@x.test", f"tax{k}") for k in ids]), _merchants(spark, []),
+            _instruments(spark, [(n, k, "card", f"card{j}", None) for n, (k, j) in enumerate(held)]))
+
+
+def test_labels_jump_along_a_long_chain(spark, monkeypatch):
+    rounds, once = [], G.next_labels
+    monkeypatch.setattr(G, "next_labels", lambda *a, **kw: rounds.append(1) or once(*a, **kw))
+    assert set(_components(spark, *_chain(spark, 101), max_hops=None).values()) == {"c_1000"}
+    assert len(rounds) <= 12
+
+
+def _ancestors(plan, wanted):
+    """For each line of a plan that ``wanted`` accepts, the operators between it and the next join above."""
+    above = []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        while above and above[-1][0] >= depth:
+            above.pop()
+        if wanted(line):
+            names = [text for _, text in reversed(above)]
+            yield names[:next(i for i, text in enumerate(names) if "Join" in text)]
+        above.append((depth, line))
+
+
+def test_a_round_leaves_memberships_in_their_buckets(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    customers, merchants, instruments = _chain(spark, 12)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        with BucketStore(spark) as store:
+            members = G.store_memberships(store, G.node_identifiers(customers, merchants, instruments))
+            labels = store.put(members.by_node.select("node_uid").distinct().selectExpr(
+                "node_uid", "node_uid AS label", "node_uid AS previous", "true AS changed"), "node_uid")
+            for jump in (False, True):
+                plan = G.next_labels(members, labels, jump)._jdf.queryExecution().executedPlan().toString()
+                scans = list(_ancestors(plan, lambda line: "FileScan" in line and "ident#" in line))
+                assert len(scans) == 2
+                assert not [line for scan in scans for line in scan if "Exchange" in line]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_many_roots_reach_the_same_nodes(spark):
+    # 70 merchants and 3 customers behind one made-up owner email; one merchant is two links away
+    merchants = _merchants(spark, [(k, "owner@x.test", f"t{k}", f"f{k}") for k in range(70)]
+                           + [(200, "other@x.test", "t5", "f200")])
+    customers = _customers(spark, [(k, "owner@x.test", f"c{k}") for k in range(3)])
+    nodes = G.identity_nodes(customers, merchants)
+    ids = G.node_identifiers(customers, merchants, _instruments(spark, []))
+    got = {(r.root_uid, r.node_uid): r.depth for r in
+           G.reachable_nodes(nodes, ids, nodes.where("node_type = 'merchant'"), chunk=20).collect()}
+    near = [f"m_{k}" for k in range(70)] + [f"c_{k}" for k in range(3)]
+    assert len(got) == 70 * 74 + 74
+    assert all(got[a, b] == (a != b) for a in near[:70] for b in near)
+    assert got["m_200", "m_5"] == got["m_5", "m_200"] == 1 and got["m_200", "c_1"] == got["m_9", "m_200"] == 2
+
+
 def test_string_order_cycle_and_non_links(spark):
     customers = _customers(spark, [(9, "a@x.test", "T1"), (10, "A@x.test", "T2"), (11, "", None),
                                    (12, " a@x.test", "")])
