@@ -88,9 +88,9 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a classifier that never saw a fifth of the labels."""
-    docs = _texts(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _texts(spark, data_dir).withColumn("held_out", held_out)
+    model = toxicity.train(toxicity.labelled_sample(docs, _table(spark, data_dir, "labels").where(~held_out)))
     return toxicity.score(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

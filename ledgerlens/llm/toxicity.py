@@ -164,6 +164,18 @@ class Classifier:
                     self.thresholds[n] = best(mine)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
+                    ident: str = "doc_id", rows: int = TRAINING_ROWS) -> DataFrame:
+    """``docs`` with a label, for training: those of at most ``rows`` labels, drawn by a hash of their ids.
+
+    The labels are drawn before any text is read, so only they are sent to the
+    documents, and no text is shuffled.  Null labels are left out.
+    """
+    drawn = (labels.where(F.col(label).isNotNull() & F.col(ident).isNotNull()).select(ident, label)
+             .orderBy(F.xxhash64(ident), label).limit(rows))
+    return docs.select(ident, text).join(F.broadcast(drawn), ident)  # at most ``rows`` rows
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", ident: str = "doc_id",
           rows: int = TRAINING_ROWS) -> Classifier:
     """A classifier fitted on at most ``rows`` labelled texts, drawn by a hash of their ids.
