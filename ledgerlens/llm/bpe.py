@@ -19,23 +19,23 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, messages, shard_count, text_blocks,
-                                   unsqueeze, with_answers)
+from ledgerlens.llm.common import answer, ask, extended, message, messages, shard_count, text_blocks, with_answers
 
 # A space whose neighbours are both other than white space.
 BORDER = re.compile(r"(?<=\S) (?=\S)")
 UNSURE = re.compile(r"\s |\s$| \s|^ ")
 SPACES = re.compile(r"\s+")
+# A word after a single space, without any other white space.
+PLAIN_WORD = re.compile(r" \S+")
 # The faster encoder's split backtracks over every white-space character of a run, and fails at about a million.
 LONG_SPACES = 100_000
 # How byte-level tokenizers split text before merging.
@@ -63,6 +63,29 @@ class Encoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = _merger(path)
+        self.lengths = np.array([len(p) for p in piece_table(path)]) if self.merge else None
+
+    def table(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Ids of each word, as :meth:`words` gives them, for very many words at once.
+
+        Words that begin with a single space are strung together and encoded in
+        one go: nothing merges across their borders, and the lengths of the
+        pieces tell where each word's ids end.
+        """
+        listed = words.to_pylist()
+        if not self.merge:
+            return pa.array(self.words(listed), pa.large_binary())
+        joined = np.array([bool(PLAIN_WORD.fullmatch(w)) and not self.whole(w) for w in listed], bool)
+        ids = np.zeros(len(listed), object)
+        ids[~joined] = self.words([w for w, j in zip(listed, joined) if not j])
+        chosen = np.flatnonzero(joined)
+        for part in np.array_split(chosen, len(chosen) // 20_000 + 1):
+            data = [listed[i] for i in part.tolist()]
+            found = self.merge("".join(data)).astype("<u4")
+            ends = np.searchsorted(np.cumsum(self.lengths[found]), np.cumsum([len(w.encode()) for w in data])) + 1
+            raw, ends = found.tobytes(), (4 * ends).tolist()
+            ids[part] = [raw[a:b] for a, b in zip([0, *ends], ends)]
+        return pa.array(ids.tolist(), pa.large_binary())
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each string as little-endian unsigned 32-bit integers."""
@@ -100,55 +123,75 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     name = tokenizer_file(docs.sparkSession, tokenizer)
     position = docs.columns.index(text)
     blocks = text_blocks(docs, text)
-    shards = shard_count(blocks, 32 << 20)
-
-    def words_of(rows: pa.Table) -> tuple[list[list[str]], dict[str, int]]:
-        special = _special_tokens(SparkFiles.get(name))
-        texts, table = [], {}
-        for t in rows.column(position).to_pylist():
-            t = t or ""
-            first, *rest = [t] if any(s in t for s in special) else split_words(t)
-            words = [first, *[" " + w for w in rest]] if t else []
-            texts.append(np.fromiter((table.setdefault(w, len(table)) for w in words), np.int32, len(words)))
-        return texts, table
-
-    def by_shard(table: dict[str, int]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        words = list(table)
+    shards = shard_count(blocks, 16 << 20)
+
+    def words_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Where each text's words end, the word at every place, and the distinct words."""
+        texts, special = rows.column(position), _special_tokens(SparkFiles.get(name))
+        parts, words = _split(["" if t is None else t for t in texts.to_pylist()], special)
+        ends = np.cumsum(parts)
+        first = np.zeros(len(words), bool)
+        first[ends[parts > 0] - parts[parts > 0]] = True
+        # A text's first word has no space before it, so it is a word of its own kind.
+        begin, later = (words.filter(pa.array(x)).dictionary_encode() for x in (first, ~first))
+        places = np.zeros(len(words), np.int64)
+        places[first] = begin.indices.to_numpy()
+        places[~first] = later.indices.to_numpy() + len(begin.dictionary)
+        return ends, places, begin.dictionary.to_pylist() + [" " + w for w in later.dictionary.to_pylist()]
+
+    def by_shard(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         owner = np.fromiter((xxhash.xxh3_64_intdigest(w) % shards for w in words), np.int64, len(words))
         order = np.argsort(owner, kind="stable")
-        return words, order, np.searchsorted(owner[order], np.arange(shards + 1))
+        return order, np.searchsorted(owner[order], np.arange(shards + 1))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, order, ends = by_shard(words_of(unsqueeze(body.as_py()))[1])
-                yield from messages([message(s, block, word=pa.array([words[i] for i in order[ends[s]:ends[s + 1]]],
-                                                                     pa.large_string()))
-                                     for s in range(shards) if ends[s] < ends[s + 1]]).to_batches()
+    def new_words(block: int, rows: pa.Table) -> pa.Table:
+        words = words_of(rows)[2]
+        order, ends = by_shard(words)
+        ordered = pa.array(words, pa.large_string()).take(pa.array(order))
+        return messages([message(s, block, word=ordered[ends[s]:ends[s + 1]]) for s in range(shards)
+                         if ends[s] < ends[s + 1]])
 
     def reply(shard: int, asked: list) -> list[dict]:
-        encoder = shared_encoder(SparkFiles.get(name))
-        distinct = pa.chunked_array([c for _, t in asked for c in t.column("word").chunks]).unique()
-        ids = []
-        for start in range(0, len(distinct), 50_000):
-            ids += encoder.words(distinct.slice(start, 50_000).to_pylist())
-        ids = pa.array(ids, pa.large_binary())
-        return [message(shard, block, ids=ids.take(pc.index_in(t.column("word"), distinct).combine_chunks()))
-                for block, t in asked]
+        words = pa.concat_arrays([c for _, t in asked for c in t.column("word").chunks]).dictionary_encode()
+        ids, out, at = shared_encoder(SparkFiles.get(name)).table(words.dictionary), [], 0
+        for block, t in asked:
+            out.append(message(shard, block, ids=ids.take(words.indices[at:at + t.num_rows])))
+            at += t.num_rows
+        return out
 
     def finish(block: int, rows: pa.Table, replies: list) -> pa.Table:
-        texts, table = words_of(rows)
-        words, order, ends = by_shard(table)
-        ids: list[bytes] = [b""] * len(words)
-        for shard, got in replies:
-            for i, x in zip(order[ends[shard]:ends[shard + 1]], got.column("ids").to_pylist()):
-                ids[i] = x
-        found = pa.array([b"".join(map(ids.__getitem__, t.tolist())) for t in texts], pa.binary())
+        ends, places, words = words_of(rows)
+        order, _ = by_shard(words)
+        # Answers come in the order of the questions: by shard, and there as the words stood.
+        got = [c for _, r in sorted(replies, key=lambda x: x[0]) for c in r.column("ids").chunks]
+        at = np.empty(len(words), np.int64)
+        at[order] = np.arange(len(words))
+        ids = pa.concat_arrays(got) if got else pa.array([], pa.large_binary())
         kept = [c for c in rows.column_names if c != "ids"]
-        return rows.select(kept).append_column("ids", found)
+        return rows.select(kept).append_column("ids", _strung_together(ids, at[places], ends).cast(pa.binary()))
 
-    asked = blocks.select("block", "body").mapInArrow(ask, MESSAGE_SCHEMA)
-    return with_answers(blocks, answer(asked, reply), finish, extended(docs.schema, "ids binary"))
+    return with_answers(blocks, answer(ask(blocks, new_words), reply), finish, extended(docs.schema, "ids binary"))
+
+
+def _split(texts: list[str], special: list[str]) -> tuple[np.ndarray, pa.Array]:
+    """Number of words of every text, and all words one after another."""
+    counts, words = [], [pa.array([], pa.large_string())]
+    for start in range(0, len(texts), 200):
+        split = [[] if not t else [t] if any(s in t for s in special) else split_words(t)
+                 for t in texts[start:start + 200]]
+        counts += map(len, split)
+        words.append(pa.array(list(chain.from_iterable(split)), pa.large_string()))
+    return np.array(counts, np.int64), pa.concat_arrays(words)
+
+
+def _strung_together(values: pa.LargeBinaryArray, at: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """``values[at]`` joined up to each of ``ends``: taken values lie one after another in memory already."""
+    taken = values.take(pa.array(at))
+    if not len(taken):
+        return pa.array([b""] * len(ends), pa.large_binary())
+    _, offsets, data = taken.buffers()
+    borders = np.frombuffer(offsets, np.int64)[taken.offset:][np.concatenate([[0], ends])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(borders.tobytes()), data])
 
 
 def _merger(path: str):
@@ -171,6 +214,7 @@ def _merger(path: str):
                              special_tokens={}).encode_to_numpy
 
 
+@lru_cache(2)
 def _special_tokens(path: str) -> list[str]:
     with open(path, encoding="utf-8") as f:
         return [t["content"] for t in json.load(f)["added_tokens"]]
@@ -201,13 +245,18 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """
     name = tokenizer_file(encoded.sparkSession, tokenizer)
 
-    def join_pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = piece_table(SparkFiles.get(name))
-        for column in batches:
-            yield column.map(lambda x: b"".join(map(pieces.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
-                             .decode("utf-8", "replace"))
-
-    return encoded.withColumn("decoded", F.pandas_udf(join_pieces, "string")(F.col(ids)))
+    @F.arrow_udf("string")
+    def join_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = pa.array(piece_table(SparkFiles.get(name)), pa.large_binary())
+        for column in columns:
+            rows = [x or b"" for x in column.to_pylist()]
+            decoded = _strung_together(pieces, np.frombuffer(b"".join(rows), "<u4"), np.cumsum([len(x) // 4 for x in rows]))
+            try:
+                yield decoded.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:  # not all of it is UTF-8
+                yield pa.array([x.decode("utf-8", "replace") for x in decoded.to_pylist()], pa.string())
+
+    return encoded.withColumn("decoded", join_pieces(F.col(ids)))
 
 
 def encoder(spark, path: str):

@@ -4,8 +4,9 @@ Several operators need every document of the corpus to look something up in a
 global table (is this string repeated elsewhere? what are this word's token
 ids?).  Sending one row per word or byte position through a shuffle would cost
 many times the input, so they work on *blocks*: a few megabytes of whole rows,
-held as one compressed Arrow stream.  A block asks its questions in one packed
-message per shard of the global table and gets one packed answer back.
+held as one compressed Arrow stream in a file all executors share.  A block asks
+its questions in one packed message per shard of the global table and gets one
+packed answer back.  Only messages are shuffled; the blocks stay in their files.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerlens.session import checkpoint_dir
 
 BLOCK_BYTES = 8 << 20
+# Blocks dealt to one task, on average.
+TASK_BLOCKS = 3
 MESSAGE_SCHEMA = "shard int, block long, body binary"
 
 
@@ -60,7 +64,7 @@ def utf8_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
 def squeeze(table: pa.Table) -> bytes:
     """A table as one compressed Arrow stream."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -79,22 +83,40 @@ def messages(rows: list[dict]) -> pa.Table:
                                                         ("body", pa.binary())]))
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+
+
 def text_blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Whole rows of ``docs`` packed into blocks of about ``block_bytes`` of text.
 
-    Returns ``block long, n_bytes long, body binary``, stored once so that all
-    later passes see the same blocks.  A longer text gets a block of its own.
+    Returns the list of blocks, ``block long, n_bytes long, place``, stored once
+    so that all later passes see the same blocks; :func:`read_block` gives the
+    rows at a place.  A longer text gets a block of its own.  Every attempt of a
+    task writes a file of its own, and only attempts that ended well are listed.
     """
     position = docs.columns.index(text)
+    folder = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/blocks-{uuid.uuid4().hex}"
+    schema = pa.schema([("block", pa.int64()), ("n_bytes", pa.int64()), ("place", pa.struct(
+        [("path", pa.string()), ("at", pa.int64()), ("size", pa.int64())]))])
 
     def pack(batches):
-        task, number, rows, size = TaskContext.get().partitionId(), 0, [], 0
+        task, path, out, listed, rows, size = TaskContext.get().partitionId(), None, None, [], [], 0
+
+        def end_block():
+            nonlocal path, out, rows, size
+            if out is None:
+                path = f"{folder}/{uuid.uuid4().hex}"
+                store, name = open_store(path)
+                store.create_dir(name.rpartition("/")[0], recursive=True)
+                out = store.open_output_stream(name, compression=None)
+            body, at = squeeze(pa.Table.from_batches(rows)), out.tell()
+            out.write(body)
+            listed.append({"block": (task << 32) + len(listed), "n_bytes": size,
+                           "place": {"path": path, "at": at, "size": len(body)}})
+            rows, size = [], 0
 
-        def block():
-            return pa.RecordBatch.from_pylist([{"block": (task << 32) + number, "n_bytes": size,
-                                                "body": squeeze(pa.Table.from_batches(rows))}],
-                                              schema=pa.schema([("block", pa.int64()), ("n_bytes", pa.int64()),
-                                                                ("body", pa.binary())]))
         for batch in batches:
             start = 0
             lengths = pc.binary_length(batch.column(position)).fill_null(0).to_pylist()
@@ -102,15 +124,39 @@ def text_blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> D
                 if size and size + n > block_bytes:
                     if i > start:
                         rows.append(batch.slice(start, i - start))
-                    yield block()
-                    start, number, rows, size = i, number + 1, [], 0
+                    end_block()
+                    start = i
                 size += n
             if len(lengths) > start:
                 rows.append(batch.slice(start))
         if rows:
-            yield block()
+            end_block()
+        if out is not None:
+            out.close()
+            yield pa.RecordBatch.from_pylist(listed, schema=schema)
+
+    return stored(docs.mapInArrow(pack, "block long, n_bytes long, place struct<path: string, at: long, size: long>"),
+                  "blocks")
+
+
+def read_block(place: dict) -> pa.Table:
+    """The rows of a block."""
+    store, name = open_store(place["path"])
+    with store.open_input_file(name) as source:
+        return unsqueeze(source.read_at(place["size"], place["at"]))
 
-    return stored(docs.mapInArrow(pack, "block long, n_bytes long, body binary"), "blocks")
+
+def _block_tasks(blocks: DataFrame) -> int:
+    return max(1, math.ceil(blocks.count() / TASK_BLOCKS))
+
+
+def ask(blocks: DataFrame, questions) -> DataFrame:
+    """The messages that ``questions(block, rows)`` returns for every block."""
+    def run(batches):
+        for batch in batches:
+            for block, place in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                yield from questions(block, read_block(place)).to_batches()
+    return blocks.select("block", "place").repartition(_block_tasks(blocks), "block").mapInArrow(run, MESSAGE_SCHEMA)
 
 
 def shard_count(blocks: DataFrame, shard_bytes: int = BLOCK_BYTES) -> int:
@@ -134,13 +180,15 @@ def with_answers(blocks: DataFrame, answers: DataFrame, finish, schema: T.Struct
 
     def run(own: pa.Table, got: pa.Table) -> pa.Table:
         replies = [(s, unsqueeze(x.as_py())) for s, x in zip(got.column("shard").to_pylist(), got.column("body"))]
-        out = [finish(b, unsqueeze(x.as_py()), replies)
-               for b, x in zip(own.column("block").to_pylist(), own.column("body"))]
+        out = [finish(b, read_block(p), replies)
+               for b, p in zip(own.column("block").to_pylist(), own.column("place").to_pylist())]
         if not out:
             return wanted.empty_table() if wanted else messages([])
         return out[0].cast(wanted) if wanted else out[0]
-    return (blocks.select("block", "body").groupBy("block")
-            .cogroup(answers.groupBy("block")).applyInArrow(run, schema))
+    # A fixed number of tasks: the answers' size says nothing about the size of the blocks.
+    tasks = _block_tasks(blocks)
+    return (blocks.select("block", "place").repartition(tasks, "block").groupBy("block")
+            .cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(run, schema))
 
 
 def extended(schema: T.StructType, extra: str) -> T.StructType:
@@ -149,5 +197,5 @@ def extended(schema: T.StructType, extra: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in added.names] + added.fields)
 
 
-__all__ = ["BLOCK_BYTES", "MESSAGE_SCHEMA", "answer", "discard", "extended", "in_own_tasks", "message", "messages",
-           "shard_count", "squeeze", "stored", "text_blocks", "unsqueeze", "utf8_texts", "with_answers"]
+__all__ = ["BLOCK_BYTES", "MESSAGE_SCHEMA", "answer", "ask", "discard", "extended", "in_own_tasks", "message",
+           "messages", "open_store", "read_block", "shard_count", "squeeze", "stored", "text_blocks", "unsqueeze", "utf8_texts", "with_answers"]

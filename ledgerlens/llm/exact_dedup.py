@@ -3,10 +3,11 @@
 Texts are dealt to partitions by length and content hash, after each Arrow
 batch has merged its own copies, so a text copied by a third of the corpus
 travels once per batch and not once per row.  Spark's external sort then brings
-the strings in the order of length and hash: everything that shares both forms
-one subtree of the partition's trie.  A subtree is complete, and leaves memory,
-as soon as the next one begins, so a task holds one subtree however many texts
-the partition has; what waits lies in Spark's own spill files.
+the strings in the order of length and hash, equal ones next to each other.
+They are inserted into a trie, which finds the equal ones byte by byte.  Once it
+holds ``SUBTREE_BYTES``, it is complete and leaves memory at the next border
+between hashes, so a task holds one such subtree however many texts the
+partition has; what waits lies in Spark's own spill files.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import utf8_texts
 
 
+# Text a trie takes in before it is written out.
+SUBTREE_BYTES = 8 << 20
+
+
 class RadixTrie:
     """A compressed radix trie over byte strings; terminals hold the id to keep and a count.
 
@@ -85,7 +90,7 @@ def copy_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id", keep
                  pa.array([x[1] for x in found.values()], pa.int64())], ["body", "ident", "copies"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtree, trie, terminals = None, None, {}
+        last, trie, terminals, size = None, RadixTrie(choose), {}, 0
 
         def finished() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
@@ -94,12 +99,13 @@ def copy_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id", keep
         ready: list[pa.RecordBatch] = []
         for batch in batches:
             for length, digest, body, i, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if (length, digest) != subtree:
-                    if terminals:
-                        ready.append(finished())
-                    subtree, trie, terminals = (length, digest), RadixTrie(choose), {}
+                if (length, digest) != last and size >= SUBTREE_BYTES:
+                    ready.append(finished())
+                    trie, terminals, size = RadixTrie(choose), {}, 0
+                last = length, digest
                 terminal = trie.insert(body, i, n)
-                terminals.setdefault(id(terminal), (digest, terminal))
+                if terminals.setdefault(id(terminal), (digest, terminal))[1][1] == n:
+                    size += length
             if ready:
                 yield from pa.Table.from_batches(ready).combine_chunks().to_batches()
                 ready = []

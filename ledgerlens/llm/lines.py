@@ -14,16 +14,14 @@ them, so the commonest line costs a shard one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, messages, shard_count, stored,
-                                   text_blocks, unsqueeze, with_answers)
+from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, ask, extended, message, messages, shard_count, stored,
+                                   text_blocks, with_answers)
 from ledgerlens.llm.passages import _cuts
 
 CHARS = 20
@@ -92,13 +90,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", ident: str = "doc_id", r
         at = lines[0][first]
         return [ids.is_null().to_numpy()[at].astype(np.uint8), ids.fill_null(0).to_numpy()[at], lines[1][first]]
 
-    def ask_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines = _lines(unsqueeze(body.as_py()).column("text").to_pylist())
-                selected = np.unique(_runs(lines, run, chars)[2])
-                key, times = np.unique(lines[2][selected], return_counts=True)
-                yield from by_shard(block, key, times=times).to_batches()
+    def ask_fingerprints(block: int, own: pa.Table) -> pa.Table:
+        lines = _lines(own.column("text").to_pylist())
+        key, times = np.unique(lines[2][np.unique(_runs(lines, run, chars)[2])], return_counts=True)
+        return by_shard(block, key, times=times)
 
     def tell_fingerprints(shard: int, asked: list) -> list[dict]:
         """Those a block asked for that occur more than once in the corpus."""
@@ -149,8 +144,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", ident: str = "doc_id", r
                          "n_lines": np.bincount(lines[0], minlength=len(texts)),
                          "n_removed": np.bincount(lines[0][gone], minlength=len(texts))})
 
-    shared = stored(answer(blocks.select("block", "body").mapInArrow(ask_fingerprints, MESSAGE_SCHEMA),
-                           tell_fingerprints), "fingerprints")
+    shared = stored(answer(ask(blocks, ask_fingerprints), tell_fingerprints), "fingerprints")
     firsts = answer(with_answers(blocks, shared, ask_runs, MESSAGE_SCHEMA), tell_runs)
     return (with_answers(blocks, firsts, cut, extended(rows.schema, "n_lines long, n_removed long"))
             .select("doc_id", "n_lines", "n_removed", "text"))

@@ -25,15 +25,13 @@ Window and gram hashes have 64 bits, besides the bits that choose the shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, extended, message, messages, shard_count, stored,
-                                   text_blocks, unsqueeze, utf8_texts, with_answers)
+from ledgerlens.llm.common import (MESSAGE_SCHEMA, answer, ask, extended, message, messages, shard_count, stored,
+                                   text_blocks, utf8_texts, with_answers)
 
 GRAM = 32
 SLICE = 1 << 19
@@ -148,27 +146,28 @@ def _data(rows: pa.Table, position: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts], dtype=np.int64)
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", match: int = 200, hot: int = HOT) -> DataFrame:
+def repeated_passages(docs: DataFrame, text: str = "text", match: int = 200, hot: int = HOT,
+                      as_text: bool = False) -> DataFrame:
     """``docs`` with ``n_bytes``, ``removed`` and ``kept_bytes``.
 
     ``removed`` lists the maximal runs to remove as ``start, end`` in bytes of
-    the UTF-8 text, ``kept_bytes`` is what remains.  All copies of a passage
+    the UTF-8 text, ``kept_bytes`` is what remains.  With ``as_text`` that comes
+    as text, ``kept_text``, without what a cut has left of a character.  All copies of a passage
     go, the first one too; texts under ``match`` bytes, empty and null ones
     lose nothing.  Other columns pass through.
     """
+    if not GRAM <= match <= 255:
+        raise ValueError(f"passages to match have between {GRAM} and 255 bytes")
     position, reach = docs.columns.index(text), match - GRAM
     width = match + reach + 2
     blocks = text_blocks(docs, text)
     shards = shard_count(blocks)
 
-    def ask_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                grams, times = np.unique(sampled_suffixes(*_data(unsqueeze(body.as_py()), position), match)[3],
-                                         return_counts=True)
-                cut = _cuts(grams, shards)
-                yield from messages([message(s, block, key=grams[cut[s]:cut[s + 1]], times=times[cut[s]:cut[s + 1]])
-                                     for s in range(shards) if cut[s] < cut[s + 1]]).to_batches()
+    def ask_grams(block: int, rows: pa.Table) -> pa.Table:
+        grams, times = np.unique(sampled_suffixes(*_data(rows, position), match)[3], return_counts=True)
+        cut = _cuts(grams, shards)
+        return messages([message(s, block, key=grams[cut[s]:cut[s + 1]], times=times[cut[s]:cut[s + 1]])
+                         for s in range(shards) if cut[s] < cut[s + 1]])
 
     def count(asked: list) -> tuple[list[np.ndarray], np.ndarray]:
         """Corpus-wide count of every asked key."""
@@ -265,16 +264,18 @@ def repeated_passages(docs: DataFrame, text: str = "text", match: int = 200, hot
             removed.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
             kept.append(data[begin:end][~gone[begin:end]].tobytes())
             begin = end
+        remains = (pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text
+                   else pa.array(kept, pa.binary()))
         out = rows.drop_columns([c for c in added if c in rows.column_names])
         sizes = np.diff(np.concatenate([[0], ends])).astype(np.int64)
-        for name, column in zip(added, (pa.array(sizes), pa.array(removed, spans), pa.array(kept, pa.binary()))):
+        for name, column in zip(added, (pa.array(sizes), pa.array(removed, spans), remains)):
             out = out.append_column(name, column)
         return out
 
-    added = ["n_bytes", "removed", "kept_bytes"]
+    added = ["n_bytes", "removed", "kept_text" if as_text else "kept_bytes"]
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    grams = stored(answer(blocks.select("block", "body").mapInArrow(ask_grams, MESSAGE_SCHEMA), tell_grams), "grams")
+    grams = stored(answer(ask(blocks, ask_grams), tell_grams), "grams")
     suffixes = answer(with_answers(blocks, grams, ask_suffixes, MESSAGE_SCHEMA), tell_suffixes)
     return with_answers(blocks, grams.unionByName(suffixes), finish,
                         extended(docs.schema, "n_bytes long, removed array<struct<start: long, end: long>>, "
-                                              "kept_bytes binary"))
+                                              + ("kept_text string" if as_text else "kept_bytes binary")))

@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlens.llm.common import extended, in_own_tasks, squeeze, stored, unsqueeze
-from ledgerlens.llm.warc import open_store
+from ledgerlens.llm.common import extended, in_own_tasks, open_store, squeeze, stored, unsqueeze
 from ledgerlens.session import checkpoint_dir
 
 FORMAT = b"IDPLANE1"

@@ -15,26 +15,21 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import in_own_tasks, open_store, stored
 from ledgerlens.session import checkpoint_dir
 
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 32 << 20
 CHUNK = 1 << 20
+STEP = 1 << 12
 LEAST_SHARED = 100
 RECORD = ("record_id string, record_type string, refers_to string, target_uri string, payload_digest string, "
           "payload_bytes long, payload binary")
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def _member(data: bytes) -> bytes:
     packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
@@ -96,11 +91,30 @@ def write_archives(pages: DataFrame, folder: str, payload: str = "html", ident:
     return stored(rows.mapInArrow(write, "path string, n_bytes long"), "archives")
 
 
+class Buffered:
+    """``read(at, n)`` over a file that fetches each stretch once.
+
+    May return fewer than ``n`` bytes, but at least ``STEP`` unless the file
+    ends.  Within ``[start, end)`` whole chunks are fetched, beyond it only
+    what the last record needs.
+    """
+
+    def __init__(self, fetch, size: int, end: int):
+        self.fetch, self.size, self.end = fetch, size, end
+        self.at, self.data = 0, b""
+
+    def __call__(self, at: int, n: int) -> bytes:
+        last = self.at + len(self.data)
+        if not self.at <= at <= last or last - at < STEP and last < self.size:
+            self.at, self.data = at, self.fetch(at, min(self.size - at, max(4 * STEP, min(CHUNK, self.end - at))))
+        return self.data[at - self.at:at - self.at + n]
+
+
 def _inflate(read, at: int, least: int | None = None) -> tuple[bytes, int] | None:
     """Content of the gzip member at ``at`` and where it ends; at most about ``least`` bytes if given."""
     unpack, parts, size = zlib.decompressobj(31), [], 0
     while not unpack.eof:
-        data = read(at, 4096 if least else CHUNK)
+        data = read(at, STEP)
         if not data:
             return (b"".join(parts), at) if least and size >= least else None
         try:
@@ -122,10 +136,10 @@ def records_from(read, start: int, end: int) -> Iterator[bytes]:
     """Raw records whose gzip members start in ``[start, end)``; ``read(at, n)`` gives bytes."""
     at = start
     while at < end:
-        data = read(at, CHUNK + len(MAGIC) - 1)
+        data = read(at, CHUNK)
         found = data.find(MAGIC)
-        if found < 0 or found >= CHUNK:
-            at += CHUNK
+        if found < 0:
+            at += max(1, len(data) - len(MAGIC) + 1)
             continue
         at += found
         if at >= end:
@@ -163,7 +177,7 @@ def parse_record(raw: bytes) -> dict:
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Records of the archives in ``files`` (``path, n_bytes``), a task per few byte ranges.
+    """Records of the archives in ``files`` (``path, n_bytes``), a task per byte range.
 
     The digest of a response is taken from its payload, that of a revisit from
     its header.  Bytes that are no record are skipped.
@@ -180,8 +194,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                 store, name = open_store(path)
                 with store.open_input_file(name) as f:
                     out, held = [], 0
-                    for raw in records_from(lambda at, n: f.read_at(min(n, max(0, size - at)), at), start,
-                                            min(size, start + split_bytes)):
+                    end = min(size, start + split_bytes)
+                    for raw in records_from(Buffered(lambda at, n: f.read_at(n, at), size, end), start, end):
                         out.append(parse_record(raw))
                         held += len(raw)
                         if held > 4 << 20:
@@ -190,7 +204,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     if out:
                         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-    return splits.repartition(F.col("path"), F.col("start")).mapInArrow(run, RECORD)
+    return in_own_tasks(splits, "path", "start").mapInArrow(run, RECORD)
 
 
 def archive_folder(spark: SparkSession) -> str:

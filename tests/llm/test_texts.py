@@ -1,9 +1,11 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -33,6 +35,13 @@ def test_word_borders_never_change_ids(vocabulary):
         assert b"".join(encoder.words([first, *[" " + w for w in rest]])) == np.array(want, "<u4").tobytes(), repr(t)
 
 
+def test_words_encoded_at_once_equal_single_ones(vocabulary):
+    rng, encoder = random.Random(4), bpe.Encoder(vocabulary)
+    words = [first + "".join(rng.choice(["a", "it", "'s", "é", "7", "...", "\n", "\x1c", "　", " b", "<|endoftext|>", "漢"])
+                             for _ in range(rng.randrange(1, 6))) for first in ("", " ", "  ") for _ in range(2000)]
+    assert encoder.table(pa.array(words)).to_pylist() == encoder.words(words)
+
+
 def test_very_long_white_space_is_encoded(vocabulary):
     encoder = bpe.Encoder(vocabulary)
     for text in ("a" + " " * 1_100_000 + "b", "\n" * 1_100_000, "a \t" + " " * 99_990 + "b"):
@@ -106,6 +115,36 @@ def test_article_without_its_own_element_stays_whole(body):
     assert not {"Menu", "Buy now", "Read on", "Mail", "End", "Home", "News", "Press", "Shop"} & set(lines)
 
 
+TALK = "<p>" + "A made-up comment that goes on and on about nothing much. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("body, text", [
+    # Comments and adverts stay out however long they are, inside the article or beside it.
+    ("<article><h1>Head</h1><p>Short news.</p><div class=comments>%s</div></article>" % TALK, "Head\nShort news."),
+    ("<article><p>Short news of today.</p><div class='ad-slot'>%s</div></article>" % TALK, "Short news of today."),
+    ("<div><h1>Head</h1><p>%s</p></div><section id=comments>%s</section>" % (LONG[0], TALK), "Head\n" + LONG[0]),
+    # A class counts as a whole, not for a word in it.
+    ("<article><p>Shares fell.</p><p class='share-price'>12.50</p><div class='ad-hoc'>An ad hoc note.</div></article>",
+     "Shares fell.\n12.50\nAn ad hoc note."),
+    # A longer teaser is not the article.
+    ("<article><h1>Head</h1><p>%s</p></article><article class=teaser><h2>Next</h2>%s</article>" % (LONG[0], TALK),
+     "Head\n" + LONG[0]),
+    ("<article><h1>Head</h1><p>%s</p></article><article><h2>Next</h2>%s</article>" % (LONG[0], TALK), "Head\n" + LONG[0]),
+    # What wraps the whole page is no form, and many empty blocks don't end an article.
+    ("<form><div><h1>Head</h1><p>%s</p></div></form>" % LONG[0], "Head\n" + LONG[0]),
+    ("<article><p>One.</p>" + "<aside>Read on</aside>" * 9 + "<p>Two.</p></article>", "One.\nTwo."),
+])
+def test_article_without_what_surrounds_it(body, text):
+    page = "<body><header><h1>Site</h1></header><nav>Menu</nav>%s<footer>End</footer></body>"
+    assert html_text.main_text(page % body) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    assert html_text.main_text("<ul>" + "<li>one <b>x</i>" * 20_000).startswith("one x\none x")
+    assert time.process_time() - began < 1
+
+
 def test_pages_of_odd_rows(odd_docs, no_docs):
     pages = odd_docs.withColumnRenamed("text", "html").withColumnRenamed("score", "text")
     assert html_text.extract_text(pages).count() == pages.count()
@@ -127,7 +166,21 @@ def test_archives_round_trip(spark, odd_docs, no_docs, scratch):
                                                   scratch)).count() == 0
 
 
-def test_false_magic_is_no_record():
+def test_archives_are_read_once_and_in_parallel(spark, scratch):
+    pages = spark.range(4000).selectExpr("id page_id", "repeat(sha2(string(id), 256), 1 + id % 40) html", "null url")
+    files = warc.write_archives(pages.coalesce(1), scratch)
+    path, size = files.select("path", "n_bytes").first()
+    split = size // 7
+    assert warc.read_archives(files, split_bytes=split).rdd.getNumPartitions() == 8
+    data, fetched, found = open(path.removeprefix("file:"), "rb").read(), [], 0
+    for start in range(0, size, split):
+        end = min(size, start + split)
+        read = warc.Buffered(lambda at, n: fetched.append(n) or data[at:at + n], size, end)
+        found += len(list(warc.records_from(read, start, end)))
+    assert found == 4000 and sum(fetched) < 2 * size
+
+
+def test_false_magic_is_no_record():  # made-up bytes between the records
     raw = warc._member(warc._record("a", "response", None, None, "0", 3, b"abc"))
     data = warc.MAGIC + b"junk" + warc.MAGIC + raw + raw + warc._member(b"no record")
     read = lambda at, n: data[at:at + n]
@@ -155,6 +208,17 @@ def test_rule_order_never_changes_verdicts():
     assert [verdict(t) for t in texts] == [True, True, True, False]
 
 
+def test_training_rows_are_drawn_before_texts_are_read(spark):
+    docs = spark.createDataFrame([(i % 90, f"text {i}", "x") for i in range(100)], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, i % 2 if i < 80 else None) for i in range(100)] + [(None, 1)],
+                                   "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(docs, labels, rows=20)
+    drawn = {r.doc_id: r.toxic for r in sample.collect()}
+    assert len(drawn) == 20 and all(t == i % 2 and i < 80 for i, t in drawn.items())
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_toxicity_learns_and_handles_odd_rows(spark, odd_docs, no_docs):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
