@@ -113,15 +113,17 @@ def tokenizer_file(spark, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids as little-endian unsigned 32-bit integers.
 
     The ids are those the tokenizers library gives for the whole text without
     added special tokens.  Null counts as empty and has no ids.  Other columns
-    pass through.
+    pass through.  ``decoded`` adds what :func:`decode` makes of the ids, in the
+    same Python process: two at a time need twice the memory.
     """
     name = tokenizer_file(docs.sparkSession, tokenizer)
     position = docs.columns.index(text)
+    added = {"ids": "binary", "decoded": "string"} if decoded else {"ids": "binary"}
     blocks = text_blocks(docs, text)
     shards = shard_count(blocks, 16 << 20)
 
@@ -167,10 +169,12 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
         at = np.empty(len(words), np.int64)
         at[order] = np.arange(len(words))
         ids = pa.concat_arrays(got) if got else pa.array([], pa.large_binary())
-        kept = [c for c in rows.column_names if c != "ids"]
-        return rows.select(kept).append_column("ids", _strung_together(ids, at[places], ends).cast(pa.binary()))
+        found = _strung_together(ids, at[places], ends).cast(pa.binary())
+        out = rows.drop_columns([c for c in added if c in rows.column_names]).append_column("ids", found)
+        return out.append_column("decoded", _decoded(found, shared_pieces(SparkFiles.get(name)))) if decoded else out
 
-    return with_answers(blocks, answer(ask(blocks, new_words), reply), finish, extended(docs.schema, "ids binary"))
+    return with_answers(blocks, answer(ask(blocks, new_words), reply), finish,
+                        extended(docs.schema, ", ".join(f"{c} {kind}" for c, kind in added.items())))
 
 
 def _split(texts: list[str], special: list[str]) -> tuple[np.ndarray, pa.Array]:
@@ -236,6 +240,22 @@ def piece_table(path: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+@lru_cache(2)
+def shared_pieces(path: str) -> pa.LargeBinaryArray:
+    """The table of pieces, one for all tasks of a Python worker."""
+    return pa.array(piece_table(path), pa.large_binary())
+
+
+def _decoded(ids: pa.Array, pieces: pa.LargeBinaryArray) -> pa.StringArray:
+    """The text of each row's ids, joined to their pieces by position in the table."""
+    rows = [x or b"" for x in ids.to_pylist()]
+    texts = _strung_together(pieces, np.frombuffer(b"".join(rows), "<u4"), np.cumsum([len(x) // 4 for x in rows]))
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # not all of it is UTF-8
+        return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``, the text its ids stand for.
 
@@ -247,14 +267,8 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 
     @F.arrow_udf("string")
     def join_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array(piece_table(SparkFiles.get(name)), pa.large_binary())
         for column in columns:
-            rows = [x or b"" for x in column.to_pylist()]
-            decoded = _strung_together(pieces, np.frombuffer(b"".join(rows), "<u4"), np.cumsum([len(x) // 4 for x in rows]))
-            try:
-                yield decoded.cast(pa.large_string()).cast(pa.string())
-            except pa.ArrowInvalid:  # not all of it is UTF-8
-                yield pa.array([x.decode("utf-8", "replace") for x in decoded.to_pylist()], pa.string())
+            yield _decoded(column, shared_pieces(SparkFiles.get(name)))
 
     return encoded.withColumn("decoded", join_pieces(F.col(ids)))
 

@@ -48,9 +48,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the text decoded from them."""
-    path = vocabulary()
-    encoded = bpe.encode(_texts(spark, data_dir), path).select("doc_id", "ids")
-    return bpe.decode(encoded, path).select(
+    return bpe.encode(_texts(spark, data_dir), vocabulary(), decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

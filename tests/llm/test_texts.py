@@ -22,6 +22,8 @@ def test_encoding_equals_the_tokenizer_and_decodes(odd_docs, no_docs, vocabulary
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == _ids(vocabulary, r.text)
         assert r.decoded == (r.text or "") and r.score in ("kept", "x", None)
+    both = bpe.encode(odd_docs.withColumn("decoded", odd_docs.n_words), vocabulary, decoded=True)
+    assert sorted(map(str, both.select(*rows[0].__fields__).collect())) == sorted(map(str, rows))
 
 
 def test_word_borders_never_change_ids(vocabulary):
