@@ -90,29 +90,59 @@ def write_bursts(audit: DataFrame, threshold: int = 50, seconds: int = 60) -> Da
             .select("id", "actor", "action_timestamp", "writes_in_window"))
 
 
-def _day_numbers(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
+# Writes and tickets meet within slices of time this long, so no task holds a whole day of a busy account.
+SLICE_SECONDS = 3_600
+
+
+def _slice_numbers(micros: Column) -> Column:
+    return F.floor(micros / F.lit(SLICE_SECONDS * 1_000_000))
+
+
+def _ticket_slices(tickets: DataFrame) -> DataFrame:
+    """Each ticket cut at the borders of time slices: ``slice`` and ``starts, ends`` in microseconds.
+
+    A ticket gives a row for every hour it lasts.
+    """
+    width = F.lit(SLICE_SECONDS * 1_000_000)
+    return (tickets.withColumns({"begin": F.unix_micros("valid_from"), "end": F.unix_micros("valid_to")})
+            .where(F.col("end") > F.col("begin"))
+            .withColumn("slice", F.explode(F.sequence(_slice_numbers(F.col("begin")), _slice_numbers(F.col("end") - 1))))
+            .withColumns({"starts": F.greatest("begin", F.col("slice") * width),
+                          "ends": F.least("end", (F.col("slice") + 1) * width)})
+            .drop("begin", "end", "valid_from", "valid_to"))
+
+
+def covered_intervals(tickets: DataFrame) -> DataFrame:
+    """When each actor may write to each table: disjoint intervals ``starts, ends`` within each time slice.
+
+    However many tickets overlap, a slice they fill gives one row, and already
+    every task of the first stage keeps only one.
+    """
+    key = ["actor", "target_table", "slice"]
+    pieces = _ticket_slices(tickets.where(F.col("status") == "approved")).select(*key, "starts", "ends").distinct()
+    in_order = Window.partitionBy(*key).orderBy("starts", "ends")
+    reached = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (pieces.withColumn("gap", F.when(F.col("starts") <= reached, 0).otherwise(1))
+            .withColumn("island", F.sum("gap").over(in_order))
+            .groupBy(*key, "island").agg(F.min("starts").alias("starts"), F.max("ends").alias("ends")).drop("island"))
 
 
 def ticket_usage(changes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Personal-data writes made under each approved ticket, also tickets nobody used.
 
-    Writes and tickets meet by actor, table and day.  The writes a ticket
+    Writes and tickets meet by actor, table and time slice.  The writes a ticket
     covers are summed up per record first, so a busy ticket is counted by many
     tasks.
     """
     approved = tickets.where(F.col("status") == "approved").select(
         "ticket_id", "ticket_ref", "actor", "target_table", "valid_from", "valid_to")
-    days = (approved.where(F.col("valid_to") > F.col("valid_from"))
-            .withColumn("day", F.explode(F.sequence(
-                _day_numbers(F.col("valid_from")),
-                _day_numbers(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))))
-    dated = (changes.where(audited_changes(changes))
-             .dropDuplicates(["change_id"])
-             .select("actor", "target_table", "record_id", F.col("changed_at").alias("action_timestamp"))
-             .withColumn("day", _day_numbers(F.col("action_timestamp"))))
-    used = (dated.join(days.drop("ticket_ref"), ["actor", "target_table", "day"])
-            .where((F.col("action_timestamp") >= F.col("valid_from")) & (F.col("action_timestamp") < F.col("valid_to")))
+    writes = (changes.where(audited_changes(changes))
+              .dropDuplicates(["change_id"])
+              .select("actor", "target_table", "record_id", F.col("changed_at").alias("action_timestamp"),
+                      F.unix_micros("changed_at").alias("at"))
+              .withColumn("slice", _slice_numbers(F.col("at"))))
+    used = (writes.join(_ticket_slices(approved.drop("ticket_ref")), ["actor", "target_table", "slice"])
+            .where((F.col("at") >= F.col("starts")) & (F.col("at") < F.col("ends")))
             .groupBy("ticket_id", "record_id")
             .agg(F.count(F.lit(1)).alias("n"), F.min("action_timestamp").alias("a"), F.max("action_timestamp").alias("b"))
             .groupBy("ticket_id")
@@ -128,26 +158,14 @@ def unticketed_writes(audit: DataFrame, tickets: DataFrame) -> DataFrame:
 
     Coverage is ``valid_from <= t < valid_to``; tickets whose window is empty
     cover nothing, and the default actor of writes without one matches no
-    ticket.  Each approved
-    ticket is listed under every UTC day it spans, so the range check runs
-    per (actor, table, day) and a busy actor's writes are never compared with
-    all of that actor's tickets at once.
+    ticket.  See :func:`covered_intervals` for how tickets are merged first.
     """
-    approved = (tickets.where((F.col("status") == "approved") & (F.col("valid_to") > F.col("valid_from"))
-                              & (F.col("actor") != F.lit(DEFAULT_ACTOR)))
-                .select(F.col("actor").alias("t_actor"), F.col("target_table").alias("t_table"),
-                        "valid_from", "valid_to",
-                        F.explode(F.sequence(_day_numbers(F.col("valid_from")),
-                                             _day_numbers(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))
-                        .alias("t_day")))
-    dated = audit.withColumn("day", _day_numbers(F.col("action_timestamp")))
-    return dated.join(
-        approved,
-        (dated["actor"] == approved["t_actor"]) & (dated["target_table"] == approved["t_table"])
-        & (dated["day"] == approved["t_day"])
-        & (dated["action_timestamp"] >= approved["valid_from"])
-        & (dated["action_timestamp"] < approved["valid_to"]),
-        "left_anti").select(*AUDIT_COLUMNS)
+    covered = covered_intervals(tickets.where(F.col("actor") != F.lit(DEFAULT_ACTOR))).alias("c")
+    writes = (audit.withColumn("at", F.unix_micros("action_timestamp"))
+              .withColumn("slice", _slice_numbers(F.col("at"))).alias("w"))
+    same = [F.col(f"w.{k}") == F.col(f"c.{k}") for k in ("actor", "target_table", "slice")]
+    return writes.join(covered, [*same, F.col("at") >= F.col("starts"), F.col("at") < F.col("ends")],
+                       "left_anti").select(*AUDIT_COLUMNS)
 
 
 def security_alerts(audit: DataFrame, tickets: DataFrame, threshold: int = 50, seconds: int = 60,

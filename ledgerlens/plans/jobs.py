@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cases, collusion, identity, privacy, refresh, repayment
 from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
 from ledgerlens.operators.changes import apply_changes, constraint_violations, normalize_table
-from ledgerlens.plans.storage import (append_new_ids, initial_state, merge_changes, read_current, visible,
-                                      write_version)
+from ledgerlens.plans.storage import append_new_ids, read_state, update_state, visible, write_version
 from ledgerlens.sources.schemas import AUDITED_TABLES, LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_csv_table, read_table
 from ledgerlens.streaming.audit_stream import DAY, read_audit_table, with_action_date
@@ -210,17 +209,13 @@ def audit_capture_job(spark: SparkSession, changes: DataFrame, snapshots: dict[s
     log_path = f"{out_dir}/audit_log"
     append_new_ids(with_action_date(audit_log(changes)), log_path, DAY)
     for table in AUDITED_TABLES:
-        base = f"{out_dir}/{table}"
-        state = read_current(spark, base)
-        if state is None:
-            state = initial_state(snapshots[table])
-        write_version(merge_changes(state, changes, table), base)
+        update_state(spark, f"{out_dir}/{table}", table, snapshots[table], changes)
     return read_audit_table(spark, log_path)
 
 
 def current_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     """A personal-data table as maintained by :func:`audit_capture_job`."""
-    state = read_current(spark, f"{out_dir}/{table}")
+    state = read_state(spark, f"{out_dir}/{table}", table)
     return None if state is None else visible(state, table)
 
 

@@ -10,7 +10,9 @@
   partitions the new rows touch (dynamic partition pruning).
 * **Keyed state.**  A snapshot kept under a change feed stores, per key, the
   ``change_id`` that set it and a tombstone for deletes, so a late or replayed
-  change with a lower id never overwrites a newer one.
+  change with a lower id never overwrites a newer one.  The state is split into
+  parts by a hash of the key, each with a version of its own, so a batch reads
+  and rewrites only the parts that hold its keys.
 
 Old versions are kept; retention is left to the operator of the storage.
 """
@@ -38,9 +40,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def new_version(spark: SparkSession, base: str) -> int:
+def new_version(spark: SparkSession, base: str, log_name: str = VERSION_LOG) -> int:
     """A version number above every logged one, whichever application wrote it."""
-    log = f"{base.rstrip('/')}/{VERSION_LOG}"
+    log = f"{base.rstrip('/')}/{log_name}"
     newest = spark.read.parquet(log).agg(F.max("version")).first()[0] if path_exists(spark, log) else 0
     return max(time.time_ns(), (newest or 0) + 1)
 
@@ -120,6 +122,57 @@ def merge_changes(state: DataFrame, changes: DataFrame, table: str) -> DataFrame
     return kept.unionByName(accepted)
 
 
+PART_LOG = "_part_versions"
+
+# Parts of a keyed state.  Fixed: stored parts would not match another number.
+STATE_PARTS = 256
+
+
+def _part(key: str):
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(STATE_PARTS)).cast("int")
+
+
+def part_paths(spark: SparkSession, base: str) -> dict[int, str]:
+    """The folder with the newest complete version of every part that has rows."""
+    log = f"{base.rstrip('/')}/{PART_LOG}"
+    if not path_exists(spark, log):
+        return {}
+    newest = spark.read.parquet(log).groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
+    return {r.part: r.path for r in newest.select("part", "v.path").collect()}
+
+
+def read_state(spark: SparkSession, base: str, table: str, parts: set[int] | None = None) -> DataFrame | None:
+    """The keyed state at ``base``, or only its ``parts``; None before the first batch."""
+    paths = part_paths(spark, base)
+    if not paths:
+        return read_current(spark, base)  # a state from before it was split, if any
+    chosen = [path for part, path in sorted(paths.items()) if parts is None or part in parts]
+    schema = initial_state(spark.createDataFrame([], RAW_SCHEMAS[table])).schema
+    return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
+
+
+def update_state(spark: SparkSession, base: str, table: str, snapshot: DataFrame, changes: DataFrame) -> None:
+    """Merge a batch of changes into the keyed state at ``base``, which starts from ``snapshot``.
+
+    All new parts are logged in one file once their data is complete, so a run
+    stopped before leaves the state as it was, and a replayed batch merges to
+    the same.
+    """
+    key, parts = PRIMARY_KEYS[table], None
+    if part_paths(spark, base):
+        parts = {r.part for r in latest_changes(changes, table).select(_part("record_id").alias("part")).distinct().collect()}
+        if not parts:
+            return
+    state = read_state(spark, base, table, parts)
+    merged = merge_changes(initial_state(snapshot) if state is None else state, changes, table)
+    version = new_version(spark, base, PART_LOG)
+    path = f"{base.rstrip('/')}/parts-{version}_{time.time_ns()}"
+    merged.withColumn("part", _part(key)).repartition("part").write.partitionBy("part").parquet(path)
+    written = spark.read.parquet(path).select("part").distinct()
+    (written.select(F.lit(version).alias("version"), "part", F.concat(F.lit(f"{path}/part="), F.col("part")).alias("path"))
+     .coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/{PART_LOG}"))
+
+
 def visible(state: DataFrame, table: str) -> DataFrame:
     """The snapshot a reader sees: live rows, table columns only."""
     columns = [f.name for f in RAW_SCHEMAS[table].fields]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.plans.storage import initial_state, merge_changes, read_current, visible, write_version
+from ledgerlens.plans.storage import read_state, update_state, visible
 from ledgerlens.streaming.feed import read_change_stream
 
 
@@ -16,17 +16,14 @@ def snapshot_upsert_stream(spark: SparkSession, feed_path: str, snapshot: DataFr
 
     The highest ``change_id`` per key wins whatever the arrival order: state
     keeps the id that set each key and tombstones for deletes, so a late
-    change with a lower id is ignored.  Each batch writes a new state version
-    and logs it after the data is complete; a replayed batch merges to the same
-    state.  The first batch starts from ``snapshot``.
+    change with a lower id is ignored.  Each batch writes a new version of the
+    parts that hold its keys and logs them after the data is complete; a replayed
+    batch merges to the same state.  The first batch starts from ``snapshot``.
     """
     feed = read_change_stream(spark, feed_path, max_files_per_trigger).where(f"target_table = '{table}'")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = read_current(spark, state_base)
-        if state is None:
-            state = initial_state(snapshot)
-        write_version(merge_changes(state, batch, table), state_base)
+        update_state(spark, state_base, table, snapshot, batch)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -35,5 +32,5 @@ def snapshot_upsert_stream(spark: SparkSession, feed_path: str, snapshot: DataFr
 
 def read_snapshot(spark: SparkSession, state_base: str, table: str = "customers") -> DataFrame | None:
     """The current snapshot kept by :func:`snapshot_upsert_stream`."""
-    state = read_current(spark, state_base)
+    state = read_state(spark, state_base, table)
     return None if state is None else visible(state, table)

@@ -76,6 +76,22 @@ def test_late_lower_change_id_never_overwrites(spark):
     assert [r.credit_limit_usd for r in storage.visible(state, "customers").collect()] == [9.0]
 
 
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark, odd_dir, scratch):
+    customers, feed = (read_table(spark, odd_dir, n) for n in ("customers", "pii_changes"))
+    storage.update_state(spark, scratch, "customers", customers, feed.where("false"))
+    before = storage.part_paths(spark, scratch)
+    assert len(before) > 100
+    touched = feed.where("target_table = 'customers' AND operation = 'DELETE'").limit(3)
+    touched = spark.createDataFrame(touched.collect(), feed.schema)
+    storage.update_state(spark, scratch, "customers", customers, touched)
+    after = storage.part_paths(spark, scratch)
+    assert 1 <= sum(before.get(p) != path for p, path in after.items()) <= 3
+    storage.update_state(spark, scratch, "customers", customers, feed.where("false"))
+    assert storage.part_paths(spark, scratch) == after
+    got = storage.visible(storage.read_state(spark, scratch, "customers"), "customers")
+    assert _same(got, CH.apply_changes(customers, touched, "customers"))
+
+
 def test_audit_stream_restart_holds_each_id_once(spark, sf_dir, scratch):
     feed = table_path(sf_dir, "pii_changes")
     sink, ckpt = f"{scratch}/audit", f"{scratch}/ckpt"

@@ -210,3 +210,14 @@ def test_unusable_customer_changes_count_as_never_sent(spark):
         "record_id", F.when(F.col("change_id") == 32, F.lit(3)).otherwise(F.col("record_id")).cast("long"))
     got = CH.apply_changes(customers, feed, "customers").collect()
     assert [(r.customer_id, r.credit_limit_usd) for r in got] == [(1, 5.0)]
+
+
+def test_overlapping_tickets_merge_within_time_slices(spark):
+    t = lambda h, m=0: dt.datetime(2026, 3, 1, h, m, tzinfo=dt.timezone.utc)
+    tickets = spark.createDataFrame(  # made-up tickets: two overlap, one touches them, one lies apart, one is refused
+        [(1, t(8, 30), t(10, 15), "approved"), (2, t(9, 50), t(11), "approved"), (3, t(11), t(11, 20), "approved"),
+         (4, t(11, 40), t(11, 50), "approved"), (5, t(11, 20), t(11, 40), "refused"), (6, t(9), t(9), "approved")],
+        "ticket_id long, valid_from timestamp, valid_to timestamp, status string").selectExpr(
+            "*", "'ann' actor", "'customers' target_table")
+    got = sorted((r.starts // 60_000_000 % 1440, r.ends // 60_000_000 % 1440) for r in A.covered_intervals(tickets).collect())
+    assert got == [(510, 540), (540, 600), (600, 660), (660, 680), (700, 710)]
