@@ -10,7 +10,7 @@ case file an analyst works through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import AS_OF, ratio_half_up
@@ -66,9 +66,16 @@ _EVIDENCE = ["customer_id", "component_id", "total_plans", "plans_at_merchant",
 
 
 def _with_delinquency(candidates: DataFrame, plans: DataFrame, installments: DataFrame, as_of: str) -> DataFrame:
-    owners = plans.join(candidates.select("customer_id").distinct(), "customer_id", "left_semi")
-    owned = installments.join(owners.select("plan_id"), "plan_id", "left_semi")
-    counts = customer_delinquency_counts(owners, owned, as_of)
+    """``candidates`` with the matured installments and defaults of their customers' plans.
+
+    The candidates are few and used twice, so they are stored first.
+    """
+    candidates = cut_lineage(candidates)
+    owners = (plans.select("plan_id", "customer_id")
+              .join(candidates.select("customer_id").distinct(), "customer_id", "left_semi"))
+    counts = (ledger(installments.join(owners, "plan_id"), as_of, where=F.col("is_matured"), matured_only=True)
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("matured_installments"), F.count_if("is_defaulted").alias("matured_defaults")))
     return (candidates.join(counts, "customer_id", "left")
             .fillna(0, subset=["matured_installments", "matured_defaults"])
             .withColumn("seasoned_default_rate",
@@ -94,7 +101,7 @@ def merchant_collusion(components: DataFrame, plans: DataFrame, installments: Da
             .where(F.col("plans_at_merchant") >= F.col("total_plans") * F.lit(float(min_concentration)))
             .join(members, "customer_id")
             .withColumn("order_concentration", ratio_half_up("plans_at_merchant", "total_plans")))
-    return _with_delinquency(conc, member_plans, installments, as_of).select(*_EVIDENCE)
+    return _with_delinquency(conc, plans, installments, as_of).select(*_EVIDENCE)
 
 
 def all_merchant_collusion(components: DataFrame, plans: DataFrame, installments: DataFrame,
@@ -109,14 +116,13 @@ def all_merchant_collusion(components: DataFrame, plans: DataFrame, installments
     if min_concentration <= 0:
         raise ValueError("min_concentration must be positive")
     per_pair = plans.groupBy("customer_id", "merchant_id").agg(F.count(F.lit(1)).alias("plans_at_merchant"))
-    totals = plans.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_plans"))
-    candidates = (per_pair.join(totals, "customer_id")
+    total = F.sum("plans_at_merchant").over(Window.partitionBy("customer_id"))
+    candidates = (per_pair.withColumn("total_plans", total)
                   .where(F.col("plans_at_merchant") >= F.col("total_plans") * F.lit(float(min_concentration)))
                   .join(customer_components(components), "customer_id")
                   .join(merchant_components(components), ["component_id", "merchant_id"], "left_semi")
                   .withColumn("order_concentration", ratio_half_up("plans_at_merchant", "total_plans")))
-    owners = plans.join(candidates.select("customer_id"), "customer_id", "left_semi")
-    return _with_delinquency(candidates, owners, installments, as_of).select("merchant_id", *_EVIDENCE)
+    return _with_delinquency(candidates, plans, installments, as_of).select("merchant_id", *_EVIDENCE)
 
 
 def _plans_by_merchant(components: DataFrame, plans: DataFrame) -> DataFrame:

@@ -262,27 +262,18 @@ def default_timing(plans: DataFrame, installments: DataFrame, min_clean: int = 3
     (at least ``min_clean``), ``other``, or ``none`` without a matured default.
     Every customer with plans appears.
     """
-    owners = plans.select("plan_id", "customer_id")
-    rows = (ledger(installments, as_of, where=F.col("is_matured"), matured_only=True)
-            .select("plan_id", "installment_id", "due_date", "is_defaulted")
-            .join(owners, "plan_id")
-            .repartition("customer_id"))
-    key = F.struct("due_date", "installment_id")
-    first = (rows.groupBy("customer_id")
-             .agg(F.count(F.lit(1)).alias("matured_installments"),
-                  F.min(F.when(F.col("is_defaulted"), key)).alias("first_default")))
-    clean = (rows.join(first, "customer_id")
-             .groupBy("customer_id")
-             .agg(F.first("matured_installments").alias("matured_installments"),
-                  F.first("first_default").alias("first_default"),
-                  F.count_if(key < F.col("first_default")).alias("clean_before")))
-    timed = (owners.select("customer_id").distinct()
-             .join(clean, "customer_id", "left")
-             .select("customer_id",
-                     F.coalesce("matured_installments", F.lit(0)).cast("bigint").alias("matured_installments"),
-                     F.when(F.col("first_default").isNotNull(), F.col("clean_before"))
-                     .cast("bigint").alias("clean_before_first_default"),
-                     F.col("first_default.due_date").alias("first_default_due")))
+    matured = (ledger(installments, as_of, where=F.col("is_matured"), matured_only=True)
+               .select("plan_id", "installment_id", "due_date", "is_defaulted"))
+    # One pass per customer; plans without matured installments come last and count nothing.
+    in_order = Window.partitionBy("customer_id").orderBy(F.col("due_date").asc_nulls_last(), "installment_id")
+    ranked = (plans.select("plan_id", "customer_id").join(matured, "plan_id", "left")
+              .withColumn("before", F.rank().over(in_order) - 1))
+    first = F.min(F.when(F.col("is_defaulted"), F.struct("before", "due_date")))
+    timed = (ranked.groupBy("customer_id")
+             .agg(F.count("due_date").alias("matured_installments"), first.alias("first"))
+             .select("customer_id", "matured_installments",
+                     F.col("first.before").cast("bigint").alias("clean_before_first_default"),
+                     F.col("first.due_date").alias("first_default_due")))
     return timed.withColumn(
         "timing",
         F.when(F.col("clean_before_first_default").isNull(), F.lit("none"))

@@ -41,3 +41,15 @@ def test_scans_read_only_the_needed_columns(spark, small_dir):
     assert "LessThanOrEqual(due_date" not in plan  # plan counts need every due date
     matured = catalog.vintage_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(due_date,2026-07-01)" in matured
+
+
+@pytest.mark.parametrize("name", ["default_timing", "all_merchant_collusion", "merchant_collusion"])
+def test_ledger_tables_are_scanned_once(spark, small_dir, name):
+    # Spark may scan a table's keys once more to build a bloom filter, where it expects that to pay.
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
+    try:
+        plan = getattr(catalog, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.runtime.bloomFilter.enabled")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert [sum(f"{table}.parquet" in line for line in scans) for table in ("/plans", "/installments")] == [1, 1]
