@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, cases, changes, collusion, identity, privacy, refresh, repayment
+from ledgerlens.operators import (audit, cases, changes, collusion, forecast, history, identity, privacy, refresh,
+                                   repayment)
 from ledgerlens.plans import jobs
 from ledgerlens.plans.storage import write_version
 from ledgerlens.session import checkpoint_dir, dataset_output_dir
 from ledgerlens.sources.schemas import LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_table, table_path
-from ledgerlens.streaming import audit_stream, snapshot_stream
+from ledgerlens.streaming import audit_stream, order_stream, snapshot_stream
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -121,6 +122,15 @@ def merchant_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.merchant_profitability(*_t(spark, data_dir, "merchants", "plans", "installments"))
 
 
+def loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.loss_forecast(*_t(spark, data_dir, "plans", "installments"))
+
+
+def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ledger_reconciliation_job(spark, *_t(spark, data_dir, "plans", "installments"),
+                                          _out(spark, data_dir, "ledger_reconciliation_job"))
+
+
 # ---- identity graph --------------------------------------------------------
 
 def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +287,19 @@ def case_file_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _out(spark, data_dir, "case_file_refresh_job"))
 
 
+def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cases.fraud_proximity(*_graph(spark, data_dir), read_table(spark, data_dir, "customers"))
+
+
+def self_dealing_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, data_dir, "self_dealing_orders_stream")
+    components = identity.cut_lineage(_components(spark, data_dir))
+    query = order_stream.self_dealing_orders_stream(spark, table_path(data_dir, "plans"), components, f"{out}/orders",
+                                                    f"{out}/checkpoint")
+    query.awaitTermination()
+    return order_stream.read_flagged_orders(spark, f"{out}/orders")
+
+
 # ---- tables ----------------------------------------------------------------
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +354,15 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot_changes(customers, changes.apply_changes(customers, feed, "customers"), "customer_id")
 
 
+def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_change_history(*_t(spark, data_dir, "customers", "pii_changes"))
+
+
+def erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.erasure_job(spark, *_t(spark, data_dir, "customers", "payment_instruments", "pii_changes"),
+                            _out(spark, data_dir, "erasure_job"))
+
+
 def change_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.change_feed_quarantine(spark, *_t(spark, data_dir, "pii_changes"),
                                        _out(spark, data_dir, "change_feed_quarantine"))
@@ -407,7 +439,7 @@ def write_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, data_dir, "write_bursts_stream")
-    query = audit_stream.write_bursts_stream(spark, table_path(data_dir, "pii_changes"), f"{out}/rows",
+    query = audit_stream.write_bursts_stream(spark, table_path(data_dir, "pii_changes"), f"{out}/writes",
                                              f"{out}/bursts", f"{out}/checkpoint")
     query.awaitTermination()
     return audit_stream.read_burst_windows(spark, f"{out}/bursts")

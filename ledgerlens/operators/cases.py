@@ -6,13 +6,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import AS_OF, ratio_half_up
+from ledgerlens.functions.buckets import BucketStore
+from ledgerlens.functions.columns import AS_OF, node_uid, ratio_half_up
+from ledgerlens.functions.lineage import cut_lineage
 from ledgerlens.functions.ranking import totals_by_score
 from ledgerlens.operators.collusion import customer_components, merchant_components, multi_node_components
-from ledgerlens.operators.identity import attach_dealt, identifier_degrees
+from ledgerlens.operators.identity import (MAX_HOPS, SALT_CHUNK, attach_dealt, identifier_degrees, offers_over_links,
+                                           store_memberships)
 from ledgerlens.operators.ledger import ledger
 from ledgerlens.operators.privacy import masked_customers, masked_merchants
 from ledgerlens.operators.repayment import default_timing
@@ -126,3 +131,28 @@ def compare_case_files(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(F.col("new_score") < F.col("old_score"), "lower").otherwise("same"))
     return (side(old, "old").join(side(new, "new"), "component_id", "full")
             .select("component_id", change.alias("change"), "old_rank", "old_score", "new_rank", "new_score"))
+
+
+def fraud_proximity(nodes: DataFrame, identifiers: DataFrame, customers: DataFrame, max_hops: int = MAX_HOPS,
+                    chunk: int = SALT_CHUNK) -> DataFrame:
+    """Unconfirmed accounts within ``max_hops`` links of confirmed fraud, with the nearest confirmed customer.
+
+    One search starts from all confirmed customers at once.  What a hop finds
+    can only have been reached by the two hops before it, so a node is compared
+    with those and never with everything found so far.
+    """
+    confirmed = (customers.where(F.col("is_confirmed_fraud") == 1)
+                 .select(node_uid(F.lit("customer"), "customer_id").alias("node_uid")).distinct())
+    hops = [cut_lineage(confirmed.select("node_uid", F.col("node_uid").alias("label"), F.lit(0).alias("links")))]
+    with BucketStore(nodes.sparkSession) as store:
+        members = store_memberships(store, identifiers, None, chunk)
+        for links in range(1, max_hops + 1):
+            offers = offers_over_links(members, hops[-1]).groupBy("node_uid").agg(F.min("offer").alias("label"))
+            recent = reduce(DataFrame.unionByName, hops[-2:]).select("node_uid")
+            fresh = cut_lineage(offers.join(recent, "node_uid", "left_anti").withColumn("links", F.lit(links)))
+            if fresh.isEmpty():
+                break
+            hops.append(fresh)
+    found = reduce(DataFrame.unionByName, hops).where(F.col("links") > 0)
+    return (nodes.join(found, "node_uid")
+            .select("node_uid", "node_type", "node_id", "links", F.col("label").alias("nearest_fraud_uid")))

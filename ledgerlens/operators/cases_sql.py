@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerlens.operators.collusion_sql import CASE_FILE_CTE
+from ledgerlens.operators.identity_sql import GRAPH_CTE, components_sql
 from ledgerlens.operators.privacy_sql import MASKED_CUSTOMERS_SQL, MASKED_MERCHANTS_SQL
 from ledgerlens.operators.repayment_sql import DEFAULT_TIMING_SQL, half_up
 
@@ -77,3 +78,24 @@ SELECT r.component_id, r.rank, r.severity_score, r.cluster_size, r.concentration
        comp.node_uid, comp.node_type, linked.linked_by, people.tax_id_hashed, people.dob_masked, people.email_masked
 FROM ranked r JOIN comp USING (component_id) LEFT JOIN linked USING (node_uid) LEFT JOIN people USING (node_uid)
 """
+
+FRAUD_PROXIMITY_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE},
+near(hop, node_uid, nearest) AS (
+  SELECT 0, 'c_' || customer_id, {{'links': 0, 'uid': 'c_' || customer_id}} FROM customers WHERE is_confirmed_fraud = 1
+  UNION ALL
+  SELECT n.hop + 1, k.dst, min({{'links': n.nearest.links + k.step, 'uid': n.nearest.uid}})
+  FROM near n JOIN (SELECT src, dst, 1 AS step FROM links UNION ALL SELECT node_uid, node_uid, 0 FROM nodes) k
+    ON k.src = n.node_uid
+  WHERE n.hop < 10 GROUP BY 1, 2
+)
+SELECT n.node_uid, n.node_type, n.node_id, r.nearest.links AS links, r.nearest.uid AS nearest_fraud_uid
+FROM near r JOIN nodes n USING (node_uid) WHERE r.hop = 10 AND r.nearest.links > 0
+"""
+
+SELF_DEALING_ORDERS_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE}, {components_sql(10)}
+SELECT p.plan_id, p.customer_id, p.merchant_id, c.component_id, p.order_amount_usd, p.created_at
+FROM plans p JOIN comp c ON c.node_uid = 'c_' || p.customer_id
+JOIN comp m ON m.node_uid = 'm_' || p.merchant_id AND m.component_id = c.component_id
+"""

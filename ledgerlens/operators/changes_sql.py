@@ -98,3 +98,42 @@ def _load_sql() -> str:
 
 
 LOAD_RAW_TABLES_SQL = _load_sql()
+
+
+_USABLE_CTE = """
+usable AS (
+  SELECT DISTINCT ON (change_id) * FROM pii_changes
+  WHERE target_table = 'customers'
+    AND (operation = 'DELETE' OR (operation IN ('INSERT', 'UPDATE') AND customer_row.customer_id = record_id))
+)"""
+
+_ALTERED = ", ".join(f"CASE WHEN before.{c} IS DISTINCT FROM record.{c} THEN '{c}' END"
+                     for c in ["customer_id", *_CUSTOMER_COLUMNS])
+
+CUSTOMER_CHANGE_HISTORY_SQL = f"""
+WITH {_USABLE_CTE},
+records AS (
+  SELECT customer_id, -1 AS change_id, NULL AS changed_at, NULL AS actor, 'GIVEN' AS operation, customers AS record
+  FROM customers
+  UNION ALL
+  SELECT record_id, change_id, changed_at, coalesce(actor, 'sqlite_session_user'), operation,
+         CASE WHEN operation <> 'DELETE' THEN customer_row END FROM usable
+),
+placed AS (SELECT *, lag(record) OVER w AS before, count(*) FILTER (WHERE change_id >= 0) OVER w AS version
+           FROM records WINDOW w AS (PARTITION BY customer_id ORDER BY change_id))
+SELECT change_id, customer_id, version, changed_at, actor, operation,
+       CASE WHEN before IS NOT NULL AND record IS NOT NULL THEN concat_ws(',', {_ALTERED}) END AS changed_columns
+FROM placed WHERE change_id >= 0
+"""
+
+ERASED_CUSTOMERS_SQL = f"""
+WITH {_USABLE_CTE},
+erased AS (SELECT record_id AS customer_id FROM usable GROUP BY 1 HAVING arg_max(operation, change_id) = 'DELETE'),
+feed AS (SELECT DISTINCT ON (change_id) * FROM pii_changes WHERE customer_row IS NOT NULL OR instrument_row IS NOT NULL)
+SELECT customer_id,
+       (SELECT count(*) FROM payment_instruments i WHERE i.customer_id = e.customer_id) AS instruments_removed,
+       (SELECT count(*) FROM feed f WHERE f.customer_row.customer_id = e.customer_id
+          OR f.instrument_row.customer_id = e.customer_id
+          OR (f.target_table = 'customers' AND f.record_id = e.customer_id)) AS images_removed
+FROM erased e
+"""

@@ -22,7 +22,7 @@ from ledgerlens.operators.ledger import ledger, plan_counts, typed_plans
 VINTAGE_COLUMNS = ["cohort_month", "months_on_book", "installments_due", "cumulative_default_rate"]
 
 
-def _months_on_book(due: str, created: str):
+def months_on_book(due: str, created: str):
     return ((F.year(due) - F.year(created)) * 12 + (F.month(due) - F.month(created))).cast("int")
 
 
@@ -35,7 +35,7 @@ def _vintage(plans: DataFrame, installments: DataFrame, as_of: str, by: list[str
     per_month = (matured.join(cohorts, "plan_id")
                  .groupBy(*by,
                           F.date_format("created_at", "yyyy-MM").alias("cohort_month"),
-                          _months_on_book("due_date", "created_at").alias("months_on_book"))
+                          months_on_book("due_date", "created_at").alias("months_on_book"))
                  .agg(F.count(F.lit(1)).alias("due"),
                       F.count_if("is_defaulted").alias("defaults")))
     running = (Window.partitionBy(*by, "cohort_month").orderBy("months_on_book")

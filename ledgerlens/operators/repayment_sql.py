@@ -313,3 +313,58 @@ sums AS (
   GROUP BY 1)
 SELECT *, unpaid_default_amount / nullif(discount_fees, 0) AS loss_to_fee_ratio FROM sums
 """
+
+LOSS_FORECAST_SQL = f"""
+WITH {LEDGER_CTE},
+due AS (
+  SELECT strftime(p.created, '%Y-%m') AS cohort_month,
+         (12 * (year(l.due_date) - year(p.created)) + month(l.due_date) - month(p.created))::INT AS months_on_book, l.*
+  FROM ledger l JOIN typed_plans p USING (plan_id) WHERE l.due_date IS NOT NULL AND p.created IS NOT NULL
+),
+weighted AS (
+  SELECT *, CASE WHEN dflt THEN 1.0 WHEN matured OR status = 'paid' THEN 0.0
+                 ELSE coalesce((SELECT avg(dflt::INT) FROM due m WHERE m.matured AND m.months_on_book = due.months_on_book),
+                               (SELECT avg(dflt::INT) FROM due m WHERE m.matured), 0.0) END AS weight
+  FROM due
+),
+per_month AS (
+  SELECT cohort_month, months_on_book, count(*) AS n, sum(weight) AS weight,
+         count(*) FILTER (WHERE NOT matured) AS unmatured_installments,
+         coalesce(sum(amount_due_usd * weight) FILTER (WHERE NOT matured), 0.0) AS expected_loss
+  FROM weighted GROUP BY 1, 2
+)
+SELECT cohort_month, months_on_book, (sum(n) OVER w)::BIGINT AS installments_due,
+       sum(weight) OVER w / sum(n) OVER w AS expected_default_rate, unmatured_installments, expected_loss
+FROM per_month WINDOW w AS (PARTITION BY cohort_month ORDER BY months_on_book)
+"""
+
+PLAN_ISSUES_SQL = f"""
+WITH {LEDGER_CTE},
+checked AS (
+  SELECT l.*, row_number() OVER (PARTITION BY p.plan_id, l.installment_no) AS turn,
+         p.num_installments, t.created
+  FROM ledger l JOIN plans p USING (plan_id) JOIN typed_plans t USING (plan_id)
+),
+issues AS (
+  SELECT p.plan_id, 'missing_number' AS issue, n.no AS item
+  FROM plans p, LATERAL (SELECT unnest(generate_series(1, p.num_installments)) AS no) n
+  WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.plan_id = p.plan_id AND l.installment_no = n.no)
+  UNION ALL
+  SELECT plan_id, 'extra_installment', installment_id FROM checked
+  WHERE coalesce(installment_no NOT BETWEEN 1 AND num_installments, true) OR turn > 1
+  UNION ALL
+  SELECT p.plan_id, 'wrong_total', 1 FROM plans p
+  LEFT JOIN (SELECT plan_id, sum(amount_due_usd) AS amount FROM ledger GROUP BY 1) USING (plan_id)
+  WHERE abs(coalesce(amount, 0) - p.total_repayable_usd) > 0.005
+  UNION ALL
+  SELECT plan_id, 'wrong_first_due', installment_id FROM checked
+  WHERE installment_no = 1 AND due_date IS DISTINCT FROM created + 30 OR (installment_no = 1 AND created IS NULL)
+  UNION ALL
+  SELECT plan_id, 'undated_payment', installment_id FROM checked WHERE status = 'paid' AND paid_date IS NULL
+  UNION ALL
+  SELECT plan_id, 'stale_schedule', installment_id FROM checked WHERE status = 'scheduled' AND matured
+  UNION ALL
+  SELECT plan_id, 'unfounded_fee', installment_id FROM checked WHERE late_fee_usd > 0 AND NOT dflt
+)
+SELECT plan_id, issue, count(*) AS affected FROM issues GROUP BY 1, 2
+"""

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cases, collusion, identity, privacy, refresh, repayment
 from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
 from ledgerlens.operators.changes import apply_changes, constraint_violations, normalize_table
+from ledgerlens.operators.history import erase_deleted_customers
+from ledgerlens.operators.reconciliation import plan_issues, with_standing
 from ledgerlens.plans.storage import append_new_ids, read_state, update_state, visible, write_version
 from ledgerlens.sources.schemas import AUDITED_TABLES, LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_csv_table, read_table
@@ -224,3 +226,30 @@ def change_feed_quarantine(spark: SparkSession, changes: DataFrame, out_dir: str
     bad = spark.read.parquet(write_version(quarantine_reasons(changes), f"{out_dir}/quarantine"))
     write_version(accepted_changes(changes), f"{out_dir}/accepted")
     return bad
+
+
+def ledger_reconciliation_job(spark: SparkSession, plans: DataFrame, installments: DataFrame, out_dir: str) -> DataFrame:
+    """Store the ledger with contradictory plans set apart; return the issues found.
+
+    The tables ``plans`` and ``installments`` are partitioned by ``standing``:
+    risk reports read only ``sound`` rows.  The installments of unknown plans are
+    ``orphaned``.  Rows are stored as they came, copies included.
+    """
+    issues = spark.read.parquet(write_version(plan_issues(plans, installments), f"{out_dir}/issues"))
+    for name, rows in (("plans", plans), ("installments", installments)):
+        write_version(with_standing(rows, plans, issues), f"{out_dir}/{name}", partition_by=("standing",))
+    return issues
+
+
+def erasure_job(spark: SparkSession, customers: DataFrame, instruments: DataFrame, changes: DataFrame,
+                out_dir: str) -> DataFrame:
+    """Store the party tables and the change feed without the personal data of deleted customers.
+
+    Returns what was removed per customer.  The tables given, and versions
+    stored by earlier runs, still hold the data: delete them once the new
+    tables are in use.
+    """
+    result = erase_deleted_customers(customers, instruments, changes)
+    for name in ("customers", "payment_instruments", "pii_changes"):
+        write_version(getattr(result, name), f"{out_dir}/{name}")
+    return spark.read.parquet(write_version(result.removed, f"{out_dir}/removed"))

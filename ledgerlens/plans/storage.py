@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.changes import latest_changes
@@ -47,7 +47,7 @@ def new_version(spark: SparkSession, base: str, log_name: str = VERSION_LOG) ->
     return max(time.time_ns(), (newest or 0) + 1)
 
 
-def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
+def write_version(df: DataFrame, base: str, version: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``base``; return its folder.
 
     The data is committed first and the version log second, so the switch to
@@ -56,7 +56,7 @@ def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
     spark = df.sparkSession
     version = new_version(spark, base) if version is None else version
     path = f"{base.rstrip('/')}/v={version}_{time.time_ns()}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     (spark.createDataFrame([(version, path)], "version long, path string")
      .coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/{VERSION_LOG}"))
     return path
@@ -76,18 +76,23 @@ def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def append_new_ids(batch: DataFrame, path: str, day_column: str, key: str = "id") -> None:
+def append_new_ids(batch: DataFrame, path: str, day_column: str, key: str = "id", near: Column | None = None) -> None:
     """Append rows of ``batch`` whose ``key`` is not stored at ``path`` yet.
 
     ``path`` is partitioned by ``day_column``.  Safe to repeat: a replayed
-    batch finds its rows already stored and appends nothing.
+    batch finds its rows already stored and appends nothing.  ``near`` is a
+    condition that all stored copies of the batch's rows meet; without it, the
+    days of the batch are searched.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
     if path_exists(spark, path):
-        days = fresh.select(day_column).distinct()
-        stored = spark.read.parquet(path).join(days, day_column, "left_semi").select(key)
-        fresh = fresh.join(stored, key, "left_anti")
+        stored = spark.read.parquet(path)
+        if near is None:
+            stored = stored.join(fresh.select(day_column).distinct(), day_column, "left_semi")
+        else:
+            stored = stored.where(near)
+        fresh = fresh.join(stored.select(key), key, "left_anti")
     fresh.write.mode("append").partitionBy(day_column).parquet(path)
 
 

@@ -10,7 +10,9 @@ failure finds its rows already stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,39 +57,95 @@ def read_audit_table(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select(*AUDIT_COLUMNS)
 
 
+SLOT_SECONDS, WINDOW_SLOTS = 10, 6
+HOUR_SECONDS = 3_600
+# Above this many hours, a batch's rows are looked up in one range from the first to the last.
+MAX_RANGES = 50
+
+
+def busy_hours(audit: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of seconds since the epoch, whole hours, that hold all rows of ``audit``."""
+    hours = audit.select(F.floor(F.unix_micros("action_timestamp") / F.lit(HOUR_SECONDS * 1_000_000)).alias("hour"))
+    found = sorted(r.hour for r in hours.distinct().limit(MAX_RANGES + 1).collect())
+    if len(found) > MAX_RANGES:
+        first, last = hours.agg(F.min("hour"), F.max("hour")).first()
+        return [(first * HOUR_SECONDS, (last + 1) * HOUR_SECONDS)]
+    return [(h * HOUR_SECONDS, (h + 1) * HOUR_SECONDS) for h in found]
+
+
+def within(ranges: list[tuple[int, int]], seconds: Column, moment, margin: int = 0) -> Column:
+    """Whether a stored row lies in one of ``ranges``, widened by ``margin`` seconds on both sides.
+
+    Both conditions of a range are plain comparisons with constants: the one on
+    the day prunes partitions, and the one on ``seconds``, a stored column that
+    ``moment`` turns a range's border into, prunes row groups.
+    """
+    def one(start: int, end: int) -> Column:
+        days = [F.date_from_unix_date(F.lit(t // 86_400)) for t in (start, end - 1)]
+        return F.col(DAY).between(*days) & (seconds >= moment(start)) & (seconds < moment(end))
+
+    return reduce(lambda a, b: a | b, [one(start - margin, end + margin) for start, end in ranges], F.lit(False))
+
+
+def store_slot_counts(batch: DataFrame, batch_id: int, store_path: str) -> list[tuple[int, int]]:
+    """Store the new audit rows of a batch and their number per actor and ten seconds; return its busy hours.
+
+    Counts are taken from the stored rows that bear the batch's number, so a
+    replayed batch stores the same counts again, and readers take the largest
+    per batch.
+    """
+    spark = batch.sparkSession
+    hours = busy_hours(batch)
+    if not hours:
+        return hours
+    rows_path = f"{store_path}/rows"
+    near = within(hours, F.col("action_timestamp"), lambda t: F.timestamp_seconds(F.lit(t)))
+    append_new_ids(with_action_date(batch).withColumn("batch", F.lit(batch_id).cast("long")), rows_path, DAY, near=near)
+    slot = F.floor(F.unix_micros("action_timestamp") / F.lit(SLOT_SECONDS * 1_000_000))
+    (spark.read.parquet(rows_path).where(near & (F.col("batch") == batch_id))
+     .groupBy(DAY, "actor", "batch", slot.alias("slot")).agg(F.count(F.lit(1)).alias("writes"))
+     .write.mode("append").partitionBy(DAY).parquet(f"{store_path}/counts"))
+    return hours
+
+
+def slot_counts(spark: SparkSession, store_path: str, hours: list[tuple[int, int]], batch_id: int) -> DataFrame:
+    """Stored writes per ``actor, slot`` in ``hours`` and the minute around each; ``touched`` if the batch added some."""
+    near = within(hours, F.col("slot"), lambda t: F.lit(t // SLOT_SECONDS), margin=SLOT_SECONDS * WINDOW_SLOTS)
+    return (spark.read.parquet(f"{store_path}/counts").where(near)
+            .groupBy("actor", "slot", "batch").agg(F.max("writes").alias("writes"))
+            .groupBy("actor", "slot").agg(F.sum("writes").alias("writes"),
+                                          F.max(F.col("batch") == batch_id).alias("touched")))
+
+
 def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, result_path: str,
                         checkpoint: str, threshold: int = 50, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Actors with more than ``threshold`` writes in sliding one-minute windows every 10 s.
 
-    Each batch stores its new audit rows, then recounts the windows it
-    touched from the stored rows of its actors on the surrounding days (day
-    partitions are pruned, other actors filtered out), so late rows raise
-    the count of the window they belong to.  Counts only grow, so the result
-    keeps the largest count seen per window and actor; a replayed batch adds
-    nothing new.  Fixed windows can miss a burst that straddles their edges;
+    Writes are kept as counts per actor and ten seconds, six of which make a
+    window.  A batch adds its own counts, then sums up the windows they lie in
+    from the counts of those hours alone, so late rows raise the count of the
+    window they belong to.  Counts only grow, so the result keeps the largest
+    count seen per window and actor; a replayed batch adds nothing new.  Fixed
+    windows can miss a burst that straddles their edges;
     :func:`ledgerlens.operators.audit.write_bursts` is the exact rule.
     """
-    audit = audit_projection(read_change_stream(spark, feed_path, max_files_per_trigger))
+    audit = (audit_projection(read_change_stream(spark, feed_path, max_files_per_trigger))
+             .where(F.col("action_timestamp").isNotNull()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_action_date(batch)
-        append_new_ids(rows, store_path, DAY)
-        if not path_exists(spark, store_path):
-            return  # no write to personal data so far
-        days = rows.select(DAY).distinct()
-        around = (days.select(F.explode(F.array(F.date_sub(DAY, 1), F.col(DAY), F.date_add(DAY, 1))).alias(DAY))
-                  .distinct())
-        touched = (rows.select("actor", F.window("action_timestamp", "60 seconds", "10 seconds").alias("w"))
-                   .select("actor", F.col("w.start").alias("window_start")).distinct())
-        stored = (spark.read.parquet(store_path).join(around, DAY, "left_semi")
-                  .join(touched.select("actor").distinct(), "actor", "left_semi"))
-        counts = (stored.select("actor", F.window("action_timestamp", "60 seconds", "10 seconds").alias("w"))
-                  .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "actor")
-                  .agg(F.count(F.lit(1)).alias("writes"))
-                  .where(F.col("writes") > F.lit(threshold))
-                  .join(touched, ["actor", "window_start"], "left_semi"))
-        counts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(result_path)
+        hours = store_slot_counts(batch, batch_id, store_path)
+        if not hours:
+            return  # no write to personal data in this batch
+        starts = F.sequence(F.col("slot") - (WINDOW_SLOTS - 1), F.col("slot"))
+        windows = (slot_counts(spark, store_path, hours, batch_id)
+                   .select("actor", "writes", "touched", F.explode(starts).alias("start"))
+                   .groupBy("actor", "start").agg(F.sum("writes").alias("writes"), F.max("touched").alias("touched"))
+                   .where(F.col("touched") & (F.col("writes") > threshold)))
+        (windows.select(F.timestamp_seconds(F.col("start") * SLOT_SECONDS).alias("window_start"),
+                        F.timestamp_seconds((F.col("start") + WINDOW_SLOTS) * SLOT_SECONDS).alias("window_end"),
+                        "actor", "writes", F.lit(batch_id).alias("batch_id"))
+         .write.mode("append").parquet(result_path))
 
     return _start(audit, handle, checkpoint, available_now)
 

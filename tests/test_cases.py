@@ -7,6 +7,7 @@ from ledgerlens.operators import cases, cases_sql, changes, collusion, identity
 from ledgerlens.plans import jobs, storage
 from ledgerlens.sources.schemas import LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_table
+from ledgerlens.streaming import order_stream
 
 from compare import assert_matches_sql
 
@@ -76,3 +77,22 @@ def test_identifiers_are_hashed_before_they_are_stored(spark, odd_dir):
     ids = identity.node_identifiers(c, m, i)
     assert "id_value" not in ids.columns
     assert ids.where(~F.col("id_value_hash").rlike("^[0-9a-f]{64}$")).isEmpty()
+
+
+def test_fraud_proximity(world):
+    folder, t, _ = world
+    ids = identity.cut_lineage(identity.node_identifiers(t["customers"], t["merchants"], t["payment_instruments"]))
+    nodes = identity.identity_nodes(t["customers"], t["merchants"])
+    assert_matches_sql(cases.fraud_proximity(nodes, ids, t["customers"]), folder, cases_sql.FRAUD_PROXIMITY_SQL,
+                       ["node_uid"])
+
+
+def test_self_dealing_orders_survive_a_restart(spark, world, scratch):
+    folder, t, comp = world
+    parts = t["plans"].randomSplit([0.5, 0.5], seed=1)
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch}/orders")
+        order_stream.self_dealing_orders_stream(spark, f"{scratch}/orders", comp, f"{scratch}/flagged", f"{scratch}/ck",
+                                                max_files_per_trigger=1).awaitTermination()
+    assert_matches_sql(order_stream.read_flagged_orders(spark, f"{scratch}/flagged"), folder,
+                       cases_sql.SELF_DEALING_ORDERS_SQL, ["plan_id"])

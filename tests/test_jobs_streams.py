@@ -126,6 +126,25 @@ def test_burst_stream_in_small_batches_equals_one_pass(spark, sf_dir, scratch):
     assert _same(got, expected)
 
 
+def test_burst_batches_read_only_the_hours_around_their_windows(spark, scratch):
+    hour = 3_600
+    feed = [[(1, 5), (2, 9)], [(3, 200 * hour), (2, 9)], [(4, 200 * hour - 20), (5, 12)]]
+    for n, batch in enumerate(feed):
+        rows = spark.createDataFrame([(i, dt.datetime.fromtimestamp(t, dt.timezone.utc), "customers", "UPDATE", "ann")
+                                      for i, t in batch], "id long, action_timestamp timestamp, target_table string, "
+                                                          "operation string, actor string")
+        for _ in range(2):  # the second time as after a failure
+            hours = audit_stream.store_slot_counts(rows, n, scratch)
+    assert hours == [(0, hour), (199 * hour, 200 * hour)]
+    counts = audit_stream.slot_counts(spark, scratch, hours, 2)
+    assert {(r.slot, r.writes, r.touched) for r in counts.collect()} == {
+        (0, 2, False), (1, 1, True), (20 * hour - 2, 1, True), (20 * hour, 1, False)}
+    near = audit_stream.slot_counts(spark, scratch, [(0, hour)], 2)
+    assert {r.slot for r in near.collect()} == {0, 1}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(slot,-6)" in plan and "LessThan(slot,366)" in plan
+
+
 def test_snapshot_stream_equals_batch_apply(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "pii_changes")
     folder = f"{scratch}/feed"
