@@ -131,6 +131,11 @@ def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _out(spark, data_dir, "ledger_reconciliation_job"))
 
 
+def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.default_risk_job(spark, *_t(spark, data_dir, "plans", "installments", "customers", "merchants"),
+                                 _out(spark, data_dir, "default_risk_model"))
+
+
 # ---- identity graph --------------------------------------------------------
 
 def identity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,18 @@ running them again on the same or an overlapping batch is safe.
 from __future__ import annotations
 
 import hashlib
+import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cases, collusion, identity, privacy, refresh, repayment
+from ledgerlens.operators import cases, collusion, default_risk, identity, privacy, refresh, repayment
 from ledgerlens.operators.audit import accepted_changes, audit_log, quarantine_reasons
 from ledgerlens.operators.changes import apply_changes, constraint_violations, normalize_table
 from ledgerlens.operators.history import erase_deleted_customers
 from ledgerlens.operators.reconciliation import plan_issues, with_standing
-from ledgerlens.plans.storage import append_new_ids, read_state, update_state, visible, write_version
+from ledgerlens.plans.storage import append_new_ids, read_current, read_state, update_state, visible, write_version
 from ledgerlens.sources.schemas import AUDITED_TABLES, LEDGER_AND_PARTY_TABLES
 from ledgerlens.sources.tables import read_csv_table, read_table
 from ledgerlens.streaming.audit_stream import DAY, read_audit_table, with_action_date
@@ -253,3 +255,26 @@ def erasure_job(spark: SparkSession, customers: DataFrame, instruments: DataFram
     for name in ("customers", "payment_instruments", "pii_changes"):
         write_version(getattr(result, name), f"{out_dir}/{name}")
     return spark.read.parquet(write_version(result.removed, f"{out_dir}/removed"))
+
+
+def default_risk_job(spark: SparkSession, plans: DataFrame, installments: DataFrame, customers: DataFrame,
+                     merchants: DataFrame, out_dir: str) -> DataFrame:
+    """Learn from finished plans how likely a plan is to default, store the model and score every plan.
+
+    Returns the stored scores, beside them each plan's outcome where it is known.
+    """
+    features = identity.cut_lineage(default_risk.plan_features(plans, installments, customers, merchants))
+    outcomes = identity.cut_lineage(default_risk.plan_outcomes(plans, installments))
+    model = default_risk.train(features, outcomes)
+    path = f"{out_dir}/models/{time.time_ns()}"
+    model.save(path)
+    write_version(spark.createDataFrame([(path,)], "path string"), f"{out_dir}/current_model")
+    scores = (default_risk.score(features, model).join(outcomes, "plan_id")
+              .select("plan_id", "customer_id", "held_out", "outcome", "default_probability"))
+    return spark.read.parquet(write_version(scores, f"{out_dir}/scores"))
+
+
+def current_risk_model(spark: SparkSession, out_dir: str) -> PipelineModel | None:
+    """The model that :func:`default_risk_job` stored last, to score new orders with."""
+    found = read_current(spark, f"{out_dir}/current_model")
+    return None if found is None else PipelineModel.load(found.first().path)
