@@ -154,6 +154,10 @@ def link_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.link_evidence(_graph(spark, data_dir)[1])
 
 
+def link_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.link_classes(_graph(spark, data_dir)[1])
+
+
 def reachable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, ids = _graph(spark, data_dir)
     roots = nodes.where(F.col("node_type") == "merchant").select("node_uid")

@@ -33,11 +33,12 @@ def plan_outcomes(plans: DataFrame, installments: DataFrame, as_of: str = AS_OF)
     return plans.select("plan_id").join(counts, "plan_id", "left")
 
 
-def _missed_before(began: DataFrame, due: DataFrame, who: str) -> DataFrame:
+def _record_before(began: DataFrame, due: DataFrame, who: str, accounts: DataFrame, trait: str) -> DataFrame:
     """Installments due, and those not paid by then, before each day on which a plan of ``who`` began.
 
     Rows are summed up per day first, so the busiest account is as many rows as
-    there are days.
+    there are days.  Its ``trait`` comes along, which spares plans a join by
+    account alone.
     """
     key, none = f"{who}_id", F.lit(0).cast("long")
     days = (due.groupBy(key, F.col("due_date").alias("day"))
@@ -45,15 +46,17 @@ def _missed_before(began: DataFrame, due: DataFrame, who: str) -> DataFrame:
             .unionByName(began.select(key, F.col("began").alias("day"), none.alias("due"), none.alias("missed")).distinct())
             .groupBy(key, "day").agg(F.sum("due").alias("due"), F.sum("missed").alias("missed")))
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select(key, F.col("day").alias("began"), F.sum("due").over(earlier).alias(f"{who}_due"),
-                       F.sum("missed").over(earlier).alias(f"{who}_late"))
+    return (days.select(key, F.col("day").alias("began"), F.sum("due").over(earlier).alias(f"{who}_due"),
+                        F.sum("missed").over(earlier).alias(f"{who}_late"))
+            .join(accounts.select(key, trait), key, "left"))
 
 
 def plan_features(plans: DataFrame, installments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """What was known of each plan when it began.
 
     A plan's own installments say nothing about it: those due before it began,
-    which only faulty rows are, are left out.
+    which only faulty rows are, are left out.  Of a plan without a valid start
+    only its terms are known.
     """
     began = typed_plans(plans).select("plan_id", "customer_id", "merchant_id", "product_type", "apr_bps",
                                       F.col("created_at").alias("began"))
@@ -61,11 +64,10 @@ def plan_features(plans: DataFrame, installments: DataFrame, customers: DataFram
            .select("plan_id", "due_date", (~F.coalesce(F.col("paid_date") <= F.col("due_date"), F.lit(False))).alias("missed"))
            .join(began.select("plan_id", "customer_id", "merchant_id", "began"), "plan_id")
            .where(F.col("due_date") >= F.col("began")))
-    rows = (began.join(customers.select("customer_id", "risk_band"), "customer_id", "left")
-            .join(merchants.select("merchant_id", "category"), "merchant_id", "left"))
-    for who in ("customer", "merchant"):
+    rows = began
+    for who, accounts, trait in (("customer", customers, "risk_band"), ("merchant", merchants, "category")):
         weight = PRIOR_INSTALLMENTS[who]
-        rows = (rows.join(_missed_before(began, due, who), [f"{who}_id", "began"], "left")
+        rows = (rows.join(_record_before(began, due, who, accounts, trait), [f"{who}_id", "began"], "left")
                 .fillna(0, [f"{who}_due", f"{who}_late"])
                 .withColumn(f"{who}_missed", (F.col(f"{who}_late") + weight * PRIOR_MISSED) / (F.col(f"{who}_due") + weight)))
     return rows.select("plan_id", "customer_id", *[F.coalesce(blank_to_null(c), F.lit("unknown")).alias(c) for c in CATEGORIES],

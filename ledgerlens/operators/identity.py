@@ -305,6 +305,19 @@ def link_evidence(identifiers: DataFrame, chunk: int = SALT_CHUNK) -> DataFrame:
                     F.size("types").alias("type_count")))
 
 
+def link_classes(identifiers: DataFrame) -> DataFrame:
+    """All links of the graph without listing pairs: a row per node and identifier that it shares.
+
+    Two nodes are linked when they have an ``id_type, id_value_hash`` in common.
+    ``linked_nodes`` says how many others share it.  Where pairs grow with the
+    square of an identifier's holders, these rows grow with their number.
+    """
+    shared = (identifier_degrees(identifiers).where(F.col("node_count") >= 2)
+              .select("id_type", "id_value_hash", (F.col("node_count") - 1).alias("linked_nodes")))
+    return (attach_dealt(identifiers, shared, "id_type", "id_value_hash")
+            .select("node_uid", "node_type", "node_id", "id_type", "id_value_hash", "linked_nodes"))
+
+
 def _as_roots(spark: SparkSession, roots) -> DataFrame:
     if isinstance(roots, DataFrame):
         return roots.select(F.col("node_uid").cast("string").alias("root_uid"))

@@ -78,6 +78,14 @@ FROM ids a JOIN ids b ON a.id_type = b.id_type AND a.id_value = b.id_value AND a
 GROUP BY 1, 2
 """
 
+LINK_CLASSES_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT a.node_uid, n.node_type, n.node_id, a.id_type, sha256(a.id_value) AS id_value_hash, count(*) AS linked_nodes
+FROM ids a JOIN ids b ON a.id_type = b.id_type AND a.id_value = b.id_value AND a.node_uid <> b.node_uid
+JOIN nodes n ON n.node_uid = a.node_uid
+GROUP BY ALL
+"""
+
 HUB_IDENTIFIERS_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT i.id_type, sha256(i.id_value) AS id_value_hash, count(*) AS node_count,

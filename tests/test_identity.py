@@ -248,3 +248,14 @@ def test_extra_identifier_types_link_nodes(spark):
     ids = G.node_identifiers(customers, merchants, instruments, id_types=G.ID_TYPES + ("phone",), extra=phones)
     comp = G.components_from_identifiers(G.identity_nodes(customers, merchants), ids)
     assert {r.node_uid: r.component_id for r in comp.collect()} == {"c_1": "c_1", "c_2": "c_1", "c_3": "c_3"}
+
+
+def test_link_classes_hold_every_link(graph):
+    folder, (c, m, i, nodes, ids) = graph
+    classes = G.link_classes(ids)
+    assert_matches_sql(classes, folder, S.LINK_CLASSES_SQL, ["node_uid", "id_type", "id_value_hash"])
+    holders = {}
+    for r in classes.collect():
+        holders.setdefault((r.id_type, r.id_value_hash), set()).add(r.node_uid)
+    pairs = {(a, b) for together in holders.values() for a in together for b in together if a != b}
+    assert pairs == {(r.source_uid, r.target_uid) for r in G.identity_edges(ids).collect()}
