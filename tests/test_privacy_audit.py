@@ -1,8 +1,11 @@
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ranges import count_below
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import audit_sql as AS
 from ledgerlens.operators import changes as CH
@@ -197,6 +200,44 @@ def test_ticket_usage(world):
     assert_matches_sql(A.ticket_usage(t["pii_changes"], t["access_tickets"]), folder, AS.TICKET_USAGE_SQL, ["ticket_id"])
 
 
+def test_overlapping_tickets_are_counted_without_pairing_them_with_writes(spark):
+    """Made-up writes of few records under many overlapping tickets, some days long."""
+    chance, t0 = random.Random(3), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def minute(n):
+        return t0 + dt.timedelta(minutes=n)
+
+    writes = [(n, minute(chance.randrange(4_000)), chance.choice("ab"), "customers", "UPDATE", chance.choice([*range(9), None]))
+              for n in range(300)]
+    feed = spark.createDataFrame(writes + writes[:20], "change_id long, changed_at timestamp, actor string, "
+                                                       "target_table string, operation string, record_id long")
+    spans = [(chance.randrange(4_000), chance.choice([-5, 0, 1, 60, 500, 3_000])) for _ in range(80)]
+    tickets = [(n, f"T-{n}", chance.choice("abc"), "customers", minute(begin), minute(begin + length), "approved", "made up")
+               for n, (begin, length) in enumerate(spans)]
+    expected = {}
+    for ticket, _, actor, _, begin, end, *_ in tickets:
+        under = [(at, record) for _, at, who, _, _, record in writes if who == actor and begin <= at < end]
+        times = [at for at, _ in under]
+        expected[ticket] = (len(under), len({record for _, record in under} - {None}), min(times, default=None),
+                            max(times, default=None))
+    used = A.ticket_usage(feed, spark.createDataFrame(tickets, ACCESS_TICKETS))
+    seconds = [F.unix_seconds(c).alias(c) for c in ("first_write_at", "last_write_at")]
+    got = {r[0]: tuple(r[1:]) for r in used.select("ticket_id", "writes", "records", *seconds).collect()}
+    assert got == {k: (n, m, a and a.timestamp(), b and b.timestamp()) for k, (n, m, a, b) in expected.items()}
+    # The one join adds the counts to the tickets.
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_count_below_equals_a_plain_count():
+    chance = np.random.default_rng(1)
+    for size in (0, 1, 2, 7, 8, 9, 100):
+        values, limits = chance.integers(0, 20, size), chance.integers(-1, 22, 50)
+        starts = chance.integers(0, size + 1, 50)
+        ends = np.minimum(size, starts + chance.integers(0, size + 1, 50))
+        assert count_below(values, starts, ends, limits).tolist() == [
+            (values[a:b] < limit).sum() for a, b, limit in zip(starts, ends, limits)]
+
+
 def test_unusable_customer_changes_count_as_never_sent(spark):
     before = [(1, "2024-01-01", "NA", "A", 100.0, "active", "t", "1990-01-01", "e@x.test", 0)]
     customers = spark.createDataFrame(before, CUSTOMERS)
