@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -117,6 +117,35 @@ def slot_counts(spark: SparkSession, store_path: str, hours: list[tuple[int, int
                                           F.max(F.col("batch") == batch_id).alias("touched")))
 
 
+def burst_windows(counts: DataFrame, threshold: int) -> DataFrame:
+    """Touched windows of an actor with more than ``threshold`` writes: ``actor, start, writes``.
+
+    An actor's slots are sorted within each hour, together with the few after
+    it that windows of the hour reach into.  Each slot sums up the windows it
+    is the first to fill, so none is summed twice and rows are not multiplied.
+    """
+    last = WINDOW_SLOTS - 1
+
+    def hour(slot: Column) -> Column:
+        return F.floor(slot * SLOT_SECONDS / HOUR_SECONDS)
+
+    in_order = Window.partitionBy("actor", "hour").orderBy("slot")
+
+    def window(earlier: int) -> Column:
+        """The window that starts ``earlier`` slots before the row's own."""
+        reached = in_order.rangeBetween(-earlier, last - earlier)
+        return F.struct((F.col("slot") - earlier).alias("start"), F.sum("writes").over(reached).alias("sum"),
+                        F.max("touched").over(reached).alias("is_new"))
+
+    return (counts.withColumn("hour", F.explode(F.array_distinct(F.array(hour(F.col("slot")), hour(F.col("slot") - last)))))
+            .select("actor", "hour", F.lag("slot").over(in_order).alias("before"),
+                    F.array(*[window(n) for n in range(WINDOW_SLOTS)]).alias("windows"))
+            .select("actor", "hour", "before", F.inline("windows"))
+            .where(F.col("is_new") & (F.col("sum") > threshold) & (hour(F.col("start")) == F.col("hour"))
+                   & (F.col("before").isNull() | (F.col("before") < F.col("start"))))
+            .select("actor", "start", F.col("sum").alias("writes")))
+
+
 def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, result_path: str,
                         checkpoint: str, threshold: int = 50, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -137,11 +166,7 @@ def write_bursts_stream(spark: SparkSession, feed_path: str, store_path: str, re
         hours = store_slot_counts(batch, batch_id, store_path)
         if not hours:
             return  # no write to personal data in this batch
-        starts = F.sequence(F.col("slot") - (WINDOW_SLOTS - 1), F.col("slot"))
-        windows = (slot_counts(spark, store_path, hours, batch_id)
-                   .select("actor", "writes", "touched", F.explode(starts).alias("start"))
-                   .groupBy("actor", "start").agg(F.sum("writes").alias("writes"), F.max("touched").alias("touched"))
-                   .where(F.col("touched") & (F.col("writes") > threshold)))
+        windows = burst_windows(slot_counts(spark, store_path, hours, batch_id), threshold)
         (windows.select(F.timestamp_seconds(F.col("start") * SLOT_SECONDS).alias("window_start"),
                         F.timestamp_seconds((F.col("start") + WINDOW_SLOTS) * SLOT_SECONDS).alias("window_end"),
                         "actor", "writes", F.lit(batch_id).alias("batch_id"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,22 @@ def test_burst_batches_read_only_the_hours_around_their_windows(spark, scratch):
     assert "GreaterThanOrEqual(slot,-6)" in plan and "LessThan(slot,366)" in plan
 
 
+def test_burst_windows_sum_each_window_once_without_multiplying_rows(spark):
+    """Made-up counts around the borders of hours (every 360 slots), before 1970 too."""
+    chance = random.Random(5)
+    counts = {(actor, slot): (chance.randint(1, 9), chance.random() < 0.3)
+              for actor in "ab" for slot in chance.sample(range(-370, 740), 500)}
+    expected = {}
+    for actor, start in {(actor, slot - n) for actor, slot in counts for n in range(6)}:
+        inside = [counts[actor, slot] for slot in range(start, start + 6) if (actor, slot) in counts]
+        if sum(n for n, _ in inside) > 12 and any(touched for _, touched in inside):
+            expected[actor, start] = sum(n for n, _ in inside)
+    rows = spark.createDataFrame([(*k, *v) for k, v in counts.items()], "actor string, slot long, writes long, touched boolean")
+    got = audit_stream.burst_windows(rows, 12)
+    assert sorted((r.actor, r.start, r.writes) for r in got.collect()) == sorted((*k, n) for k, n in expected.items())
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_snapshot_stream_equals_batch_apply(spark, odd_dir, scratch):
     raw = read_table(spark, odd_dir, "pii_changes")
     folder = f"{scratch}/feed"
