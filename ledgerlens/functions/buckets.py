@@ -16,6 +16,9 @@ from ledgerlens.session import checkpoint_dir
 # Spark's own default limit of spark.sql.sources.bucketing.maxBuckets.
 MAX_BUCKETS = 100_000
 
+# Fewer rows than this aren't worth a file and a task of their own in every round.
+BUCKET_ROWS = 50_000
+
 
 class BucketStore:
     """Bucketed tables that live as long as a ``with`` block.
@@ -39,6 +42,10 @@ class BucketStore:
     def __exit__(self, *error) -> None:
         self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
 
+    def fit(self, rows: int) -> None:
+        """Use no more buckets from now on than tables of about ``rows`` rows fill."""
+        self.buckets = max(1, min(self.buckets, -(-rows // BUCKET_ROWS)))
+
     def put(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Store ``rows`` in one file per bucket of ``keys`` and read them back."""
         name = f"{self.database}.t{uuid.uuid4().hex}"

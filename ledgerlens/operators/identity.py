@@ -150,7 +150,8 @@ def store_memberships(store: BucketStore, identifiers: DataFrame, max_identifier
     """Store the memberships of identifiers that link at least two nodes.
 
     Identifiers held by more than ``max_identifier_degree`` nodes link nothing
-    when that limit is given.
+    when that limit is given.  The store's buckets are fitted to the number of
+    memberships, usually far below that of the nodes.
     """
     degrees = identifier_degrees(identifiers).where(F.col("node_count") >= 2)
     if max_identifier_degree is not None:
@@ -158,7 +159,8 @@ def store_memberships(store: BucketStore, identifiers: DataFrame, max_identifier
     keyed = cut_lineage(degrees
                         .withColumn("ident", F.monotonically_increasing_id())
                         .withColumn("nsalt", F.ceil(F.col("node_count") / F.lit(chunk)).cast("int"))
-                        .select("id_type", "id_value_hash", "ident", "nsalt"))
+                        .select("id_type", "id_value_hash", "ident", "nsalt", "node_count"))
+    store.fit(keyed.agg(F.sum("node_count")).first()[0] or 0)
     members = (attach_dealt(identifiers.select("node_uid", "id_type", "id_value_hash"), keyed, "id_type", "id_value_hash")
                .select("node_uid", "ident", "nsalt",
                        F.pmod(F.xxhash64("node_uid"), F.col("nsalt")).cast("int").alias("salt")))
@@ -214,25 +216,53 @@ def next_labels(members: Memberships, labels: DataFrame, jump: bool) -> DataFram
                     F.coalesce(F.col("offer") < F.col("previous"), F.lit(False)).alias("changed")))
 
 
-def propagate_min_labels(store: BucketStore, members: Memberships, max_hops: int | None = MAX_HOPS) -> DataFrame:
-    """Smallest ``node_uid`` within ``max_hops`` links of each linked node: ``node_uid, label``.
+def own_labels(store: BucketStore, members: Memberships) -> DataFrame:
+    """The labels before the first round: every linked node names itself."""
+    return store.put(members.by_node.select("node_uid").distinct()
+                     .select("node_uid", F.col("node_uid").alias("label"), F.col("node_uid").alias("previous"),
+                             F.lit(True).alias("changed")), "node_uid")
+
+
+def label_rounds(store: BucketStore, members: Memberships, labels: DataFrame,
+                 max_hops: int | None) -> tuple[DataFrame, bool]:
+    """The stored ``labels`` after ``max_hops`` more rounds, and whether they have settled before.
 
     With ``max_hops=None`` labels also jump (see :func:`offers_by_jumping`) and
-    rounds run until none changes, which gives true connected components in a
-    number of rounds that grows with the logarithm of the longest chain.
+    rounds run until none changes.
     """
-    labels = store.put(members.by_node.select("node_uid").distinct()
-                       .select("node_uid", F.col("node_uid").alias("label"), F.col("node_uid").alias("previous"),
-                               F.lit(True).alias("changed")), "node_uid")
+    if labels.isEmpty():
+        return labels, True  # no node is linked; Spark reports no counts for an empty table
     for _ in count() if max_hops is None else range(max_hops):
         moved = Observation()
         labels = store.put(next_labels(members, labels, jump=max_hops is None)
                            .observe(moved, F.count_if("changed").alias("nodes")), "node_uid")
         if not moved.get["nodes"]:
-            break
+            return labels, True
+    return labels, False
+
+
+def propagate_min_labels(store: BucketStore, members: Memberships, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    """Smallest ``node_uid`` within ``max_hops`` links of each linked node: ``node_uid, label``.
+
+    ``max_hops=None`` gives true connected components, in a number of rounds
+    that grows with the logarithm of the longest chain.
+    """
+    labels, _ = label_rounds(store, members, own_labels(store, members), max_hops)
     return cut_lineage(labels.select("node_uid", "label"))
 
 
+def capped_and_whole_labels(store: BucketStore, members: Memberships, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Each linked node's smallest ``node_uid`` within ``max_hops`` links, and within any number.
+
+    Returns ``node_uid, component_id, cluster_id``.  The second search goes on
+    where the first one stopped, and is over already if its labels had settled.
+    """
+    capped, settled = label_rounds(store, members, own_labels(store, members), max_hops)
+    whole = capped if settled else label_rounds(store, members, capped, None)[0]
+    return cut_lineage(capped.select("node_uid", F.col("label").alias("component_id"))
+                       .join(whole.select("node_uid", F.col("label").alias("cluster_id")), "node_uid"))
+
+
 def components_from_identifiers(nodes: DataFrame, identifiers: DataFrame, max_hops: int | None = MAX_HOPS,
                                 max_identifier_degree: int | None = None,
                                 chunk: int = SALT_CHUNK) -> DataFrame:

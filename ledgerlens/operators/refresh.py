@@ -20,7 +20,7 @@ from ledgerlens.functions.buckets import BucketStore
 from ledgerlens.functions.columns import node_uid
 from ledgerlens.functions.lineage import cut_lineage
 from ledgerlens.operators.changes import latest_changes
-from ledgerlens.operators.identity import (attach_dealt, identity_nodes, node_identifiers, propagate_min_labels,
+from ledgerlens.operators.identity import (attach_dealt, capped_and_whole_labels, identity_nodes, node_identifiers,
                                            store_memberships)
 
 IDENTIFIER = ["id_type", "id_value_hash"]
@@ -32,9 +32,8 @@ def clustered_components(customers: DataFrame, merchants: DataFrame, instruments
     nodes = identity_nodes(customers, merchants)
     with BucketStore(nodes.sparkSession) as store:
         members = store_memberships(store, cut_lineage(node_identifiers(customers, merchants, instruments)))
-        capped = propagate_min_labels(store, members).withColumnRenamed("label", "component_id")
-        whole = propagate_min_labels(store, members, max_hops=None).withColumnRenamed("label", "cluster_id")
-    return (nodes.join(capped.join(whole, "node_uid"), "node_uid", "left")
+        labels = capped_and_whole_labels(store, members)
+    return (nodes.join(labels, "node_uid", "left")
             .select("node_type", "node_id", "node_uid", F.coalesce("component_id", "node_uid").alias("component_id"),
                     F.coalesce("cluster_id", "node_uid").alias("cluster_id")))
 

@@ -166,6 +166,21 @@ def test_a_round_leaves_memberships_in_their_buckets(spark):
             spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("length", [4, 40])
+def test_whole_components_go_on_from_the_capped_labels(spark, monkeypatch, length):
+    jumps, round_of = [], G.next_labels
+    with BucketStore(spark) as store:
+        members = G.store_memberships(store, G.node_identifiers(*_chain(spark, length)))
+        assert store.buckets == 1  # so few memberships need no more
+        expected = [{r.node_uid: r.label for r in G.propagate_min_labels(store, members, hops).collect()}
+                    for hops in (G.MAX_HOPS, None)]
+        monkeypatch.setattr(G, "next_labels", lambda m, labels, jump: jumps.append(jump) or round_of(m, labels, jump))
+        got = G.capped_and_whole_labels(store, members).collect()
+    assert [{r.node_uid: r[column] for r in got} for column in ("component_id", "cluster_id")] == expected
+    # Labels that settle within the cap need no second search.
+    assert any(jumps) == (length > G.MAX_HOPS) and jumps.count(False) <= G.MAX_HOPS
+
+
 def test_many_roots_reach_the_same_nodes(spark):
     # 70 merchants and 3 customers behind one made-up owner email; one merchant is two links away
     merchants = _merchants(spark, [(k, "owner@x.test", f"t{k}", f"f{k}") for k in range(70)]
